@@ -6,14 +6,19 @@ test suite as an independent statement of the expected result.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
 
+_INCLUDE = re.compile(r"@include\((\w+)\)")
+
+
 def reference_sql(name: str) -> str:
-    """Text of ``<name>.sql`` in this folder."""
-    return (_HERE / f"{name}.sql").read_text()
+    """Text of ``<name>.sql`` in this folder, with ``@include(other)`` replaced by that statement."""
+    text = (_HERE / f"{name}.sql").read_text()
+    return _INCLUDE.sub(lambda m: "(\n" + reference_sql(m.group(1)) + "\n)", text)
 
 
 def reference_sql_names() -> list[str]:

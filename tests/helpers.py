@@ -32,6 +32,8 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, bytes | bytearray):
@@ -50,4 +52,32 @@ def assert_same(df, sql: str, root: str):
     want = Counter(tuple(norm(x) for x in r) for r in expected)
     missing = want - got
     extra = got - want
+    missing, extra = _pair_close(missing, extra)
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _pair_close(missing: Counter, extra: Counter):
+    """Match rows that differ only by floating-point rounding."""
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if _close(row, other):
+                right.pop(i)
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)

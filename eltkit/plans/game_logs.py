@@ -107,11 +107,11 @@ def usable_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def enrich(typed: DataFrame, ranges: DataFrame) -> DataFrame:
+def enrich(typed: DataFrame, ranges: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Place, zone, local time, weekday and time of day for every typed event.
 
     Rows with an invalid address, no matching range, a null zone or a null time are dropped;
-    overlapping ranges give one row each.
+    overlapping ranges give one row each. Columns named in ``carry`` pass through unchanged.
     """
     spark = typed.sparkSession
     events = typed.where(F.col("datetime_iso8601").isNotNull()).select(
@@ -120,11 +120,12 @@ def enrich(typed: DataFrame, ranges: DataFrame) -> DataFrame:
         F.col("user_event").alias("game_event_name"),
         F.col("datetime_iso8601").alias("game_event_utc"),
         ip_to_int(F.col("ip_address")).alias("_ip"),
+        *carry,
     ).where(F.col("_ip").isNotNull())
     placed = ip_range_join(events, "_ip", usable_ranges(ranges))
     local = placed.withColumn("gamer_ltz_name", to_local_time("game_event_utc", "timezone"))
     local = local.withColumn("dow_name", dow_name("gamer_ltz_name")).withColumn("hour", F.hour("gamer_ltz_name"))
-    return lookup_join(local, time_of_day_table(spark), "hour").select(*ENRICHED_COLUMNS)
+    return lookup_join(local, time_of_day_table(spark), "hour").select(*ENRICHED_COLUMNS, *carry)
 
 
 def ip_range_lookup(typed: DataFrame, ranges: DataFrame) -> DataFrame:

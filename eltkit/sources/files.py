@@ -41,19 +41,29 @@ def read_lines(spark: SparkSession, root: str, path_glob: str | None = None, now
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    splits = scan.groupBy("_uri", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    earlier = F.sum("_n").over(Window.partitionBy("_uri").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))
-    splits = splits.select("_uri", "_split", "_first", F.coalesce(earlier, F.lit(0)).alias("_offset"))
-    lines = scan.join(broadcast_if_small(splits), ["_uri", "_split"])
+    lines = number_lines(scan, "_uri", "_split", "_mid", "_row")
     return lines.select(
         "value",
         _relative(F.col("_uri"), base).alias("file_path"),
         "file_name",
-        (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint").alias("file_row_number"),
+        F.col("_row").alias("file_row_number"),
         load_time(now).alias("load_time"),
     )
 
 
+def number_lines(scan: DataFrame, file_col: str, split_col: str, id_col: str, out: str) -> DataFrame:
+    """Add ``out``, the 1-based line number in the file, from a split start and an id taken at the
+    scan (increasing within a split). Only a one-row-per-split summary is aggregated and joined."""
+    splits = scan.groupBy(file_col, split_col).agg(F.count(F.lit(1)).alias("_n"), F.min(id_col).alias("_first"))
+    earlier = F.sum("_n").over(
+        Window.partitionBy(file_col).orderBy(split_col).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    splits = splits.select(file_col, split_col, "_first", F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    lines = scan.join(broadcast_if_small(splits), [file_col, split_col])
+    number = (F.col("_offset") + F.col(id_col) - F.col("_first") + 1).cast("bigint")
+    return lines.withColumn(out, number).drop("_offset", "_first", split_col, id_col)
+
+
 def _relative(uri, base: str):
     prefix = F.lit(base + "/")
     return F.when(uri.startswith(prefix), F.expr(f"substring(_uri, {len(base) + 2})")).otherwise(uri)

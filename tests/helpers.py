@@ -45,11 +45,19 @@ def rows(df) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in df.collect())
 
 
-def assert_same(df, sql: str, root: str):
+def _convert(records, cols, json_cols):
+    idx = {i: json_cols[c] for i, c in enumerate(cols) if c in (json_cols or {})}
+    for r in records:
+        yield tuple(norm(idx[i](x) if i in idx else x) for i, x in enumerate(r))
+
+
+def assert_same(df, sql: str, root: str, json_cols=None):
+    """The frame and the DuckDB statement give the same rows (as multisets). ``json_cols`` maps a
+    column name to a function that canonicalises its JSON text before comparing."""
     cols, expected = duck(sql, root)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
-    got = rows(df)
-    want = Counter(tuple(norm(x) for x in r) for r in expected)
+    got = Counter(_convert(df.collect(), df.columns, json_cols))
+    want = Counter(_convert(expected, cols, json_cols))
     missing = want - got
     extra = got - want
     missing, extra = _pair_close(missing, extra)

@@ -38,7 +38,8 @@ ARRIVAL_COL = "_arrival"
 def raw_rows(lines: DataFrame, now=None) -> DataFrame:
     """Lines of one micro-batch of staged files to raw rows with file lineage: file name, 1-based
     line number, the load time (whole seconds, one per load) and the file's modification time."""
-    numbered = number_lines(lines, "file_path", "_split", "_mid", "log_file_row_id")
+    scanned = lines.withColumn("_mid", F.monotonically_increasing_id())
+    numbered = number_lines(scanned, "file_path", "_split", "_mid", "log_file_row_id")
     return numbered.select(
         F.col("file_path").alias("log_file_name"),
         "log_file_row_id",

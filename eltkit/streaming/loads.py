@@ -54,8 +54,9 @@ def whole_file_stream(spark: SparkSession, stage: str, glob: str | None = None,
 
 
 def line_stream(spark: SparkSession, stage: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """New files under ``stage`` as lines: relative path, modification time, split start, line
-    text and an id taken at the scan (number them with ``eltkit.sources.files.number_lines``)."""
+    """New files under ``stage`` as lines: relative path, modification time, split start and line
+    text. Inside ``foreachBatch``, take a scan-order id and number the lines with
+    ``eltkit.sources.files.number_lines``."""
     base = qualified(spark, stage)
     return (
         spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
@@ -65,7 +66,6 @@ def line_stream(spark: SparkSession, stage: str, max_files: int = MAX_FILES_PER_
             F.col("_metadata.file_modification_time").alias("file_modified"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.col("value").alias("line"),
-            F.monotonically_increasing_id().alias("_mid"),
         )
     )
 

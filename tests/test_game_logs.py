@@ -15,6 +15,7 @@ CASES = [
     ("gamer_cities_query", "gamer_cities"),
     ("tod_tally_query", "tod_tally"),
     ("reconcile_query", "game_log_reconcile"),
+    ("checks_query", "game_log_checks"),
     ("rescan_merge_query", "game_log_rescan_merge"),
     ("delete_where_query", "game_log_delete_where"),
     ("pending_changes_query", "game_log_pending_changes"),

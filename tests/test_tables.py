@@ -22,6 +22,9 @@ CASES = [
     (legislators.history_query, "legislator_history"),
     (legislators.distinct_organizations_query, "distinct_organizations"),
     (feeds.ingest_stall_check_query, "ingest_stall_check"),
+    (athletes.db_load_query, "athlete_db_load"),
+    (athletes.snapshot_export_query, "athlete_snapshot_export"),
+    (legislators.rejoin_children_query, "legislator_rejoin_children"),
 ]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,16 @@ def parse(text) -> Column:
     return F.try_parse_json(_col(text))
 
 
+def with_parsed(df: DataFrame, text_col: str, out: str = "_v") -> DataFrame:
+    """Add ``out``, the variant of the JSON column ``text_col``, parsed exactly once per row.
+
+    The optimizer pushes filters on fields of a parsed document below the projection that parses
+    it, and every pushed copy would parse the text again. A one-element generator produces the
+    document instead: filters on its output cannot move below it, so each row is parsed once.
+    """
+    return df.select("*", F.explode(F.array(parse(text_col))).alias(out))
+
+
 def json_type(v, path: str) -> Column:
     """Variant type name at ``path`` ('STRING', 'BIGINT', 'DECIMAL(..)', 'OBJECT<..>', ...); null if absent.
 

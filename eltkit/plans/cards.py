@@ -92,7 +92,7 @@ def audit_table(spark: SparkSession, audit: str) -> DataFrame:
 
 def typed_view(landing: DataFrame) -> DataFrame:
     """The eight typed columns of each landing row; unreadable values are null."""
-    v = landing.withColumn("_v", F.try_parse_json("record"))
+    v = J.with_parsed(landing, "record")
     return v.select(
         J.get_number_text("_v", "$.card.number").alias("card_id"),
         J.get_number_text("_v", "$.merchant.id").alias("merchant_id"),

@@ -20,7 +20,7 @@ SHRED_COLUMNS = ["device_type", "version", "f", "rv", "t", "achz", "acv", "dca",
 
 def events(docs: DataFrame) -> DataFrame:
     """One row per element of each document's events array, with the document's variant."""
-    parsed = docs.select(F.try_parse_json("src").alias("_doc"))
+    parsed = J.with_parsed(docs.select("src"), "src", "_doc")
     return flatten_array(parsed, "_doc", "$.events", "_i", "_e")
 
 

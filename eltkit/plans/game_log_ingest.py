@@ -51,7 +51,7 @@ def raw_rows(lines: DataFrame, now=None) -> DataFrame:
 
 def with_lineage_fields(raw: DataFrame) -> DataFrame:
     """Raw rows with their JSON fields read as in the typed view (ip_address null for the old feed)."""
-    v = raw.withColumn("_v", J.parse(F.col("raw_log")))
+    v = J.with_parsed(raw, "raw_log")
     return v.select(
         "log_file_name", "log_file_row_id", "load_ltz",
         parse_iso_ntz(J.get_string("_v", "$.datetime_iso8601")).alias("datetime_iso8601"),

@@ -46,15 +46,16 @@ MERGE_KEYS = ["gamer_name", "game_event_utc", "game_event_name"]
 
 
 def time_of_day_table(spark: SparkSession) -> DataFrame:
-    """The 24-row lookup of local hour to time-of-day name."""
-    rows = [(h, name) for lo, hi, name in TIME_OF_DAY for h in range(lo, hi + 1)]
-    return spark.createDataFrame(rows, "hour int, tod_name string")
+    """The 24-row lookup of local hour to time-of-day name, as a literal table."""
+    rows = [F.struct(F.lit(h).alias("hour"), F.lit(name).alias("tod_name"))
+            for lo, hi, name in TIME_OF_DAY for h in range(lo, hi + 1)]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 # ---------------------------------------------------------------- typed views
 
 def _parsed(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("_v", J.parse(F.col("raw_log")))
+    return J.with_parsed(raw, "raw_log")
 
 
 def typed_view(raw: DataFrame) -> DataFrame:

@@ -20,7 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toUri().toString().rstrip("/")
+    return _normal(fs.makeQualified(hpath).toString()).rstrip("/")
+
+
+def _normal(uri: str) -> str:
+    """Spell local-file URIs one way ('file:/x'), as file listings report them."""
+    return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
 
 
 def read_lines(spark: SparkSession, root: str, path_glob: str | None = None, now=None) -> DataFrame:
@@ -44,7 +49,7 @@ def read_lines(spark: SparkSession, root: str, path_glob: str | None = None, now
     lines = number_lines(scan, "_uri", "_split", "_mid", "_row")
     return lines.select(
         "value",
-        _relative(F.col("_uri"), base).alias("file_path"),
+        relative_path(F.col("_uri"), base).alias("file_path"),
         "file_name",
         F.col("_row").alias("file_row_number"),
         load_time(now).alias("load_time"),
@@ -64,9 +69,11 @@ def number_lines(scan: DataFrame, file_col: str, split_col: str, id_col: str, ou
     return lines.withColumn(out, number).drop("_offset", "_first", split_col, id_col)
 
 
-def _relative(uri, base: str):
-    prefix = F.lit(base + "/")
-    return F.when(uri.startswith(prefix), F.expr(f"substring(_uri, {len(base) + 2})")).otherwise(uri)
+def relative_path(uri, base: str):
+    """``uri`` relative to the folder ``base`` (both qualified)."""
+    uri = F.regexp_replace(uri, "^file:///", "file:/")
+    prefix = base + "/"
+    return F.when(uri.startswith(prefix), F.substr(uri, F.lit(len(prefix) + 1))).otherwise(uri)
 
 
 def as_stage_lines(lines: DataFrame) -> DataFrame:
@@ -84,12 +91,12 @@ def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> Da
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
         .select(F.col("path").alias("_uri"), F.col("length").alias("bytes"))
     )
-    listing = listing.select(_relative(F.col("_uri"), base).alias("file_name"), "bytes")
+    listing = listing.select(relative_path(F.col("_uri"), base).alias("file_name"), "bytes")
     counts = (
         spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
         .select(F.col("_metadata.file_path").alias("_uri"))
         .groupBy("_uri").agg(F.count(F.lit(1)).alias("lines"))
-        .select(_relative(F.col("_uri"), base).alias("file_name"), "lines")
+        .select(relative_path(F.col("_uri"), base).alias("file_name"), "lines")
     )
     out = listing.join(counts, "file_name", "left").select(
         "file_name", F.col("bytes").cast("bigint"), F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")

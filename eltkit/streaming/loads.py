@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eltkit.sources.files import qualified
+from eltkit.sources.files import qualified, relative_path
 
 BATCH_COL = "load_batch"
 # Upper bound on files per micro-batch, so one run over a large backlog is split into batches.
@@ -48,7 +48,7 @@ def whole_file_stream(spark: SparkSession, stage: str, glob: str | None = None,
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(stage).select(
-        F.regexp_replace(F.col("_metadata.file_path"), "^" + _regex_quote(base) + "/", "").alias("file_path"),
+        relative_path(F.col("_metadata.file_path"), base).alias("file_path"),
         F.col("value").alias("content"),
     )
 
@@ -62,7 +62,7 @@ def line_stream(spark: SparkSession, stage: str, max_files: int = MAX_FILES_PER_
         spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files).load(stage)
         .select(
-            F.regexp_replace(F.col("_metadata.file_path"), "^" + _regex_quote(base) + "/", "").alias("file_path"),
+            relative_path(F.col("_metadata.file_path"), base).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("file_modified"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.col("value").alias("line"),
@@ -72,15 +72,22 @@ def line_stream(spark: SparkSession, stage: str, max_files: int = MAX_FILES_PER_
 
 def run_available(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now in micro-batches, then stop; a later run resumes from the
-    checkpoint and does no work when nothing new has arrived."""
+    checkpoint and does no work when nothing new has arrived.
+
+    Each micro-batch is persisted while ``process`` runs, so the several outputs and summaries it
+    derives read the new files once.
+    """
+    def persisted(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (
-        stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(persisted).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def _regex_quote(text: str) -> str:
-    return "".join("\\" + ch if ch in ".^$*+?()[]{}|\\" else ch for ch in text)

@@ -14,7 +14,8 @@ def spark():
     session = build_session(
         "local[4]",
         "eltkit-tests",
-        {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "UTC", "spark.driver.memory": "4g"},
+        {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "UTC", "spark.driver.memory": "4g",
+         "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000", "spark.ui.showConsoleProgress": "false"},
     )
     yield session
 

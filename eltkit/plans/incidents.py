@@ -69,16 +69,15 @@ def parse_rows(lines: DataFrame) -> DataFrame:
     fields, the first field as text and ``reason`` (null for a valid row)."""
     data = incident_files(lines).where(F.col("line_no") > 1)
     tokens = data.select("file_name", "line_no", F.regexp_extract_all("line", F.lit(_FIELD), 1).alias("_t"))
-    fields = tokens.select("file_name", "line_no", F.size("_t").alias("_nf"),
-                           *[F.trim(F.get(F.col("_t"), i)).alias(f"_r{i}") for i in range(len(NAMES))])
-    texts = fields.select("file_name", "line_no", "_nf", *[_unquote_null(F.col(f"_r{i}")).alias(f"_s_{n}") for i, n in enumerate(NAMES)])
-    text = {n: F.col(f"_s_{n}") for n in NAMES}
+    # One lambda cleans every field (trim, unquote, null markers), which keeps the generated code small.
+    cleaned = tokens.select("file_name", "line_no", F.size("_t").alias("_nf"),
+                            F.transform("_t", lambda x: _unquote_null(F.trim(x))).alias("_s"))
+    text = {n: F.get(F.col("_s"), i) for i, n in enumerate(NAMES)}
     typed = _typed(text, parse_day_first)
-    checked = texts.select("file_name", "line_no", "_nf", *text.values(), *[typed[n].alias(n) for n in NAMES])
-    typed_cols = {n: F.col(n) for n in NAMES}
-    reason = first_failed_rule(text, typed_cols, INCIDENT_COLUMNS, F.col("_nf"), len(NAMES))
+    checked = cleaned.select("file_name", "line_no", "_nf", "_s", *[typed[n].alias(n) for n in NAMES])
+    reason = first_failed_rule(text, {n: F.col(n) for n in NAMES}, INCIDENT_COLUMNS, F.col("_nf"), len(NAMES))
     return checked.select(
-        "file_name", "line_no", *NAMES, F.col("_s_incident_number").alias("_first"), reason.alias("reason"),
+        "file_name", "line_no", *NAMES, text["incident_number"].alias("_first"), reason.alias("reason"),
     )
 
 
@@ -153,10 +152,10 @@ def escaped_extract(lines: DataFrame) -> DataFrame:
         F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_ESCAPED_FIELD), 1).alias("_t"),
         (F.length("line") + 1).alias("_len"),
     )
-    text = {}
-    for i, name in enumerate(NAMES):
-        tok = F.get(F.col("_t"), i)
-        text[name] = F.when(tok == ESCAPED_NULL, None).otherwise(F.regexp_replace(tok, r"\\(.)", "$1"))
+    unescaped = tokens.withColumn(
+        "_s", F.transform("_t", lambda x: F.when(x == ESCAPED_NULL, None).otherwise(F.regexp_replace(x, r"\\(.)", "$1")))
+    )
+    text = {n: F.get(F.col("_s"), i) for i, n in enumerate(NAMES)}
     typed = _typed(text, parse_plain_ntz)
     consumed = F.aggregate(F.col("_t"), F.lit(0), lambda acc, t: acc + F.length(t) + 1)
     unreadable = F.lit(False)
@@ -164,7 +163,7 @@ def escaped_extract(lines: DataFrame) -> DataFrame:
         if r.dtype != "string":
             unreadable = unreadable | (text[r.name].isNotNull() & typed[r.name].isNull())
     ok = (F.size("_t") == len(NAMES)) & (consumed == F.col("_len")) & ~unreadable
-    return tokens.select("file_name", "line_no", *[F.when(ok, typed[n]).alias(n) for n in NAMES])
+    return unescaped.select("file_name", "line_no", *[F.when(ok, typed[n]).alias(n) for n in NAMES])
 
 
 # ---------------------------------------------------------------- queries and command line

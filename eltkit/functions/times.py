@@ -93,10 +93,12 @@ def minutes_between(a, b) -> Column:
     ).cast("bigint")
 
 
-def hour_index(ts) -> Column:
-    """Whole hours from 1970-01-01 00:00 to the wall-clock time ``ts``; never decreases as ``ts`` grows."""
+def minute_index(ts) -> Column:
+    """Whole minutes from 1970-01-01 00:00 to the wall-clock time ``ts``, from its date, hour and
+    minute fields; never decreases as ``ts`` grows."""
     ts = _col(ts)
-    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
 def run_folder_name(run_ts) -> Column:

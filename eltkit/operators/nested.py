@@ -28,10 +28,14 @@ def dense_ids(df: DataFrame, order_cols: list[str], out: str = "_id") -> DataFra
     """Number rows 1..N in the order of ``order_cols`` without a global window.
 
     Rows are range-partitioned and sorted by the key, numbered within partitions, and shifted by
-    the row counts of earlier partitions (a table of one row per partition). The numbered frame is
-    checkpointed so every consumer sees the same ids.
+    the row counts of earlier partitions (a table of one row per partition). A row hash and a scan
+    id break ties, so even one key value (or one group of identical rows) holding many rows is
+    split over several partitions. The numbered frame is checkpointed so every consumer sees the
+    same ids.
     """
-    d = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    tie = [F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("_tie"), F.monotonically_increasing_id().alias("_scan")]
+    keys = [F.col(c) for c in order_cols] + [F.col("_tie"), F.col("_scan")]
+    d = df.select("*", *tie).repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_tie", "_scan")
     d = d.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     d = cut_lineage(d)
     counts = d.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -2,9 +2,10 @@
 
 A window partitioned by the group key alone sorts a whole group in one task; with one key holding a
 large share of the rows that task becomes the job. These operators split every group into chunks of
-its ordering time (``chunk_hours`` wide), compute within chunks, and stitch chunk edges together with
-a small per-chunk summary (one row per group and chunk), so no task ever holds more than one chunk
-of one group.
+its ordering time (``chunk_minutes`` wide), compute within chunks, and stitch chunk edges together
+with a small per-chunk summary (one row per group and chunk), so no task ever holds more than one
+chunk of one group. Narrower chunks spread hotter keys; the summary grows as the span of time
+divided by the chunk width.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eltkit.functions.times import hour_index
+from eltkit.functions.times import minute_index
 
 
-def _chunk(order: str, chunk_hours: int) -> Column:
-    return F.floor(hour_index(F.col(order)) / F.lit(chunk_hours)).cast("bigint")
+def _chunk(order: str, chunk_minutes: int) -> Column:
+    return F.floor(minute_index(F.col(order)) / F.lit(chunk_minutes)).cast("bigint")
 
 
 def _non_null_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
@@ -37,14 +38,14 @@ def _non_null_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]
     return out, names
 
 
-def with_next(df: DataFrame, keys: list[str], order: str, out: str, chunk_hours: int = 1) -> DataFrame:
+def with_next(df: DataFrame, keys: list[str], order: str, out: str, chunk_minutes: int = 60) -> DataFrame:
     """Add ``out``: the ``order`` value of the next row of the same group (null for the last row).
 
     Equivalent to ``lead(order) over (partition by keys order by order)``; equal order values are
     ordered arbitrarily, which cannot change the value taken.
     """
     d, gk = _non_null_keys(df, keys)
-    d = d.withColumn("_chunk", _chunk(order, chunk_hours))
+    d = d.withColumn("_chunk", _chunk(order, chunk_minutes))
     part = gk + ["_chunk"]
     d = d.withColumn(out, F.lead(order).over(Window.partitionBy(*part).orderBy(order)))
     firsts = d.groupBy(*part).agg(F.min(order).alias("_chunk_first"))
@@ -56,7 +57,7 @@ def with_next(df: DataFrame, keys: list[str], order: str, out: str, chunk_hours:
 
 
 def with_row_number(
-    df: DataFrame, keys: list[str], order: list[str], out: str, chunk_hours: int = 1
+    df: DataFrame, keys: list[str], order: list[str], out: str, chunk_minutes: int = 60
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in its group ordered by ``order``.
 
@@ -64,7 +65,7 @@ def with_row_number(
     the order total for a repeatable result.
     """
     d, gk = _non_null_keys(df, keys)
-    d = d.withColumn("_chunk", _chunk(order[0], chunk_hours))
+    d = d.withColumn("_chunk", _chunk(order[0], chunk_minutes))
     part = gk + ["_chunk"]
     offsets = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     offsets = offsets.select(
@@ -80,7 +81,7 @@ def with_row_number(
 
 
 def rolling_stats(
-    df: DataFrame, keys: list[str], order: str, value: str, n: int, chunk_hours: int = 1
+    df: DataFrame, keys: list[str], order: str, value: str, n: int, chunk_minutes: int = 60
 ) -> DataFrame:
     """For every row: count, min, max and mean of ``value`` over the row and the ``n - 1`` rows before
     it in its group (min/max/mean skip nulls; the count is of rows).
@@ -88,7 +89,7 @@ def rolling_stats(
     Rows are numbered per group, cut into blocks of ``n`` rows, and each block is copied once into
     the next block as history, so every window lies inside one block-pair of at most ``2n`` rows.
     """
-    d = with_row_number(df, keys, [order], "_pos", chunk_hours)
+    d = with_row_number(df, keys, [order], "_pos", chunk_minutes)
     d = d.withColumn("_block", F.floor((F.col("_pos") - 1) / n).cast("bigint"))
     d = d.withColumn("_home", F.explode(F.array(F.lit(True), F.lit(False))))
     d = d.withColumn("_slot", F.when(F.col("_home"), F.col("_block")).otherwise(F.col("_block") + 1))
@@ -103,13 +104,13 @@ def rolling_stats(
     return d.where("_home").drop("_pos", "_block", "_home", "_slot")
 
 
-def last_n(df: DataFrame, keys: list[str], order: str, n: int, chunk_hours: int = 1) -> DataFrame:
+def last_n(df: DataFrame, keys: list[str], order: str, n: int, chunk_minutes: int = 60) -> DataFrame:
     """The ``n`` rows with the greatest ``order`` in each group (all rows of smaller groups).
 
     Chunk counts are summed from the newest chunk back, chunks that lie wholly beyond the newest
     ``n`` rows are dropped before any sort, and only the remaining rows are ranked.
     """
-    d = df.withColumn("_chunk", _chunk(order, chunk_hours))
+    d = df.withColumn("_chunk", _chunk(order, chunk_minutes))
     part = keys + ["_chunk"]
     counts = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     newer = F.sum("_n").over(

@@ -148,11 +148,11 @@ def session_bucket(minutes: Column) -> Column:
     return expr.otherwise(LONG_SESSION)
 
 
-def session_lengths(enriched: DataFrame, chunk_hours: int = 1) -> DataFrame:
+def session_lengths(enriched: DataFrame, chunk_minutes: int = 60) -> DataFrame:
     """Gap from each gamer's event to their next event (in local time), bucketed, with the time of
     day of the earlier event; every event type counts and the last event of a gamer gives no row."""
     paired = with_next(enriched.select("gamer_name", "gamer_ltz_name", "tod_name"),
-                       ["gamer_name"], "gamer_ltz_name", "_next_ltz", chunk_hours)
+                       ["gamer_name"], "gamer_ltz_name", "_next_ltz", chunk_minutes)
     paired = paired.where(F.col("_next_ltz").isNotNull())
     return paired.select(
         session_bucket(minutes_between("gamer_ltz_name", "_next_ltz")).alias("session_length"), "tod_name"

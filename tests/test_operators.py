@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -29,24 +31,27 @@ def _events(spark, n=600, seed=7):
     return spark.createDataFrame(rows, "id int, k string, ts timestamp_ntz, v double")
 
 
-def test_with_next_equals_lead(spark):
+@pytest.mark.parametrize("chunk", [60, 7])
+def test_with_next_equals_lead(spark, chunk):
     df = _events(spark)
-    got = with_next(df, ["k"], "ts", "nxt", chunk_hours=1)
+    got = with_next(df, ["k"], "ts", "nxt", chunk_minutes=chunk)
     want = df.withColumn("nxt", F.lead("ts").over(Window.partitionBy("k").orderBy("ts")))
     assert sorted((r.id, r.nxt) for r in got.collect()) == sorted((r.id, r.nxt) for r in want.collect())
 
 
-def test_row_number_equals_window(spark):
+@pytest.mark.parametrize("chunk", [120, 5])
+def test_row_number_equals_window(spark, chunk):
     df = _events(spark)
-    got = with_row_number(df, ["k"], ["ts", "id"], "rn", chunk_hours=2)
+    got = with_row_number(df, ["k"], ["ts", "id"], "rn", chunk_minutes=chunk)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy("ts", "id")))
     assert sorted((r.id, r.rn) for r in got.collect()) == sorted((r.id, r.rn) for r in want.collect())
 
 
-def test_rolling_and_last_n_equal_windows(spark):
+@pytest.mark.parametrize("chunk", [60, 3])
+def test_rolling_and_last_n_equal_windows(spark, chunk):
     df = _events(spark).where(F.col("k").isNotNull()).dropDuplicates(["k", "ts"])
     n = 7
-    got = rolling_stats(df, ["k"], "ts", "v", n, chunk_hours=1)
+    got = rolling_stats(df, ["k"], "ts", "v", n, chunk_minutes=chunk)
     w = Window.partitionBy("k").orderBy("ts").rowsBetween(-(n - 1), 0)
     want = df.select("*", F.count(F.lit(1)).over(w).alias("n"), F.min("v").over(w).alias("min_value"),
                      F.max("v").over(w).alias("max_value"), F.avg("v").over(w).alias("mean_value"))
@@ -55,7 +60,7 @@ def test_rolling_and_last_n_equal_windows(spark):
         return (r.id, r.n, r.min_value, r.max_value, None if r.mean_value is None else round(r.mean_value, 9))
 
     assert sorted(map(key, got.collect()), key=repr) == sorted(map(key, want.collect()), key=repr)
-    newest = last_n(df, ["k"], "ts", n, chunk_hours=1)
+    newest = last_n(df, ["k"], "ts", n, chunk_minutes=chunk)
     ranked = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy(F.col("ts").desc())))
     assert sorted(r.id for r in newest.collect()) == sorted(r.id for r in ranked.where("r <= 7").collect())
 
@@ -109,10 +114,12 @@ def test_time_functions(spark):
 
 
 def test_dense_ids_follow_the_key(spark):
-    df = spark.createDataFrame([(k,) for k in [5, 3, 9, 1, 3, 7, 2]], "k int").repartition(3)
-    rows = sorted((r._id, r.k) for r in dense_ids(df, ["k"]).collect())
-    assert [i for i, _ in rows] == list(range(1, 8))
-    assert [k for _, k in rows] == sorted(k for _, k in rows)
+    keys = [5, 3, 9, 1, 3, 7, 2] + [4] * 300  # one key holds most rows
+    df = spark.createDataFrame([(k,) for k in keys], "k int").repartition(3)
+    numbered = dense_ids(df, ["k"])
+    rows = sorted((r._id, r.k) for r in numbered.collect())
+    assert [i for i, _ in rows] == list(range(1, len(keys) + 1))
+    assert [k for _, k in rows] == sorted(keys)
 
 
 def test_flatten_split_keeps_empty_pieces(spark):

@@ -285,8 +285,18 @@ def ip_range_lookup_query(spark: SparkSession, root: str) -> DataFrame:
     return ip_range_lookup(typed_view(_raw(spark, root)), _ranges(spark, root))
 
 
+def enhanced_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Write the enriched events once as the enhanced table of this run and read it back, so the
+    reports built on it scan only the columns they need instead of re-parsing the raw logs."""
+    from eltkit.sinks.tables import overwrite
+
+    path = job_dir(spark, "game_logs_enhanced")
+    overwrite(enrich_query(spark, root), path)
+    return spark.read.parquet(path)
+
+
 def session_lengths_query(spark: SparkSession, root: str) -> DataFrame:
-    return session_lengths(enrich_query(spark, root))
+    return session_lengths(enhanced_layer(spark, root))
 
 
 def session_tod_counts_query(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ def ip_range_join(
     A bare BETWEEN plans as a nested-loop join, so both sides get a coarse bucket key (the top
     ``bucket_bits`` bits) and the join is an equi-join on it with the bounds as a residual filter.
     Each range is copied into every bucket it spans, so ranges crossing a bucket edge keep all their
-    matches whatever bucket key the table was delivered with. The range table is reference data
+    matches whatever bucket key the table was delivered with. The range table is lookup data
     that does not grow with the feed; it is broadcast when its bucketed size is within bounds.
     """
     shift = 32 - bucket_bits

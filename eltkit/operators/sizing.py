@@ -15,7 +15,7 @@ _checked: dict[tuple[int, int], bool] = {}
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for a broadcast join when it has at most ``max_rows`` rows.
 
-    The count runs over ``df`` only (callers pass reference tables or small summaries) and stops
+    The count runs over ``df`` only (callers pass fixed lookup tables or small summaries) and stops
     after ``max_rows + 1`` rows; the answer is remembered for the same plan. Above the bound the
     frame is returned unchanged, so the planner falls back to a shuffle join, with adaptive
     execution splitting skewed partitions.

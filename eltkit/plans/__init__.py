@@ -15,11 +15,11 @@ _HERE = Path(__file__).parent
 _INCLUDE = re.compile(r"@include\((\w+)\)")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Text of ``<name>.sql`` in this folder, with ``@include(other)`` replaced by that statement."""
     text = (_HERE / f"{name}.sql").read_text()
-    return _INCLUDE.sub(lambda m: "(\n" + reference_sql(m.group(1)) + "\n)", text)
+    return _INCLUDE.sub(lambda m: "(\n" + expected_sql(m.group(1)) + "\n)", text)
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from eltkit.plans import devices, reference_sql
+from eltkit.plans import devices, expected_sql
 from eltkit.streaming import toll
 from tests.helpers import assert_same
 
@@ -29,7 +29,7 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_matches_sql(spark, request, scale, fn, sql):
     root = request.getfixturevalue(scale)
-    assert_same(fn(spark, root), reference_sql(sql), root, json_cols={"rv": canonical_json})
+    assert_same(fn(spark, root), expected_sql(sql), root, json_cols={"rv": canonical_json})
 
 
 def test_device_edge_cases(spark):

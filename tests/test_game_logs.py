@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eltkit.plans import game_logs as G
-from eltkit.plans import reference_sql
+from eltkit.plans import expected_sql
 from tests.helpers import assert_same
 
 CASES = [
@@ -24,12 +24,12 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES)
 def test_matches_sql(spark, sf001, fn, sql):
-    assert_same(getattr(G, fn)(spark, sf001), reference_sql(sql), sf001)
+    assert_same(getattr(G, fn)(spark, sf001), expected_sql(sql), sf001)
 
 
 @pytest.mark.parametrize("fn,sql", CASES)
 def test_matches_sql_on_odd_rows(spark, odd, fn, sql):
-    assert_same(getattr(G, fn)(spark, odd), reference_sql(sql), odd)
+    assert_same(getattr(G, fn)(spark, odd), expected_sql(sql), odd)
 
 
 def test_views_never_share_a_row(spark, odd):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eltkit.plans import incidents, reference_sql, stage_files, toll_files, weblogs
+from eltkit.plans import incidents, expected_sql, stage_files, toll_files, weblogs
 from tests.helpers import assert_same
 
 CASES = [
@@ -20,12 +20,12 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql(spark, sf001, fn, sql):
-    assert_same(fn(spark, sf001), reference_sql(sql), sf001)
+    assert_same(fn(spark, sf001), expected_sql(sql), sf001)
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, fn, sql):
-    assert_same(fn(spark, odd), reference_sql(sql), odd)
+    assert_same(fn(spark, odd), expected_sql(sql), odd)
 
 
 def test_incident_rules_on_hand_written_lines(spark):

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eltkit.plans import athletes, feeds, legislators, reference_sql, sensors, stores
+from eltkit.plans import athletes, feeds, legislators, expected_sql, sensors, stores
 from tests.helpers import assert_same
 
 CASES = [
@@ -30,12 +30,12 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql(spark, sf001, fn, sql):
-    assert_same(fn(spark, sf001), reference_sql(sql), sf001)
+    assert_same(fn(spark, sf001), expected_sql(sql), sf001)
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, fn, sql):
-    assert_same(fn(spark, odd), reference_sql(sql), odd)
+    assert_same(fn(spark, odd), expected_sql(sql), odd)
 
 
 def test_as_of_modes_around_a_change(spark):

@@ -75,3 +75,10 @@ def get_json(v, path: str) -> Column:
 def to_json_text(v) -> Column:
     """JSON text of a whole variant value."""
     return F.to_json(_col(v))
+
+
+
+def is_of_type(col, type_name: str) -> Column:
+    """Whether the value, cast to a variant, has the variant type ``type_name`` ('TIMESTAMP_NTZ',
+    'STRING', 'BIGINT', ...)."""
+    return F.schema_of_variant(_col(col).cast("variant")) == type_name

@@ -132,3 +132,40 @@ def read_csv_with_header(spark: SparkSession, path: str, null_values: list[str]
     if null_values is not None and "" not in null_values:
         df = df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns])
     return df
+
+
+def read_delimited(spark: SparkSession, root: str, sep: str, fields: dict[str, int],
+                   path_glob: str | None = None) -> DataFrame:
+    """``cut -d<sep> -f...``: the named 1-based fields of every line under ``root``, with the
+    file path and line number. Quotes mean nothing; a field beyond the end of a line is ''."""
+    from eltkit.functions.text import field
+
+    lines = read_lines(spark, root, path_glob)
+    return lines.select("file_path", "file_row_number", *[field("value", sep, i).alias(n) for n, i in fields.items()])
+
+
+def read_space_aligned(spark: SparkSession, root: str, fields: dict[str, int], path_glob: str | None = None) -> DataFrame:
+    """Blank-aligned text: runs of blanks become one blank (no trimming), then the named 1-based
+    blank-separated fields are cut."""
+    from eltkit.functions.text import field, squeeze_blanks
+
+    lines = read_lines(spark, root, path_glob).withColumn("_sq", squeeze_blanks("value"))
+    return lines.select("file_path", "file_row_number", *[field("_sq", " ", i).alias(n) for n, i in fields.items()])
+
+
+def read_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Nested JSON documents with an inferred schema (one per line, or whole files when
+    ``multi_line``); ``df.printSchema()`` shows the inferred nesting."""
+    return spark.read.option("multiLine", multi_line).json(path)
+
+
+def read_json_variant(spark: SparkSession, path: str, column: str = "src") -> DataFrame:
+    """One variant column per JSON document, queryable with variant paths before any typing."""
+    return spark.read.option("singleVariantColumn", column).json(path)
+
+
+def select_paths(spark: SparkSession, root: str, prefix: str | None = None, pattern: str | None = None,
+                 files: list[str] | None = None) -> DataFrame:
+    """Lines (with lineage) of the files under ``root`` chosen by relative-path prefix, regular
+    expression and explicit list, every given rule applying."""
+    return select_lines(read_lines(spark, root), prefix, pattern, files, path_col="file_path")

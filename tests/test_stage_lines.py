@@ -47,3 +47,22 @@ def test_incident_rules_on_hand_written_lines(spark):
     assert len(loaded) == 1
     assert loaded[0].offense_description == " A, B " and loaded[0].street == "MAIN ST"
     assert str(loaded[0].occurred_on_date) == "2024-03-05 07:05:00"
+
+
+def test_incident_command_line_load(spark, tmp_path, capsys):
+    # Incident files made up for the test: one good file, one with a short row.
+    header = "INCIDENT_NUMBER,OFFENSE_CODE,OFFENSE_CODE_GROUP,OFFENSE_DESCRIPTION,DISTRICT,SHOOTING,OCCURRED_ON_DATE,YEAR,MONTH,DAY_OF_WEEK,HOUR,UCR_PART,STREET"
+    good = "I1,001,Larceny,DESC,B3,,5/3/2024 7:05,2024,3,Tuesday,7,Part One,MAIN ST"
+    stage = tmp_path / "stage" / "incidents"
+    stage.mkdir(parents=True)
+    (stage / "good.csv").write_text(f"{header}\n{good}\n{good.replace('I1', 'I2')}\n")
+    (stage / "bad.csv").write_text(f"{header}\n{good}\nI3,002\n")
+    target, history = tmp_path / "table", tmp_path / "history"
+    args = ["--stage", str(tmp_path / "stage"), "--target", str(target), "--history", str(history), "--truncate"]
+    assert incidents.main(args) == 0
+    out = capsys.readouterr().out
+    assert "incidents/bad.csv\tLOAD_FAILED" in out and "incidents/good.csv\tLOADED" in out
+    assert sorted(r.incident_number for r in spark.read.parquet(str(target)).collect()) == ["I1", "I2"]
+    assert incidents.main(args) == 0
+    assert spark.read.parquet(str(target)).count() == 2
+    assert spark.read.parquet(str(history)).count() == 4

@@ -25,6 +25,7 @@ CASES = [
     (athletes.db_load_query, "athlete_db_load"),
     (athletes.snapshot_export_query, "athlete_snapshot_export"),
     (legislators.rejoin_children_query, "legislator_rejoin_children"),
+    (legislators.relational_load_query, "legislator_relational_load"),
 ]
 
 

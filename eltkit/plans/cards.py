@@ -38,38 +38,48 @@ AUDIT_SCHEMA = T.StructType([
 REFINED_COLUMNS = ["card_id", "merchant_id", "transaction_id", "amount", "currency", "approved", "type", "timestamp"]
 
 
+def parsed_arrays(files: DataFrame) -> DataFrame:
+    """(file_path, content) rows to (file_name, _arr): the file's JSON array as array<variant>, or
+    null when the content is not a JSON array."""
+    arr = F.try_variant_get(F.try_parse_json("content"), "$", "array<variant>")
+    return files.select(F.col("file_path").alias("file_name"), arr.alias("_arr"))
+
+
 def array_elements(files: DataFrame) -> DataFrame:
     """(file_path, content) rows of JSON-array files to one row per element: file_name,
     element_index (0-based) and record (the element's JSON text). A file that is not a JSON array
-    gives no rows."""
-    arr = F.try_variant_get(F.try_parse_json("content"), "$", "array<variant>")
-    return files.select(F.col("file_path").alias("file_name"), F.posexplode(arr).alias("element_index", "_e")).select(
+    gives no rows (the load audit reports it as failed)."""
+    return _elements(parsed_arrays(files))
+
+
+def _elements(arrays: DataFrame) -> DataFrame:
+    return arrays.select("file_name", F.posexplode("_arr").alias("element_index", "_e")).select(
         "file_name", F.col("element_index").cast("bigint"), F.to_json("_e").alias("record")
     )
 
 
 def land_batch(files: DataFrame, batch_id: int, landing: str, audit: str, pattern: str = CARD_FILE_PATTERN) -> None:
-    """Land the matching files of one micro-batch and append one audit row per file of the batch."""
-    elements = array_elements(files).cache()
+    """Land the matching files of one micro-batch and append one audit row per file of the batch.
+
+    A matching file whose content is not a JSON array lands nothing and is reported as
+    'LOAD_FAILED' with one error, so no file disappears silently.
+    """
+    arrays = parsed_arrays(files).cache()
     try:
-        accepted = elements.where(F.col("file_name").rlike(pattern))
-        write_batch(accepted, landing, batch_id)
-        parsed = files.select(F.col("file_path").alias("file_name")).join(
-            elements.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_parsed")), "file_name", "left"
-        )
-        loaded = accepted.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded"))
         match = F.col("file_name").rlike(pattern)
-        report = parsed.join(loaded, "file_name", "left").select(
+        write_batch(_elements(arrays.where(match)), landing, batch_id)
+        parsed_ok = F.col("_arr").isNotNull()
+        n = F.coalesce(F.size("_arr"), F.lit(0)).cast("bigint")
+        report = arrays.select(
             "file_name",
-            F.coalesce("rows_parsed", F.lit(0)).cast("bigint").alias("rows_parsed"),
-            F.when(match, F.coalesce("rows_loaded", F.lit(0))).otherwise(0).cast("bigint").alias("rows_loaded"),
-            F.when(match, F.coalesce("rows_parsed", F.lit(0)) - F.coalesce("rows_loaded", F.lit(0))).otherwise(0)
-            .cast("bigint").alias("errors"),
-            F.when(match, "LOADED").otherwise("SKIPPED").alias("status"),
+            n.alias("rows_parsed"),
+            F.when(match & parsed_ok, n).otherwise(0).cast("bigint").alias("rows_loaded"),
+            F.when(match & ~parsed_ok, 1).otherwise(0).cast("bigint").alias("errors"),
+            F.when(~match, "SKIPPED").when(parsed_ok, "LOADED").otherwise("LOAD_FAILED").alias("status"),
         )
         write_batch(report, audit, batch_id)
     finally:
-        elements.unpersist()
+        arrays.unpersist()
 
 
 def load_card_files(spark: SparkSession, stage: str, landing: str, audit: str, checkpoint: str) -> None:

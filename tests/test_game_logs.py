@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from eltkit.plans import game_logs as G
 from eltkit.plans import expected_sql

@@ -4,7 +4,6 @@ import datetime as dt
 import gzip
 import json
 
-from pyspark.sql import functions as F
 
 from eltkit.functions import json as J
 from eltkit.operators.nested import relationalize

@@ -23,4 +23,4 @@ def test_land_batch_reports_every_file(spark):
     }
     landing = cards.landing_table(spark, f"{base}/landing")
     typed = cards.typed_view(landing).collect()
-    assert sorted((r.card_id, r.amount) for r in typed) == [(None, None), ("4468166026751995039", 12.5)]
+    assert sorted(((r.card_id, r.amount) for r in typed), key=repr) == sorted([(None, None), ("4468166026751995039", 12.5)], key=repr)

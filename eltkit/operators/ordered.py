@@ -29,10 +29,14 @@ def _non_null_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]
         dtype = df.schema[k].dataType
         if isinstance(dtype, T.StringType):
             default = F.lit("")
-        elif isinstance(dtype, T.NumericType):
+        elif isinstance(dtype, (T.NumericType, T.BooleanType, T.TimestampType, T.TimestampNTZType)):
             default = F.lit(0).cast(dtype)
+        elif isinstance(dtype, T.DateType):
+            default = F.lit("1970-01-01").cast(dtype)
+        elif isinstance(dtype, T.BinaryType):
+            default = F.lit(b"").cast(dtype)
         else:
-            default = F.lit(None).cast(dtype)
+            raise TypeError(f"unsupported group key type {dtype.simpleString()} for {k}")
         out = out.withColumn(f"_kn{i}", F.col(k).isNull()).withColumn(f"_kv{i}", F.coalesce(F.col(k), default))
         names += [f"_kn{i}", f"_kv{i}"]
     return out, names
@@ -110,13 +114,14 @@ def last_n(df: DataFrame, keys: list[str], order: str, n: int, chunk_minutes: in
     Chunk counts are summed from the newest chunk back, chunks that lie wholly beyond the newest
     ``n`` rows are dropped before any sort, and only the remaining rows are ranked.
     """
-    d = df.withColumn("_chunk", _chunk(order, chunk_minutes))
-    part = keys + ["_chunk"]
+    d, gk = _non_null_keys(df, keys)
+    d = d.withColumn("_chunk", _chunk(order, chunk_minutes))
+    part = gk + ["_chunk"]
     counts = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     newer = F.sum("_n").over(
-        Window.partitionBy(*keys).orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*gk).orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
     )
     keep = counts.select(*part, F.coalesce(newer, F.lit(0)).alias("_newer")).where(F.col("_newer") < n)
     d = d.join(keep, part, "inner")
     d = d.withColumn("_rank", F.row_number().over(Window.partitionBy(*part).orderBy(F.col(order).desc())))
-    return d.where(F.col("_rank") + F.col("_newer") <= n).drop("_chunk", "_newer", "_rank")
+    return d.where(F.col("_rank") + F.col("_newer") <= n).drop(*part, "_newer", "_rank")

@@ -162,3 +162,14 @@ def test_read_lines_numbers_lines_across_splits(spark, tmp_path):
     assert {r.load_time for r in rows} == {dt.datetime(2024, 5, 1, 12, 0, 0)}
     listing = {r.file_name: (r.bytes, r.lines) for r in list_files(spark, str(stage)).collect()}
     assert listing["a/one.txt"] == (len(("\n".join(lines_a) + "\n").encode()), len(lines_a))
+
+
+def test_last_n_and_next_keep_null_and_date_keys(spark):
+    rows = [(None, dt.datetime(2024, 3, 1, h), float(h)) for h in range(5)] + \
+           [("x", dt.datetime(2024, 3, 1, h), float(h)) for h in range(3)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, v double")
+    newest = sorted((r.k or "", r.v) for r in last_n(df, ["k"], "ts", 2, chunk_minutes=60).collect())
+    assert newest == [("", 3.0), ("", 4.0), ("x", 1.0), ("x", 2.0)]
+    dated = df.withColumn("d", F.to_date("ts")).withColumn("d", F.when(F.col("k").isNull(), None).otherwise(F.col("d")))
+    nxt = with_next(dated, ["d"], "ts", "n", chunk_minutes=60)
+    assert sum(1 for r in nxt.collect() if r.n is None) == 2

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from eltkit.functions import json as J
 from eltkit.functions.ip import ip_to_int
 from eltkit.functions.times import dow_name, minutes_between, parse_iso_ntz, to_local_time
+from eltkit.operators.history import delete_where
 from eltkit.operators.joins import anti_join, ip_range_join, lookup_join
 from eltkit.operators.ordered import with_next
 from eltkit.operators.quality import Check, check_expectations, reconcile_counts
 from eltkit.session import job_dir, read_table
+from eltkit.sinks.tables import append, overwrite, read_or_empty
 
 # Local hour ranges (inclusive) and their time-of-day names.
 TIME_OF_DAY = [
@@ -231,8 +233,6 @@ def pending_changes(raw: DataFrame, consumed_through) -> DataFrame:
 
 def delete_matching(raw: DataFrame, pattern: str) -> DataFrame:
     """Raw rows whose whole record does not match the SQL LIKE ``pattern`` (case-sensitive)."""
-    from eltkit.operators.history import delete_where
-
     return delete_where(raw, F.col("raw_log").like(pattern))
 
 
@@ -250,8 +250,6 @@ def merge_insert_only(target: DataFrame, source: DataFrame, keys: list[str] = ME
 def rescan_merge(spark: SparkSession, raw: DataFrame, ranges: DataFrame, target_path: str, runs: int = 1) -> DataFrame:
     """Full-rescan merge: enrich all raw logs and append the rows whose key is not yet in the target
     table at ``target_path``; repeated ``runs`` model the schedule firing on unchanged input."""
-    from eltkit.sinks.tables import append, read_or_empty
-
     enriched = enrich(typed_view(raw), ranges)
     for _ in range(runs):
         target = read_or_empty(spark, target_path, enriched.schema)
@@ -288,8 +286,6 @@ def ip_range_lookup_query(spark: SparkSession, root: str) -> DataFrame:
 def enhanced_layer(spark: SparkSession, root: str) -> DataFrame:
     """Write the enriched events once as the enhanced table of this run and read it back, so the
     reports built on it scan only the columns they need instead of re-parsing the raw logs."""
-    from eltkit.sinks.tables import overwrite
-
     path = job_dir(spark, "game_logs_enhanced")
     overwrite(enrich_query(spark, root), path)
     return spark.read.parquet(path)
@@ -328,8 +324,6 @@ def rescan_merge_query(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_where_query(spark: SparkSession, root: str) -> DataFrame:
     """Delete the rows mentioning gamer qorvanth_prime; the cleaned table is written to a new path."""
-    from eltkit.sinks.tables import overwrite
-
     out = job_dir(spark, "game_log_delete_where")
     overwrite(delete_matching(_raw(spark, root), "%qorvanth_prime%"), out)
     return spark.read.parquet(out)

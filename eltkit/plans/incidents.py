@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eltkit.functions.times import parse_day_first, parse_plain_ntz
 from eltkit.operators.quality import ColumnRule, first_failed_rule
 from eltkit.operators.sizing import broadcast_if_small
-from eltkit.session import read_table
+from eltkit.session import build_session, job_dir, read_table
 from eltkit.sinks.tables import append, overwrite
 from eltkit.sources.files import as_stage_lines, read_lines
 
@@ -173,8 +173,6 @@ def _lines(spark, root):
 
 
 def csv_load_query(spark: SparkSession, root: str) -> DataFrame:
-    from eltkit.session import job_dir
-
     out = job_dir(spark, "incidents")
     return load(_lines(spark, root), f"{out}/table", truncate=True, history_target=f"{out}/history")["table"]
 
@@ -205,8 +203,6 @@ def main(argv: list[str] | None = None) -> int:
     args = p.parse_args(argv)
     if not args.stage or not args.target:
         p.error("--stage and --target (or ELTKIT_STAGE and ELTKIT_TARGET) are required")
-    from eltkit.session import build_session
-
     spark = build_session(os.environ.get("ELTKIT_MASTER", "local[*]"), "eltkit-incidents")
     lines = as_stage_lines(read_lines(spark, args.stage))
     result = load(lines, args.target, args.truncate, args.history)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from eltkit.functions import json as J
 from eltkit.functions.times import load_time, parse_iso_ntz
 from eltkit.plans.game_logs import ENRICHED_COLUMNS, MERGE_KEYS, enrich, typed_view
+from eltkit.sinks.files import salted_by
 from eltkit.sinks.tables import exists
 from eltkit.sources.files import number_lines
 from eltkit.streaming.loads import BATCH_COL, line_stream, read_batches, run_available, write_batch
@@ -127,8 +128,10 @@ def rows_to_insert(spark: SparkSession, candidates: DataFrame, target: str, earl
 
 
 def append_target(rows: DataFrame, target: str) -> None:
-    """Insert rows into the enriched target, partitioned by event date."""
-    rows.select(*ENRICHED_COLUMNS, ARRIVAL_COL, DATE_COL).write.mode("append").partitionBy(DATE_COL).parquet(target)
+    """Insert rows into the enriched target, partitioned by event date; rows are clustered by date
+    first so each date gets a few files per merge, not one per task."""
+    out = salted_by(rows.select(*ENRICHED_COLUMNS, ARRIVAL_COL, DATE_COL), [DATE_COL])
+    out.write.mode("append").partitionBy(DATE_COL).parquet(target)
 
 
 def merge_task(spark: SparkSession, raw: str, ranges: DataFrame, target: str) -> None:

@@ -1,6 +1,7 @@
--- Data lines of the CSV snapshot: numbers bare, other values quoted with inner quotes doubled.
+-- Data lines of the CSV snapshot: numbers bare, other values quoted with inner quotes doubled,
+-- any null as two double quotes.
 SELECT concat_ws(',',
-  coalesce(CAST(id AS VARCHAR), ''),
+  coalesce(CAST(id AS VARCHAR), '""'),
   '"' || coalesce(replace(name, '"', '""'), '') || '"',
   '"' || coalesce(replace(sex, '"', '""'), '') || '"',
   '"' || coalesce(replace(age, '"', '""'), '') || '"',
@@ -9,7 +10,7 @@ SELECT concat_ws(',',
   '"' || coalesce(replace(team, '"', '""'), '') || '"',
   '"' || coalesce(replace(noc, '"', '""'), '') || '"',
   '"' || coalesce(replace(games, '"', '""'), '') || '"',
-  coalesce(CAST(year AS VARCHAR), ''),
+  coalesce(CAST(year AS VARCHAR), '""'),
   '"' || coalesce(replace(season, '"', '""'), '') || '"',
   '"' || coalesce(replace(city, '"', '""'), '') || '"',
   '"' || coalesce(replace(sport, '"', '""'), '') || '"',

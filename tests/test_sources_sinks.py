@@ -112,3 +112,31 @@ def test_athlete_etl_from_a_source_database(spark, sf001):
 def test_variant_type_test(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 3, 1),)], "t timestamp_ntz")
     assert df.select(J.is_of_type("t", "TIMESTAMP_NTZ").alias("ok")).first().ok
+
+
+def test_replayed_micro_batch_replaces_its_output(spark, tmp_path):
+    # Files made up for the test; the first run fails after writing, as if the job died before
+    # committing the batch.
+    from eltkit.streaming.loads import read_batches, run_available, whole_file_stream, write_batch
+
+    stage = tmp_path / "stage"
+    stage.mkdir()
+    for i in range(3):
+        (stage / f"f{i}.txt").write_text(f"file {i}\n")
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+
+    def failing(batch, batch_id):
+        write_batch(batch, table, batch_id)
+        raise RuntimeError("lost before commit")
+
+    try:
+        run_available(whole_file_stream(spark, str(stage)), checkpoint, failing)
+        failed = False
+    except Exception:
+        failed = True
+    assert failed
+    run_available(whole_file_stream(spark, str(stage)), checkpoint, lambda b, i: write_batch(b, table, i))
+    rows = read_batches(spark, table).collect()
+    assert sorted(r.file_path for r in rows) == ["f0.txt", "f1.txt", "f2.txt"]
+    run_available(whole_file_stream(spark, str(stage)), checkpoint, lambda b, i: write_batch(b, table, i))
+    assert read_batches(spark, table).count() == 3

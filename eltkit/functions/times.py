@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -106,7 +108,27 @@ def run_folder_name(run_ts) -> Column:
     return F.date_format(_col(run_ts), "yyyy-MM-dd-HH-mm-ss")
 
 
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A wall-clock time as a timestamp_ntz literal, built from its text so that neither the Python
+    process zone nor the session zone shifts it."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def instant_literal(value: _dt.datetime) -> Column:
+    """An instant as a timestamp literal; a naive ``value`` is taken as UTC."""
+    if value.tzinfo is not None:
+        value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.isoformat(sep=" ") + "+00:00").cast("timestamp")
+
+
+def time_literal(value: _dt.datetime, dtype) -> Column:
+    """``value`` as a literal of the timestamp type ``dtype`` (timestamp_ntz or timestamp)."""
+    from pyspark.sql import types as T
+
+    return ntz_literal(value) if isinstance(dtype, T.TimestampNTZType) else instant_literal(value)
+
+
 def load_time(now=None) -> Column:
     """Load time at whole seconds: ``now`` when given (for repeatable runs), else the query's start."""
-    base = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    base = F.current_timestamp() if now is None else instant_literal(now)
     return F.date_trunc("second", base)

@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eltkit.functions.times import time_literal
+
 
 def as_of(
     history: DataFrame,
@@ -36,7 +38,7 @@ def as_of(
         at = now - _dt.timedelta(seconds=seconds_back)
     if mode not in ("at", "before"):
         raise ValueError("mode must be 'at' or 'before'")
-    t = F.lit(at).cast(history.schema[changed_col].dataType)
+    t = time_literal(at, history.schema[changed_col].dataType)
     visible = history.where(F.col(changed_col) <= t if mode == "at" else F.col(changed_col) < t)
     return latest_versions(visible, keys, changed_col, deleted_col)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eltkit.functions import json as J
-from eltkit.functions.times import parse_zulu_ntz, run_folder_name
+from eltkit.functions.times import parse_zulu_ntz
 from eltkit.operators.sizing import broadcast_if_small
 from eltkit.streaming.loads import (
     BATCH_COL, read_batches, run_available, whole_file_stream, write_batch,
@@ -173,9 +173,9 @@ ARCHIVE_SCHEMA = T.StructType([
 
 
 def archive_arrivals(spark: SparkSession, stage: str, archive: str, checkpoint: str, run_ts: _dt.datetime) -> None:
-    """Land the records of every file not archived before under ``run=<yyyy-MM-dd-HH-mm-ss>`` of
-    the run time, keeping each file's full source path and base name."""
-    folder = spark.range(1).select(run_folder_name(F.lit(run_ts).cast("timestamp_ntz"))).first()[0]
+    """Land the records of every file not archived before under ``run=<yyyy-MM-dd-HH-mm-ss>``, the
+    run time's own clock fields, keeping each file's full source path and base name."""
+    folder = run_ts.strftime("%Y-%m-%d-%H-%M-%S")
 
     def process(files: DataFrame, batch_id: int) -> None:
         rows = array_elements(files).select(

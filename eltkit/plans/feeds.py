@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eltkit.functions.times import instant_literal
 from eltkit.session import read_table
 
 STALL_MINUTES = 10
@@ -16,7 +17,7 @@ STALL_MINUTES = 10
 def stall_check(feeds: dict[str, tuple[DataFrame, str]], now, stall_minutes: int = STALL_MINUTES) -> DataFrame:
     """One row per feed: newest load time, whole minutes since it (toward zero) and whether it is
     more than ``stall_minutes`` old at ``now``."""
-    now_col = F.lit(now).cast("timestamp")
+    now_col = instant_literal(now)
     rows = [
         df.agg(F.max(col).alias("last_load")).select(F.lit(name).alias("feed"), "last_load")
         for name, (df, col) in feeds.items()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eltkit.functions import json as J
 from eltkit.functions.ip import ip_to_int
-from eltkit.functions.times import dow_name, minutes_between, parse_iso_ntz, to_local_time
+from eltkit.functions.times import dow_name, instant_literal, minutes_between, parse_iso_ntz, to_local_time
 from eltkit.operators.history import delete_where
 from eltkit.operators.joins import anti_join, ip_range_join, lookup_join
 from eltkit.operators.ordered import with_next
@@ -220,7 +220,7 @@ def reconcile(raw: DataFrame, ranges: DataFrame) -> DataFrame:
 def pending_changes(raw: DataFrame, consumed_through) -> DataFrame:
     """Distinct raw rows loaded after ``consumed_through`` (not yet consumed), whether there are any,
     and the latest load time; reading consumes nothing."""
-    c = F.lit(consumed_through).cast("timestamp")
+    c = instant_literal(consumed_through)
     pending = raw.where(F.col("load_ltz") > c).select("log_file_name", "log_file_row_id").distinct()
     counts = pending.agg(F.count(F.lit(1)).alias("pending_rows"))
     last = raw.agg(F.max("load_ltz").alias("last_load"))

@@ -132,3 +132,17 @@ def test_athlete_export_lines(spark, sf001):
     assert len(lines) == src.count()
     first = src.limit(1).collect()[0]
     assert any(line.startswith(f'{first.id},"') for line in lines)
+
+
+def test_time_parameters_do_not_depend_on_session_zone(spark, sf001):
+    from eltkit.plans import game_logs
+
+    fns = [stores.store_as_of_query, feeds.ingest_stall_check_query, game_logs.pending_changes_query,
+           sensors.last_60_query]
+    base = [sorted(map(repr, fn(spark, sf001).collect())) for fn in fns]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = [sorted(map(repr, fn(spark, sf001).collect())) for fn in fns]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert base == shifted

@@ -8,12 +8,16 @@ installed), or files of landed messages.
 
 from __future__ import annotations
 
+import argparse
+import os
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eltkit.functions.times import parse_ctime
-from eltkit.session import job_dir
+from eltkit.session import build_session, job_dir
 from eltkit.sinks.jdbc import write_jdbc
 from eltkit.streaming.loads import read_batches, run_available, write_batch
 
@@ -71,8 +75,7 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
                       F.col("timestamp").alias("msg_ts"), "value")
 
 
-def consume_to_tables(messages: DataFrame, passages: str, rejects: str, checkpoint: str) -> None:
-    """Parse every new message; accepted passages and rejects go to two batch-foldered tables."""
+def _to_tables(passages: str, rejects: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch).cache()
         try:
@@ -81,7 +84,53 @@ def consume_to_tables(messages: DataFrame, passages: str, rejects: str, checkpoi
         finally:
             parsed.unpersist()
 
-    run_available(messages, checkpoint, process)
+    return process
+
+
+def consume_to_tables(messages: DataFrame, passages: str, rejects: str, checkpoint: str) -> None:
+    """Parse every new message; accepted passages and rejects go to two batch-foldered tables."""
+    run_available(messages, checkpoint, _to_tables(passages, rejects))
+
+
+def run_consumer(messages: DataFrame, passages: str, rejects: str, checkpoint: str, interval: str = "10 seconds"):
+    """Start the long-running consumer: a micro-batch every ``interval`` until stopped; a restart on
+    the same checkpoint resumes after the last committed batch. Returns the streaming query."""
+    return (
+        messages.writeStream.foreachBatch(_to_tables(passages, rejects)).option("checkpointLocation", checkpoint)
+        .trigger(processingTime=interval).start()
+    )
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Consume toll messages: from Kafka (``--servers`` and ``--topic``) or from landed message files
+    (``--messages``), into ``--passages`` and ``--rejects`` with ``--checkpoint``; ``--once``
+    processes what is available and stops, otherwise it runs until interrupted."""
+    p = argparse.ArgumentParser(prog="eltkit-toll", description=main.__doc__)
+    p.add_argument("--servers", default=os.environ.get("ELTKIT_KAFKA_SERVERS"))
+    p.add_argument("--topic", default=os.environ.get("ELTKIT_KAFKA_TOPIC"))
+    p.add_argument("--messages", default=os.environ.get("ELTKIT_MESSAGES"))
+    p.add_argument("--passages", required=True)
+    p.add_argument("--rejects", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--interval", default="10 seconds")
+    p.add_argument("--once", action="store_true")
+    args = p.parse_args(argv)
+    spark = build_session(os.environ.get("ELTKIT_MASTER", "local[*]"), "eltkit-toll")
+    if args.servers and args.topic:
+        stream = kafka_messages(spark, args.servers, args.topic)
+    elif args.messages:
+        stream = message_files(spark, args.messages)
+    else:
+        p.error("give --servers and --topic, or --messages")
+    if args.once:
+        consume_to_tables(stream, args.passages, args.rejects, args.checkpoint)
+    else:
+        run_consumer(stream, args.passages, args.rejects, args.checkpoint, args.interval).awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
 
 
 def consume_to_jdbc(messages: DataFrame, url: str, table: str, checkpoint: str) -> None:

@@ -70,3 +70,16 @@ def test_toll_message_rules(spark):
     assert set(good) == {1, 2}
     assert good[1].timestamp == dt.datetime(2024, 3, 1, 3, 7, 44) and good[1].toll_plaza_id == 4001
     assert {r.msg_offset for r in toll.rejected(parsed).collect()} == {3, 4, 5, 6, 7, 8, 9}
+
+
+def test_toll_consumer_command_line(spark, sf001, tmp_path):
+    out = tmp_path / "out"
+    args = ["--messages", str(tmp_path / "msgs"), "--passages", str(out / "passages"),
+            "--rejects", str(out / "rejects"), "--checkpoint", str(out / "checkpoint"), "--once"]
+    spark.read.parquet(f"{sf001}/toll_messages.parquet").write.parquet(str(tmp_path / "msgs"))
+    assert toll.main(args) == 0
+    assert toll.main(args) == 0  # a restart with nothing new adds nothing
+    passages = toll.passages_table(spark, str(out / "passages"))
+    rejects = spark.read.parquet(str(out / "rejects"))
+    total = spark.read.parquet(f"{sf001}/toll_messages.parquet").count()
+    assert passages.count() + rejects.count() == total and rejects.count() > 0

@@ -140,3 +140,13 @@ def test_replayed_micro_batch_replaces_its_output(spark, tmp_path):
     assert sorted(r.file_path for r in rows) == ["f0.txt", "f1.txt", "f2.txt"]
     run_available(whole_file_stream(spark, str(stage)), checkpoint, lambda b, i: write_batch(b, table, i))
     assert read_batches(spark, table).count() == 3
+
+
+def test_athlete_command_line(spark, sf001, capsys):
+    source_url = derby_url(local_path(job_dir(spark, "test_athlete_cli_source")) + "/db")
+    target_url = derby_url(local_path(job_dir(spark, "test_athlete_cli_target")) + "/db")
+    write_jdbc(spark.read.parquet(f"{sf001}/athlete_events.parquet"), source_url, "athlete_events", "replace")
+    assert athletes.main(["--source-url", source_url, "--target-url", target_url]) == 0
+    out = capsys.readouterr().out
+    n = athletes.clean_query(spark, sf001).count()
+    assert f"inserted={n}" in out and "overall avg_age=" in out

@@ -80,3 +80,12 @@ def first_failed_rule(text: dict[str, Column], typed: dict[str, Column], rules:
         .when(too_long, "length")
         .when(bad_type, "type")
     )
+
+
+def sum_and_any(df: DataFrame, value: str, cond: Column) -> DataFrame:
+    """One row: the sum of ``value`` and whether any row satisfies ``cond`` (the maximum of a 0/1
+    flag, as a boolean)."""
+    return df.agg(
+        F.sum(value).alias(f"sum_{value}"),
+        (F.max(F.when(cond, 1).otherwise(0)) == 1).alias("any_match"),
+    )

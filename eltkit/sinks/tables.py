@@ -43,3 +43,20 @@ def snapshot(df: DataFrame, path: str) -> DataFrame:
     """Materialise an independent copy of ``df`` (a clone) and return it as read back."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def create_table_as(df: DataFrame, name: str, path: str, replace: bool = True) -> DataFrame:
+    """``CREATE [OR REPLACE] TABLE name AS SELECT ...``: write ``df`` as Parquet at ``path`` and
+    register it as an external catalog table ``name``; without ``replace`` an existing table is an
+    error."""
+    spark = df.sparkSession
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    df.write.mode("overwrite" if replace else "errorifexists").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def create_view(df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
+    """``CREATE OR REPLACE VIEW name [(columns)] AS SELECT ...`` as a temporary view."""
+    (df.toDF(*columns) if columns else df).createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eltkit.functions.text import field, squeeze_blanks
 from eltkit.functions.times import load_time
@@ -166,3 +167,12 @@ def select_paths(spark: SparkSession, root: str, prefix: str | None = None, patt
     """Lines (with lineage) of the files under ``root`` chosen by relative-path prefix, regular
     expression and explicit list, every given rule applying."""
     return select_lines(read_lines(spark, root), prefix, pattern, files, path_col="file_path")
+
+
+def values_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Literal rows (``VALUES``) as a table planned in the JVM, for small fixed lookups."""
+    fields = T.StructType.fromDDL(schema).fields
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows]
+    if not structs:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    return spark.range(1).select(F.inline(F.array(*structs)))

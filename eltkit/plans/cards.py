@@ -23,10 +23,11 @@ from eltkit.streaming.loads import (
 # Base names of card files that the landing load accepts.
 CARD_FILE_PATTERN = r"(^|/)cc_trans_[^/]*$"
 
+# The landing table keeps each element as a variant, parsed once when its file lands.
 LANDING_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("element_index", T.LongType()),
-    T.StructField("record", T.StringType()),
+    T.StructField("record", T.VariantType()),
 ])
 AUDIT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -49,15 +50,20 @@ def array_elements(files: DataFrame) -> DataFrame:
     """(file_path, content) rows of JSON-array files to one row per element: file_name,
     element_index (0-based) and record (the element's JSON text). A file that is not a JSON array
     gives no rows (the load audit reports it as failed)."""
-    return _elements(parsed_arrays(files))
+    return as_json_text(_elements(parsed_arrays(files)))
 
 
 def _elements(arrays: DataFrame) -> DataFrame:
-    return arrays.select("file_name", F.posexplode("_arr").alias("element_index", "_e")).select(
-        "file_name", F.col("element_index").cast("bigint"), F.to_json("_e").alias("record")
+    return arrays.select("file_name", F.posexplode("_arr").alias("element_index", "record")).select(
+        "file_name", F.col("element_index").cast("bigint"), "record"
     )
 
 
+def as_json_text(rows: DataFrame) -> DataFrame:
+    """The rows with ``record`` rendered as JSON text."""
+    return rows.withColumn("record", F.to_json("record"))
+
+
 def land_batch(files: DataFrame, batch_id: int, landing: str, audit: str, pattern: str = CARD_FILE_PATTERN) -> None:
     """Land the matching files of one micro-batch and append one audit row per file of the batch.
 
@@ -92,17 +98,27 @@ def with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
 
 
-def landing_table(spark: SparkSession, landing: str) -> DataFrame:
+def landing_variants(spark: SparkSession, landing: str) -> DataFrame:
+    """The landing table as stored: records as variants, with their load batch."""
     return read_batches(spark, landing, with_batch(LANDING_SCHEMA))
 
 
+def landing_table(spark: SparkSession, landing: str) -> DataFrame:
+    """The landing table with each record as JSON text."""
+    return as_json_text(landing_variants(spark, landing))
+
+
 def audit_table(spark: SparkSession, audit: str) -> DataFrame:
     return read_batches(spark, audit, with_batch(AUDIT_SCHEMA)).drop(BATCH_COL)
 
 
 def typed_view(landing: DataFrame) -> DataFrame:
-    """The eight typed columns of each landing row; unreadable values are null."""
-    v = J.with_parsed(landing, "record")
+    """The eight typed columns of each landing row; unreadable values are null. Records stored as
+    variants are read directly; JSON text is parsed once per row."""
+    if isinstance(landing.schema["record"].dataType, T.VariantType):
+        v = landing.withColumn("_v", F.col("record"))
+    else:
+        v = J.with_parsed(landing, "record")
     return v.select(
         J.get_number_text("_v", "$.card.number").alias("card_id"),
         J.get_number_text("_v", "$.merchant.id").alias("merchant_id"),

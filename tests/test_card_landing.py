@@ -21,6 +21,7 @@ def test_land_batch_reports_every_file(spark):
         "cc/2024/03/01/cc_trans_3.json.gz": (0, 0, 1, "LOAD_FAILED"),
         "cc/uploads/manual_1.json.gz": (3, 0, 0, "SKIPPED"),
     }
-    landing = cards.landing_table(spark, f"{base}/landing")
+    landing = cards.landing_variants(spark, f"{base}/landing")
+    assert cards.landing_table(spark, f"{base}/landing").schema["record"].dataType.simpleString() == "string"
     typed = cards.typed_view(landing).collect()
     assert sorted(((r.card_id, r.amount) for r in typed), key=repr) == sorted([(None, None), ("4468166026751995039", 12.5)], key=repr)

@@ -132,6 +132,12 @@ def typed_view(landing: DataFrame) -> DataFrame:
     )
 
 
+def register_view(spark: SparkSession, landing: str, name: str = "card_transactions") -> DataFrame:
+    """Register the typed view over the landing table as the temporary view ``name``."""
+    typed_view(landing_variants(spark, landing)).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def refine_batch(rows: DataFrame, batch_id: int, refined: str) -> None:
     write_batch(typed_view(rows), refined, batch_id)
 

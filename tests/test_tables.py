@@ -146,3 +146,11 @@ def test_time_parameters_do_not_depend_on_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert base == shifted
+
+
+def test_export_handler_names_the_folder_by_run_time(spark, sf001, tmp_path):
+    src = spark.read.parquet(f"{sf001}/athlete_events.parquet")
+    path = athletes.export_handler(src, str(tmp_path), {"time": "2024-04-30T12:05:09Z"})
+    assert path.endswith("rds_extraction/2024/04/30/12/05/09/athlete_events.csv.gz")
+    assert athletes.export_handler(src.limit(0), str(tmp_path / "empty"), {"time": "2024-04-30T12:05:09Z"}) is None
+    assert not (tmp_path / "empty").exists()

@@ -60,15 +60,16 @@ def _flat_fields(dtype: T.DataType, prefix: str, expr) -> list:
 
 
 def relationalize(df: DataFrame, root: str, order_cols: list[str]) -> dict[str, DataFrame]:
-    """Split a nested frame into a root table and one child table per array column.
+    """Split a nested frame into a root table and one child table per array.
 
     The root keeps scalar columns (structs flattened to dotted names) and replaces each array column
     by a bigint id, numbered 1..N in the order of ``order_cols``. Child table ``<root>_<column>``
-    holds ``id``, the 0-based ``index`` and the element as ``<column>.val.<field>`` (or
-    ``<column>.val`` for scalars). Null and empty arrays give no child rows.
+    holds ``id`` (the parent's id), the 0-based ``index`` and the element as
+    ``<column>.val.<field>`` (or ``<column>.val`` for scalars). An array inside an element becomes
+    an id column in that child table and a further child table ``<child>_<field>`` keyed by it.
+    Null and empty arrays give no child rows.
     """
     numbered = dense_ids(df, order_cols, "_parent_id")
-    arrays = [f for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
     root_cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.ArrayType):
@@ -76,14 +77,29 @@ def relationalize(df: DataFrame, root: str, order_cols: list[str]) -> dict[str,
         else:
             root_cols += _flat_fields(f.dataType, f.name, F.col(f"`{f.name}`"))
     tables = {root: numbered.select(*root_cols)}
-    for f in arrays:
-        exploded = numbered.select(F.col("_parent_id").alias("id"), F.posexplode(f.name).alias("index", "_e"))
-        elem = f.dataType.elementType
-        if isinstance(elem, T.StructType):
-            vals = []
-            for sub in elem.fields:
-                vals += _flat_fields(sub.dataType, f"{f.name}.val.{sub.name}", F.col("_e").getField(sub.name))
-        else:
-            vals = _flat_fields(elem, f"{f.name}.val", F.col("_e"))
-        tables[f"{root}_{f.name}"] = exploded.select("id", F.col("index").cast("int"), *vals)
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.ArrayType):
+            parent = numbered.select(F.col("_parent_id"), F.col(f"`{f.name}`").alias("_arr"))
+            tables.update(_child_tables(parent, f.dataType.elementType, f"{root}_{f.name}", f.name))
+    return tables
+
+
+def _child_tables(parent: DataFrame, elem: T.DataType, table: str, prefix: str) -> dict[str, DataFrame]:
+    """Tables for the array ``_arr`` of ``parent`` (keyed by ``_parent_id``), recursing into arrays
+    held by its elements."""
+    exploded = parent.select(F.col("_parent_id").alias("id"), F.posexplode("_arr").alias("index", "_e"))
+    if isinstance(elem, T.StructType):
+        parts = [(f"{prefix}.val.{sub.name}", sub.dataType, F.col("_e").getField(sub.name)) for sub in elem.fields]
+    else:
+        parts = [(f"{prefix}.val", elem, F.col("_e"))]
+    nested = [(name, dtype, expr) for name, dtype, expr in parts if isinstance(dtype, T.ArrayType)]
+    if nested:
+        exploded = dense_ids(exploded, ["id", "index"], "_row_id")
+    cols = []
+    for name, dtype, expr in parts:
+        cols += [F.col("_row_id").alias(name)] if isinstance(dtype, T.ArrayType) else _flat_fields(dtype, name, expr)
+    tables = {table: exploded.select("id", F.col("index").cast("int"), *cols)}
+    for name, dtype, expr in nested:
+        child = exploded.select(F.col("_row_id").alias("_parent_id"), expr.alias("_arr"))
+        tables.update(_child_tables(child, dtype.elementType, f"{table}_{name.rsplit('.', 1)[-1]}", name))
     return tables

@@ -173,3 +173,36 @@ def test_last_n_and_next_keep_null_and_date_keys(spark):
     dated = df.withColumn("d", F.to_date("ts")).withColumn("d", F.when(F.col("k").isNull(), None).otherwise(F.col("d")))
     nxt = with_next(dated, ["d"], "ts", "n", chunk_minutes=60)
     assert sum(1 for r in nxt.collect() if r.n is None) == 2
+
+
+def test_relationalize_recurses_into_nested_arrays(spark):
+    from eltkit.operators.nested import relationalize
+
+    rows = [
+        ("p1", [("home", ["a", "b"]), ("work", None)], [[1, 2], [], [3]]),
+        ("p2", None, [[4]]),
+        ("p3", [("x", [])], None),
+    ]
+    df = spark.createDataFrame(rows, "id string, links array<struct<note:string,urls:array<string>>>, tags array<array<int>>")
+    t = relationalize(df, "root", ["id"])
+    assert set(t) == {"root", "root_links", "root_links_urls", "root_tags", "root_tags_val"}
+    root = {r["id"]: r for r in t["root"].collect()}
+    links = t["root_links"].collect()
+    urls = t["root_links_urls"].collect()
+    # Rebuild every person's links with their urls from the tables alone.
+    by_link = {}
+    for u in urls:
+        by_link.setdefault(u["id"], []).append((u["index"], u["links.val.urls.val"]))
+    rebuilt = {}
+    for link in links:
+        owner = next(k for k, r in root.items() if r["links"] == link["id"])
+        items = [v for _, v in sorted(by_link.get(link["links.val.urls"], []))]
+        rebuilt.setdefault(owner, []).append((link["index"], link["links.val.note"], items))
+    assert {k: [(n, u) for _, n, u in sorted(v)] for k, v in rebuilt.items()} == {
+        "p1": [("home", ["a", "b"]), ("work", [])], "p3": [("x", [])]}
+    tag_rows = t["root_tags"].collect()
+    vals = t["root_tags_val"].collect()
+    p1 = root["p1"]["tags"]
+    inner = {r["tags.val"]: r for r in tag_rows if r["id"] == p1}
+    assert len(inner) == 3
+    assert sorted(v["tags.val.val"] for v in vals if v["id"] in inner) == [1, 2, 3]

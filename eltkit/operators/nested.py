@@ -62,28 +62,39 @@ def _flat_fields(dtype: T.DataType, prefix: str, expr) -> list:
 def relationalize(df: DataFrame, root: str, order_cols: list[str]) -> dict[str, DataFrame]:
     """Split a nested frame into a root table and one child table per array.
 
-    The root keeps scalar columns (structs flattened to dotted names) and replaces each array column
-    by a bigint id, numbered 1..N in the order of ``order_cols``. Child table ``<root>_<column>``
+    The root keeps scalar columns (structs flattened to dotted names) and replaces each array, also
+    one inside a struct, by a bigint id, numbered 1..N in the order of ``order_cols``. Child table ``<root>_<column>``
     holds ``id`` (the parent's id), the 0-based ``index`` and the element as
     ``<column>.val.<field>`` (or ``<column>.val`` for scalars). An array inside an element becomes
     an id column in that child table and a further child table ``<child>_<field>`` keyed by it.
     Null and empty arrays give no child rows.
     """
     numbered = dense_ids(df, order_cols, "_parent_id")
-    root_cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.ArrayType):
-            root_cols.append(F.col("_parent_id").alias(f.name))
-        else:
-            root_cols += _flat_fields(f.dataType, f.name, F.col(f"`{f.name}`"))
+    leaves = _leaves(df.schema, "", None)
+    root_cols = [
+        (F.col("_parent_id") if isinstance(dtype, T.ArrayType) else expr).alias(name) for name, dtype, expr in leaves
+    ]
     tables = {root: numbered.select(*root_cols)}
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.ArrayType):
-            parent = numbered.select(F.col("_parent_id"), F.col(f"`{f.name}`").alias("_arr"))
-            tables.update(_child_tables(parent, f.dataType.elementType, f"{root}_{f.name}", f.name))
+    for name, dtype, expr in leaves:
+        if isinstance(dtype, T.ArrayType):
+            parent = numbered.select(F.col("_parent_id"), expr.alias("_arr"))
+            tables.update(_child_tables(parent, dtype.elementType, f"{root}_{name}", name))
     return tables
 
 
+def _leaves(dtype: T.StructType, prefix: str, base) -> list:
+    """(dotted name, type, expression) of every non-struct field, descending into structs."""
+    out = []
+    for f in dtype.fields:
+        name = f"{prefix}{f.name}"
+        expr = F.col(f"`{f.name}`") if base is None else base.getField(f.name)
+        if isinstance(f.dataType, T.StructType):
+            out += _leaves(f.dataType, name + ".", expr)
+        else:
+            out.append((name, f.dataType, expr))
+    return out
+
+
 def _child_tables(parent: DataFrame, elem: T.DataType, table: str, prefix: str) -> dict[str, DataFrame]:
     """Tables for the array ``_arr`` of ``parent`` (keyed by ``_parent_id``), recursing into arrays
     held by its elements."""

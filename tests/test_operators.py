@@ -206,3 +206,15 @@ def test_relationalize_recurses_into_nested_arrays(spark):
     inner = {r["tags.val"]: r for r in tag_rows if r["id"] == p1}
     assert len(inner) == 3
     assert sorted(v["tags.val.val"] for v in vals if v["id"] in inner) == [1, 2, 3]
+
+
+def test_relationalize_arrays_inside_struct_columns(spark):
+    from eltkit.operators.nested import relationalize
+
+    df = spark.createDataFrame([("a", ("x", [1, 2])), ("b", ("y", None))], "k string, s struct<n:string,vals:array<int>>")
+    t = relationalize(df, "r", ["k"])
+    assert set(t) == {"r", "r_s.vals"}
+    assert t["r"].columns == ["k", "s.n", "s.vals"]
+    root = {r["k"]: r["s.vals"] for r in t["r"].collect()}
+    vals = sorted((r["id"], r["index"], r["s.vals.val"]) for r in t["r_s.vals"].collect())
+    assert vals == [(root["a"], 0, 1), (root["a"], 1, 2)]

@@ -21,6 +21,7 @@ from eltkit.operators.ordered import with_next
 from eltkit.operators.quality import Check, check_expectations, reconcile_counts
 from eltkit.session import job_dir, read_table
 from eltkit.sinks.tables import append, overwrite, read_or_empty
+from eltkit.sources.files import values_table
 
 # Local hour ranges (inclusive) and their time-of-day names.
 TIME_OF_DAY = [
@@ -49,9 +50,8 @@ MERGE_KEYS = ["gamer_name", "game_event_utc", "game_event_name"]
 
 def time_of_day_table(spark: SparkSession) -> DataFrame:
     """The 24-row lookup of local hour to time-of-day name, as a literal table."""
-    rows = [F.struct(F.lit(h).alias("hour"), F.lit(name).alias("tod_name"))
-            for lo, hi, name in TIME_OF_DAY for h in range(lo, hi + 1)]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    rows = [(h, name) for lo, hi, name in TIME_OF_DAY for h in range(lo, hi + 1)]
+    return values_table(spark, rows, "hour int, tod_name string")
 
 
 # ---------------------------------------------------------------- typed views

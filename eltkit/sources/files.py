@@ -44,7 +44,7 @@ def read_lines(spark: SparkSession, root: str, path_glob: str | None = None, now
     scan = reader.text(root).select(
         "value",
         F.col("_metadata.file_path").alias("_uri"),
-        F.col("_metadata.file_name").alias("file_name"),
+        decoded(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_mid"),
     )
@@ -71,9 +71,18 @@ def number_lines(scan: DataFrame, file_col: str, split_col: str, id_col: str, ou
     return lines.withColumn(out, number).drop("_offset", "_first", split_col, id_col)
 
 
-def relative_path(uri, base: str):
-    """``uri`` relative to the folder ``base`` (both qualified)."""
+def decoded(uri):
+    """A file URI or name as listings report it, with percent-escapes decoded ('x%20y' is 'x y');
+    plus signs stay plus signs."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def relative_path(uri, base: str, encoded: bool = True):
+    """``uri`` relative to the folder ``base`` (both qualified). File-metadata paths are
+    percent-encoded and are decoded; binary-file listings give plain paths (``encoded=False``)."""
     uri = F.regexp_replace(uri, "^file:///", "file:/")
+    if encoded:
+        uri = decoded(uri)
     prefix = base + "/"
     return F.when(uri.startswith(prefix), F.substr(uri, F.lit(len(prefix) + 1))).otherwise(uri)
 
@@ -93,7 +102,7 @@ def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> Da
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
         .select(F.col("path").alias("_uri"), F.col("length").alias("bytes"))
     )
-    listing = listing.select(relative_path(F.col("_uri"), base).alias("file_name"), "bytes")
+    listing = listing.select(relative_path(F.col("_uri"), base, encoded=False).alias("file_name"), "bytes")
     counts = (
         spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
         .select(F.col("_metadata.file_path").alias("_uri"))

@@ -218,3 +218,12 @@ def test_relationalize_arrays_inside_struct_columns(spark):
     root = {r["k"]: r["s.vals"] for r in t["r"].collect()}
     vals = sorted((r["id"], r["index"], r["s.vals.val"]) for r in t["r_s.vals"].collect())
     assert vals == [(root["a"], 0, 1), (root["a"], 1, 2)]
+
+
+def test_read_lines_decodes_unusual_file_names(spark, tmp_path):
+    folder = tmp_path / "x y"
+    folder.mkdir()
+    (folder / "a b+c%d.txt").write_text("q\n")
+    rows = read_lines(spark, str(tmp_path)).collect()
+    assert [(r.file_path, r.file_name) for r in rows] == [("x y/a b+c%d.txt", "a b+c%d.txt")]
+    assert [r.file_name for r in list_files(spark, str(tmp_path)).collect()] == ["x y/a b+c%d.txt"]

@@ -1,8 +1,8 @@
 """Card-transaction feed: staged gzip JSON-array files landed once each, a typed view, an
 incrementally refined table, a per-file load audit, change gates and an arrival archive.
 
-Layers: the landing table (one row per array element, JSON text, stamped with its load batch), the
-typed view over it, and the refined table appended from it batch by batch.
+Layers: the landing table (one row per array element, kept as a variant and stamped with its load
+batch), the typed view over it, and the refined table appended from it batch by batch.
 """
 
 from __future__ import annotations

@@ -99,10 +99,10 @@ def _target_for_dates(spark: SparkSession, target: str, rows: DataFrame) -> Data
 
 
 def typed_with_arrival(raw_rows_: DataFrame) -> DataFrame:
+    """The typed view of raw rows carrying each row's arrival (file modification time, then name)."""
     arrival = F.struct(F.col("file_modified").alias("modified"), F.col("log_file_name").alias("file"))
     keyed = raw_rows_.select("log_file_name", "log_file_row_id", "raw_log", arrival.alias(ARRIVAL_COL))
-    typed = typed_view(keyed)
-    return typed.join(keyed.select("log_file_name", "log_file_row_id", ARRIVAL_COL), ["log_file_name", "log_file_row_id"])
+    return typed_view(keyed, carry=(ARRIVAL_COL,))
 
 
 def rows_to_insert(spark: SparkSession, candidates: DataFrame, target: str, earlier_only: bool) -> DataFrame:

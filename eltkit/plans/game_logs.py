@@ -60,8 +60,9 @@ def _parsed(raw: DataFrame) -> DataFrame:
     return J.with_parsed(raw, "raw_log")
 
 
-def typed_view(raw: DataFrame) -> DataFrame:
-    """New-feed rows (``ip_address`` is a JSON string) with their JSON fields as typed columns."""
+def typed_view(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """New-feed rows (``ip_address`` is a JSON string) with their JSON fields as typed columns;
+    columns named in ``carry`` pass through."""
     p = _parsed(raw)
     return p.where(J.json_type("_v", "$.ip_address") == "STRING").select(
         "log_file_name",
@@ -70,6 +71,7 @@ def typed_view(raw: DataFrame) -> DataFrame:
         J.get_string("_v", "$.user_event").alias("user_event"),
         J.get_string("_v", "$.user_login").alias("user_login"),
         parse_iso_ntz(J.get_string("_v", "$.datetime_iso8601")).alias("datetime_iso8601"),
+        *carry,
     )
 
 

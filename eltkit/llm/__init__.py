@@ -4,3 +4,10 @@ Operators take a table of documents (``doc_id``, ``text``) or web pages, return
 unless they say otherwise, and treat a null text as empty. Functions named ``*_query`` apply an operator
 with its production settings to the tables under a folder.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to the executors whole, so they need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,24 +27,48 @@ DOCUMENTS_PER_TASK = 50_000
 
 
 class WordIds(dict):
-    """Token ids by stretch of text without a space, for tokenizers that never join text across spaces."""
+    """Token ids by stretch of text without a space, for a byte-pair tokenizer with word ends, whose tokens
+    never reach across spaces.
 
-    def __init__(self, model: str, most: int = 200_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    Most stretches of a corpus are rare words, so what counts is the time for a new one. The merges are
+    given to tiktoken, which applies them five times as fast as tokenizers does; the end of a word becomes a
+    byte that UTF-8 lacks. Stretches beyond Latin letters and ASCII signs, where normalisation could
+    matter, go to tokenizers itself.
+    """
+
+    WORD_END = b"\xff"
+    PLAIN = re.compile("[!-~¡-ɏ]+")
+    PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
+    def __init__(self, model: str, most: int = 300_000):
         self.tokenizer, self.most = Tokenizer.from_str(model), most
         # The names of special tokens are ordinary text when they stand in a document.
         self.tokenizer.encode_special_tokens = True
+        bpe = json.loads(model)["model"]
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        signs = {chr(x): x for x in printable} | {chr(256 + n): x for n, x in enumerate(sorted({*range(256)} - {*printable}))}
+        merged = ["".join(x if isinstance(x, list) else x.split(" ")) for x in bpe["merges"]]
+        # In order of rank: single bytes, bytes that end a word, then the merges.
+        tokens = [*sorted(signs, key=signs.get), *[x + "</w>" for x in sorted(signs, key=signs.get)], *merged]
+        to_bytes = lambda x: bytes(map(signs.get, x.removesuffix("</w>"))) + self.WORD_END * x.endswith("</w>")
+        self.ids = [bpe["vocab"][x].to_bytes(4, "little") for x in tokens]
+        self.merge = tiktoken._tiktoken.CoreBPE({to_bytes(x): n for n, x in enumerate(tokens)}, {}, r"\S+").encode_single_piece
+
+    def __missing__(self, part: str) -> bytes:
+        if part.isascii() or self.PLAIN.fullmatch(part):
+            word = part.lower()
+            words = [word] if word.isalpha() else self.PARTS.findall(word)
+            ids = b"".join([self.ids[n] for x in words for n in self.merge(x.encode() + self.WORD_END)])
+        else:
+            ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        self[part] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        parts = text.replace("\n", " ").split(" ")
-        new = [x for x in set(parts) if x not in self]
-        if len(self) + len(new) > self.most:
+        if len(self) > self.most:
             self.clear()
-            new = list(set(parts))
-        for part, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[part] = np.array(got.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, parts))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int = SEQUENCE_TOKENS) -> DataFrame:

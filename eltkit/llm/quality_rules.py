@@ -81,8 +81,10 @@ def assess(docs: DataFrame, min_kept: float = 0.5, min_words: int = 50, max_repe
         (F.char_length("clean_text") >= min_kept * F.char_length("text")).alias("enough"),
     )
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn(
-        "kept", ~failed & F.col("enough"))
+    judged = measured.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("enough")).drop("enough")
+    # A filter on the results would be pushed below the steps above and repeat them within each other. It can't
+    # pass the generator of a row from an array of one.
+    return judged.select(F.inline(F.array(F.struct("*"))))
 
 
 def clean(docs: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Score texts by prediction by partial matching over bytes, beside a plain word-frequency score.
 
-The model is a trie of byte contexts up to two bytes long. A symbol not seen after the longest context
-escapes to a shorter one, with an escape estimate of distinct symbols over occurrences, and symbols that the
-longer context could have coded are excluded there. As the counts are fixed before scoring, every
-context's full distribution is worked out once; with 65,536 contexts of 256 symbols it stays under 64 MB
-however large the corpus. Word counts have no such bound and are joined instead.
+The model is a trie of contexts. It first predicts the kind of the next byte (a letter in either case, white
+space, a digit, ...) from the kinds of the four before it. A kind not seen after the longest context escapes to
+a shorter one, with an escape estimate of distinct symbols over occurrences, and symbols that the longer
+context could have coded are excluded there. The byte itself then follows from its kind and the byte before.
+As the counts are fixed before scoring, every context's full distribution is worked out once. There are 32
+kinds, so the table stays under 140 MB however large the corpus. Word counts have no such bound and are joined
+instead.
 """
 
 from __future__ import annotations
@@ -37,67 +39,102 @@ def blocks(batch: pa.RecordBatch, most: int = BLOCK_BYTES) -> Iterator[pa.Record
         start = end
 
 
-def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each byte follows each pair of bytes, as one number for the three."""
+def kind_of(byte: int) -> int:
+    char = chr(byte).lower()
+    if byte < 128:
+        return ord(char) - 97 if char.isalpha() else 26 if char.isspace() else 27 if char.isdigit() else 28
+    return 31 if byte == EDGE[0] else 29 if byte >= 0xC0 else 30
+
+
+KINDS = np.array([kind_of(x) for x in range(256)], np.int32)
+ORDER = 4
+PAIRS = 1 << 5 * (ORDER + 1)
+
+
+def contexts(data: np.ndarray) -> np.ndarray:
+    """For every byte from the fifth on, its kind and those of the four before it as one number."""
+    kinds = KINDS[data]
+    code = np.zeros(len(data) - ORDER, np.int32)
+    for i in range(ORDER + 1):
+        code = code << 5 | kinds[i:i + len(code)]
+    return code
+
+
+def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each run of five kinds occurs and, numbered from ``PAIRS`` on, each pair of bytes."""
     for batch in batches:
         for block in blocks(batch):
-            data = np.frombuffer(b"".join(EDGE * 2 + x.as_buffer().to_pybytes() + EDGE for x in block["text"]), np.uint8)
-            inside = (data[2:] != 255) | (data[1:-1] != 255)
-            code = (data[:-2].astype(np.int32) << 16 | data[1:-1].astype(np.int32) << 8 | data[2:])[inside]
-            triples, counts = np.unique(code, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(triples), pa.array(counts)], ["triple", "count"])
+            data = np.frombuffer(b"".join(EDGE * ORDER + x.as_buffer().to_pybytes() + EDGE for x in block["text"]), np.uint8)
+            last, before = data[ORDER:], data[ORDER - 1:-1]
+            inside = (last != EDGE[0]) | (before != EDGE[0])
+            for code in (contexts(data), before.astype(np.int32) << 8 | last | PAIRS):
+                code, counts = np.unique(code[inside], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(counts)], ["context", "count"])
 
 
 class ContextModel:
-    """log10 of the probability of each byte after each two bytes."""
-
-    def __init__(self, triples: np.ndarray, counts: np.ndarray):
-        context, symbol = triples >> 8, triples & 255
-        self.contexts = np.unique(context)
-        pairs = np.zeros((256, 256))
-        np.add.at(pairs, (context & 255, symbol), counts)
-        single = pairs.sum(0, keepdims=True)
-        # Contexts of two bytes come first; the last 256 rows serve pairs that were never seen.
-        self.row = (len(self.contexts) + (np.arange(65536) & 255)).astype(np.int32)
-        self.row[self.contexts] = np.arange(len(self.contexts))
-        self.table = np.empty((len(self.contexts) + 256, 256), np.float32)
-        self.table[len(self.contexts):] = self.blend([pairs, single])
-        for start in range(0, len(self.contexts), 4096):
-            own = self.contexts[start:start + 4096]
+    """log10 of the probability of each kind after each four kinds, and of each byte given its kind."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        runs = codes < PAIRS
+        context, symbol, count = codes[runs] >> 5, codes[runs] & 31, counts[runs]
+        shorter = []
+        for order in range(ORDER - 1, -1, -1):
+            table = np.zeros((32**order, 32))
+            np.add.at(table, (context & 32**order - 1, symbol), count)
+            shorter.append(table)
+        after = lambda own: [x[own & len(x) - 1] for x in shorter]
+        # Seen contexts come first, then a row for each context of three kinds, for those never seen.
+        seen = np.unique(context)
+        every = np.arange(32**(ORDER - 1))
+        self.row = (len(seen) + (np.arange(32**ORDER) & len(every) - 1)).astype(np.int32)
+        self.row[seen] = np.arange(len(seen))
+        self.kinds = np.empty((len(seen) + len(every), 32), np.float32)
+        self.kinds[len(seen):] = np.log10(self.blend(after(every)))
+        for start in range(0, len(seen), 65536):
+            own = seen[start:start + 65536]
             lo, hi = np.searchsorted(context, own[0]), np.searchsorted(context, own[-1], "right")
-            seen = np.zeros((len(own), 256))
-            seen[np.searchsorted(own, context[lo:hi]), symbol[lo:hi]] = counts[lo:hi]
-            self.table[start:start + len(own)] = self.blend([seen, pairs[own & 255], single])
+            longest = np.zeros((len(own), 32))
+            longest[np.searchsorted(own, context[lo:hi]), symbol[lo:hi]] = count[lo:hi]
+            self.kinds[start:start + len(own)] = np.log10(self.blend([longest, *after(own)]))
+        pairs = np.zeros(1 << 16)
+        pairs[codes[~runs] - PAIRS] = counts[~runs]
+        chance = self.blend([pairs.reshape(256, 256), np.broadcast_to(pairs.reshape(256, 256).sum(0), (256, 256))])
+        of_kind = np.stack([chance[:, KINDS == k].sum(1) for k in range(32)], axis=1)
+        self.bytes = np.log10(chance / of_kind[:, KINDS]).astype(np.float32)
 
     @staticmethod
     def blend(orders: list[np.ndarray]) -> np.ndarray:
-        """Log probabilities from counts of the longest context to the shortest, then all symbols alike."""
+        """Probabilities from counts of the longest context to the shortest, then all symbols alike."""
         shape = orders[0].shape
         total, weight, excluded = np.zeros(shape), np.ones((shape[0], 1)), np.zeros(shape, bool)
         for counts in orders:
             counts = np.where(excluded, 0, counts)
             n, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-            total += weight * counts / np.maximum(n + kinds, 1)
-            weight = weight * np.where(n > 0, kinds / np.maximum(n + kinds, 1), 1)
+            # With no symbol left to escape to, the seen ones share everything.
+            escape = np.where((excluded | (counts > 0)).all(1, keepdims=True), 0, kinds)
+            total += weight * counts / np.maximum(n + escape, 1)
+            weight = weight * np.where(n > 0, escape / np.maximum(n + escape, 1), 1)
             excluded |= counts > 0
-        total += weight * ~excluded / np.maximum((~excluded).sum(1, keepdims=True), 1)
-        return np.log10(total)
+        return total + weight * ~excluded / np.maximum((~excluded).sum(1, keepdims=True), 1)
 
     def score(self, text: bytes, chunk: int = 1 << 22) -> float:
         """log10 of the probability of a text and its end."""
-        data, total = np.frombuffer(EDGE * 2 + text + EDGE, np.uint8), 0.0
-        for start in range(0, len(data) - 2, chunk):
-            part = data[start:start + chunk + 2]
-            context = part[:-2].astype(np.int32) << 8 | part[1:-1]
-            total += float(self.table[self.row[context], part[2:]].sum(dtype=np.float64))
+        data, total = np.frombuffer(EDGE * ORDER + text + EDGE, np.uint8), 0.0
+        for start in range(0, len(data) - ORDER, chunk):
+            part = data[start:start + chunk + ORDER]
+            code = contexts(part)
+            total += float(self.kinds[self.row[code >> 5], code & 31].sum(dtype=np.float64))
+            total += float(self.bytes[part[ORDER - 1:-1], part[ORDER:]].sum(dtype=np.float64))
         return total
 
 
 def train(docs: DataFrame) -> ContextModel:
-    """Count byte triples over all of ``docs``; at most 256 cubed rows reach the driver."""
-    counted = docs.select(text_or_empty().cast("binary").alias("text")).mapInArrow(count_triples, "triple int, count long")
-    rows = counted.groupBy("triple").agg(F.sum("count").alias("count")).orderBy("triple").toPandas()
-    return ContextModel(rows["triple"].to_numpy(np.int64), rows["count"].to_numpy(np.float64))
+    """Count contexts over all of ``docs``. At most 32 to the fifth rows reach the driver; text of a few languages
+    has some hundred thousand."""
+    counted = docs.select(text_or_empty().cast("binary").alias("text")).mapInArrow(count_contexts, "context int, count long")
+    rows = counted.groupBy("context").agg(F.sum("count").alias("count")).orderBy("context").toPandas()
+    return ContextModel(rows["context"].to_numpy(np.int64), rows["count"].to_numpy(np.float64))
 
 
 class Numbers(dict):

@@ -12,7 +12,7 @@ def _col(c) -> Column:
 # One octet: one to three ASCII digits with a value of 0-255 (leading zeros allowed).
 _OCTET = r"(25[0-5]|2[0-4][0-9]|[01][0-9][0-9]|[0-9][0-9]?)"
 # A whole address: four octets separated by dots, nothing else.
-_IPV4 = "^" + r"\.".join([_OCTET] * 4) + "$"
+_IPV4 = "^" + r"\.".join([_OCTET] * 4) + r"\z"
 
 
 def ip_to_int(ip) -> Column:

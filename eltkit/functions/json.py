@@ -44,10 +44,11 @@ def get_json_string(v, path: str) -> Column:
 
 
 def get_number_text(v, path: str) -> Column:
-    """Exact decimal text of a JSON number at ``path`` (19-digit integers intact, no exponent)."""
+    """Exact decimal text of a JSON number at ``path`` (19-digit integers intact, nothing rounded); numbers
+    written with an exponent and other values give null."""
     t = json_type(v, path)
-    is_int = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.startswith("DECIMAL")
-    return F.when(is_int, F.try_variant_get(_col(v), path, "decimal(38,0)").cast("string"))
+    is_exact = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.startswith("DECIMAL")
+    return F.when(is_exact, F.try_variant_get(_col(v), path, "string"))
 
 
 def get_decimal(v, path: str, precision: int = 38, scale: int = 0) -> Column:
@@ -57,9 +58,15 @@ def get_decimal(v, path: str, precision: int = 38, scale: int = 0) -> Column:
     return F.when(numeric, F.try_variant_get(_col(v), path, f"decimal({precision},{scale})"))
 
 
+# A number as text, with nothing around it.
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def get_double(v, path: str) -> Column:
-    """Value at ``path`` as a double, also from a numeric JSON string; otherwise null."""
-    return F.try_variant_get(_col(v), path, "double")
+    """JSON number at ``path`` as a double, also from a string that holds just a number; otherwise null."""
+    t, value = json_type(v, path), F.try_variant_get(_col(v), path, "double")
+    plain = F.try_variant_get(_col(v), path, "string").rlike(_NUMBER)
+    return F.when((t == "STRING") & ~plain, None).when(t != "BOOLEAN", value)
 
 
 def get_boolean(v, path: str) -> Column:

@@ -8,13 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, a space or T, HH:mm:ss and an optional fraction of up to nine digits.
-_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 # English three-letter month abbreviations, January to December, as C ctime() prints them.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 # ctime() text: weekday, month, day padded to two places with a blank, HH:mm:ss, four-digit year.
-_CTIME_SHAPE = r"^[A-Za-z]{3} ([A-Z][a-z]{2}) ( [1-9]|[12][0-9]|3[01]) ([0-9]{2}:[0-9]{2}:[0-9]{2}) ([0-9]{4})$"
+_CTIME_SHAPE = r"^[A-Za-z]{3} ([A-Z][a-z]{2}) ( [1-9]|[12][0-9]|3[01]) ([0-9]{2}:[0-9]{2}:[0-9]{2}) ([0-9]{4})\z"
 
 
 def _col(c) -> Column:
@@ -31,7 +31,7 @@ def parse_iso_ntz(text) -> Column:
 def parse_zulu_ntz(text) -> Column:
     """ISO-8601 UTC text ending in Z (6 or 9 fraction digits) to a zone-less UTC timestamp_ntz."""
     text = _col(text)
-    return parse_iso_ntz(F.regexp_replace(text, "Z$", ""))
+    return parse_iso_ntz(F.regexp_replace(text, r"Z\z", ""))
 
 
 def parse_ctime(text) -> Column:
@@ -56,7 +56,7 @@ def parse_ctime(text) -> Column:
 def parse_day_first(text) -> Column:
     """'d/M/yyyy H:mm' text (one- or two-digit fields) to timestamp_ntz; null when malformed."""
     text = _col(text)
-    shape = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+    shape = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
     iso = F.format_string(
         "%s-%02d-%02d %02d:%s:00",
         F.regexp_extract(text, shape, 3),
@@ -71,7 +71,7 @@ def parse_day_first(text) -> Column:
 def parse_plain_ntz(text) -> Column:
     """Exactly 'yyyy-MM-dd HH:mm:ss' to timestamp_ntz; null otherwise."""
     text = _col(text)
-    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
     return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
 
 

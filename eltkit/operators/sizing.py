@@ -8,23 +8,18 @@ from pyspark.sql import functions as F
 # Largest side, in rows, that a join may ship whole to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
-# Row-count checks already made in this process, by the frame's semantic plan hash and bound.
-_checked: dict[tuple[int, int], bool] = {}
+# Largest side, in bytes as Spark estimates its rows' width.
+MAX_BROADCAST_BYTES = 256 << 20
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join when it has at most ``max_rows`` rows.
+    """Mark ``df`` for a broadcast join when it has at most ``max_rows`` rows and stays within
+    ``MAX_BROADCAST_BYTES``.
 
-    The count runs over ``df`` only (callers pass fixed lookup tables or small summaries) and stops
-    after ``max_rows + 1`` rows; the answer is remembered for the same plan. Above the bound the
-    frame is returned unchanged, so the planner falls back to a shuffle join, with adaptive
-    execution splitting skewed partitions.
+    The count runs over ``df`` only (callers pass fixed lookup tables or small summaries), stops past
+    the bound and is made anew each time, as tables grow. Above the bound the frame is returned
+    unchanged, so the planner falls back to a shuffle join, with adaptive execution splitting skewed
+    partitions.
     """
-    key = (df.semanticHash(), max_rows)
-    small = _checked.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if len(_checked) > 1000:
-            _checked.clear()
-        _checked[key] = small
-    return F.broadcast(df) if small else df
+    most = min(max_rows, MAX_BROADCAST_BYTES // max(df._jdf.schema().defaultSize(), 1))
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df

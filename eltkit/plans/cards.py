@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from eltkit.functions import json as J
 from eltkit.functions.times import parse_zulu_ntz
 from eltkit.operators.sizing import broadcast_if_small
+from eltkit.sinks.tables import exists
 from eltkit.streaming.loads import (
-    BATCH_COL, read_batches, run_available, whole_file_stream, write_batch,
+    BATCH_COL, MAX_FILE_AGE, read_batches, run_available, whole_file_stream, write_batch,
 )
 
 # Base names of card files that the landing load accepts.
@@ -36,13 +37,17 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("errors", T.LongType()),
     T.StructField("status", T.StringType()),
 ])
+# In the refined table, the load batch of the landing table that a row came from.
+LANDING_BATCH_COL = "landing_batch"
 REFINED_COLUMNS = ["card_id", "merchant_id", "transaction_id", "amount", "currency", "approved", "type", "timestamp"]
 
 
 def parsed_arrays(files: DataFrame) -> DataFrame:
     """(file_path, content) rows to (file_name, _arr): the file's JSON array as array<variant>, or
     null when the content is not a JSON array."""
-    arr = F.try_variant_get(F.try_parse_json("content"), "$", "array<variant>")
+    # Elements become variants one by one: a whole large file would exceed what one variant can hold.
+    is_array = F.ltrim(F.substring("content", 1, 1000)).startswith("[")
+    arr = F.when(is_array, F.from_json("content", "array<variant>"))
     return files.select(F.col("file_path").alias("file_name"), arr.alias("_arr"))
 
 
@@ -139,7 +144,7 @@ def register_view(spark: SparkSession, landing: str, name: str = "card_transacti
 
 
 def refine_batch(rows: DataFrame, batch_id: int, refined: str) -> None:
-    write_batch(typed_view(rows), refined, batch_id)
+    write_batch(typed_view(rows).withColumnRenamed(BATCH_COL, LANDING_BATCH_COL), refined, batch_id)
 
 
 def refine(spark: SparkSession, landing: str, refined: str, checkpoint: str) -> None:
@@ -147,7 +152,7 @@ def refine(spark: SparkSession, landing: str, refined: str, checkpoint: str) ->
     table's files with its own checkpoint); a run with no new landing rows does nothing."""
     stream = (
         spark.readStream.schema(with_batch(LANDING_SCHEMA)).option("basePath", landing)
-        .option("maxFilesPerTrigger", 1000).parquet(landing)
+        .option("maxFilesPerTrigger", 1000).option("maxFileAge", MAX_FILE_AGE).parquet(landing)
     )
     run_available(stream, checkpoint, lambda df, batch_id: refine_batch(df, batch_id, refined))
 
@@ -158,7 +163,7 @@ def refined_table(spark: SparkSession, refined: str) -> DataFrame:
         T.StructField("transaction_id", T.StringType()), T.StructField("amount", T.DoubleType()),
         T.StructField("currency", T.StringType()), T.StructField("approved", T.BooleanType()),
         T.StructField("type", T.StringType()), T.StructField("timestamp", T.TimestampNTZType()),
-        T.StructField(BATCH_COL, T.LongType()),
+        T.StructField(LANDING_BATCH_COL, T.LongType()), T.StructField(BATCH_COL, T.LongType()),
     ])
     return read_batches(spark, refined, schema)
 
@@ -166,7 +171,7 @@ def refined_table(spark: SparkSession, refined: str) -> DataFrame:
 def pending_changes(landing: DataFrame, refined: DataFrame) -> DataFrame:
     """Landing rows in batches the refine has not consumed: their number and whether there are any.
     Reading consumes nothing."""
-    consumed = refined.select(F.col(BATCH_COL).alias("_done")).distinct()
+    consumed = refined.select(F.col(LANDING_BATCH_COL).alias("_done")).distinct()
     pending = landing.join(broadcast_if_small(consumed), F.col(BATCH_COL) == F.col("_done"), "left_anti")
     n = pending.agg(F.count(F.lit(1)).alias("pending_rows"))
     return n.select("pending_rows", (F.col("pending_rows") > 0).alias("has_data"))
@@ -197,9 +202,13 @@ ARCHIVE_SCHEMA = T.StructType([
 def archive_arrivals(spark: SparkSession, stage: str, archive: str, checkpoint: str, run_ts: _dt.datetime) -> None:
     """Land the records of every file not archived before under ``run=<yyyy-MM-dd-HH-mm-ss>``, the
     run time's own clock fields, keeping each file's full source path and base name."""
-    folder = run_ts.strftime("%Y-%m-%d-%H-%M-%S")
-
     def process(files: DataFrame, batch_id: int) -> None:
+        # A batch replayed by a later run goes to the folder that its first attempt chose.
+        chosen = f"{archive}/_runs/{batch_id}"
+        if not exists(spark, f"{chosen}/_SUCCESS"):
+            name = spark.createDataFrame([(run_ts.strftime("%Y-%m-%d-%H-%M-%S"),)], "value string")
+            name.write.mode("overwrite").text(chosen)
+        folder = spark.read.text(chosen).first()[0]
         rows = array_elements(files).select(
             F.lit(folder).alias("run_folder"),
             F.col("file_name").alias("source_path"),

@@ -8,6 +8,8 @@ of the dates it is inserting, so a merge costs in proportion to its batch, not t
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ from eltkit.plans.game_logs import ENRICHED_COLUMNS, MERGE_KEYS, enrich, typed_v
 from eltkit.sinks.files import salted_by
 from eltkit.sinks.tables import exists
 from eltkit.sources.files import number_lines
-from eltkit.streaming.loads import BATCH_COL, line_stream, read_batches, run_available, write_batch
+from eltkit.streaming.loads import BATCH_COL, MAX_FILE_AGE, line_stream, read_batches, run_available, write_batch
 
 RAW_SCHEMA = T.StructType([
     T.StructField("log_file_name", T.StringType()),
@@ -34,6 +36,8 @@ LINEAGE_COLUMNS = ["log_file_name", "log_file_row_id", "load_ltz", "datetime_iso
                    "ip_address"]
 DATE_COL = "event_date"
 ARRIVAL_COL = "_arrival"
+# Partition of the target that one merge wrote, so that a repeated merge can replace it.
+MERGE_COL = "merge"
 
 
 def raw_rows(lines: DataFrame, now=None) -> DataFrame:
@@ -63,7 +67,9 @@ def with_lineage_fields(raw: DataFrame) -> DataFrame:
 
 
 def load_raw(spark: SparkSession, stage: str, raw: str, checkpoint: str, now=None) -> None:
-    """``COPY INTO`` the raw table: every staged file not loaded before, with lineage columns."""
+    """``COPY INTO`` the raw table: every staged file not loaded before, with lineage columns and
+    one load time for all (``now``, or else the start of the load)."""
+    now = now or _dt.datetime.now(_dt.timezone.utc)
     run_available(line_stream(spark, stage), checkpoint,
                   lambda lines, batch_id: write_batch(raw_rows(lines, now), raw, batch_id))
 
@@ -79,8 +85,8 @@ def _target_schema() -> T.StructType:
     types = {"game_event_utc": ntz, "gamer_ltz_name": ntz}
     fields = [T.StructField(c, types.get(c, string)) for c in ENRICHED_COLUMNS]
     return T.StructType(fields + [T.StructField(ARRIVAL_COL, T.StructType([
-        T.StructField("modified", T.TimestampType()), T.StructField("file", string)])),
-        T.StructField(DATE_COL, T.DateType())])
+        T.StructField("batch", T.LongType()), T.StructField("modified", T.TimestampType()), T.StructField("file", string)])),
+        T.StructField(DATE_COL, T.DateType()), T.StructField(MERGE_COL, string)])
 
 
 def target_table(spark: SparkSession, target: str) -> DataFrame:
@@ -90,22 +96,25 @@ def target_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(_target_schema()).parquet(target).select(*ENRICHED_COLUMNS)
 
 
-def _target_for_dates(spark: SparkSession, target: str, rows: DataFrame) -> DataFrame:
-    """Target rows of only the event dates present in ``rows`` (partition pruning)."""
+def _target_for_dates(spark: SparkSession, target: str, rows: DataFrame, merge: str) -> DataFrame:
+    """Target rows of only the event dates present in ``rows`` (partition pruning), without those that
+    an unfinished attempt of the same merge left."""
     if not exists(spark, target):
         return spark.createDataFrame([], _target_schema())
     dates = [r[0] for r in rows.select(DATE_COL).distinct().collect()]
-    return spark.read.schema(_target_schema()).parquet(target).where(F.col(DATE_COL).isin(dates))
+    return spark.read.schema(_target_schema()).parquet(target).where(
+        F.col(DATE_COL).isin(dates) & (F.col(MERGE_COL) != merge))
 
 
 def typed_with_arrival(raw_rows_: DataFrame) -> DataFrame:
-    """The typed view of raw rows carrying each row's arrival (file modification time, then name)."""
-    arrival = F.struct(F.col("file_modified").alias("modified"), F.col("log_file_name").alias("file"))
+    """The typed view of raw rows carrying each row's arrival (load batch, then file
+    modification time and name)."""
+    arrival = F.struct(F.col(BATCH_COL).alias("batch"), F.col("file_modified").alias("modified"), F.col("log_file_name").alias("file"))
     keyed = raw_rows_.select("log_file_name", "log_file_row_id", "raw_log", arrival.alias(ARRIVAL_COL))
     return typed_view(keyed, carry=(ARRIVAL_COL,))
 
 
-def rows_to_insert(spark: SparkSession, candidates: DataFrame, target: str, earlier_only: bool) -> DataFrame:
+def rows_to_insert(spark: SparkSession, candidates: DataFrame, target: str, merge: str, earlier_only: bool) -> DataFrame:
     """Candidate rows to insert into the target at ``target``.
 
     A key with a null part never matches. Without ``earlier_only`` a candidate is dropped when the
@@ -114,7 +123,7 @@ def rows_to_insert(spark: SparkSession, candidates: DataFrame, target: str, earl
     (in the target or among the candidates); rows of the same file are never compared.
     """
     keyed = candidates.withColumn(DATE_COL, F.to_date("game_event_utc"))
-    existing = _target_for_dates(spark, target, keyed)
+    existing = _target_for_dates(spark, target, keyed, merge)
     if not earlier_only:
         cond = [keyed[k] == existing[k] for k in MERGE_KEYS]
         return keyed.join(existing.select(*MERGE_KEYS), cond, "left_anti")
@@ -127,29 +136,32 @@ def rows_to_insert(spark: SparkSession, candidates: DataFrame, target: str, earl
     return joined.where(F.col("_first").isNull() | (F.col(ARRIVAL_COL) == F.col("_first"))).drop("_first")
 
 
-def append_target(rows: DataFrame, target: str) -> None:
-    """Insert rows into the enriched target, partitioned by event date; rows are clustered by date
+def append_target(rows: DataFrame, target: str, merge: str) -> None:
+    """Insert the rows of one merge into the enriched target, in place of what an earlier attempt of the
+    same merge inserted. The target is partitioned by merge and event date; rows are clustered by date
     first so each date gets a few files per merge, not one per task."""
     out = salted_by(rows.select(*ENRICHED_COLUMNS, ARRIVAL_COL, DATE_COL), [DATE_COL])
-    out.write.mode("append").partitionBy(DATE_COL).parquet(target)
+    out.write.mode("overwrite").partitionBy(DATE_COL).parquet(f"{target}/{MERGE_COL}={merge}")
 
 
 def merge_task(spark: SparkSession, raw: str, ranges: DataFrame, target: str) -> None:
     """Scheduled merge: enrich every raw row and insert those whose key the target lacks."""
     candidates = enrich(typed_with_arrival(raw_table(spark, raw)), ranges, carry=(ARRIVAL_COL,))
-    append_target(rows_to_insert(spark, candidates, target, earlier_only=False), target)
+    merge = f"task-{uuid.uuid4().hex}"
+    append_target(rows_to_insert(spark, candidates, target, merge, earlier_only=False), target, merge)
 
 
 def consume_changes(spark: SparkSession, raw: str, ranges: DataFrame, target: str, checkpoint: str) -> None:
     """Change consumer: raw rows not consumed before (a stream over the raw table with its own
     checkpoint) are enriched and inserted unless an earlier-arriving file holds their key. Reading
     the raw table elsewhere consumes nothing; a run with no new raw rows does no work."""
-    stream = spark.readStream.schema(RAW_SCHEMA).option("basePath", raw).parquet(raw)
+    stream = spark.readStream.schema(RAW_SCHEMA).option("basePath", raw).option("maxFileAge", MAX_FILE_AGE).parquet(raw)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        merge = f"changes-{batch_id}"
         candidates = enrich(typed_with_arrival(batch), ranges, carry=(ARRIVAL_COL,)).cache()
         try:
-            append_target(rows_to_insert(spark, candidates, target, earlier_only=True), target)
+            append_target(rows_to_insert(spark, candidates, target, merge, earlier_only=True), target, merge)
         finally:
             candidates.unpersist()
 

@@ -234,8 +234,9 @@ def pending_changes(raw: DataFrame, consumed_through) -> DataFrame:
 
 
 def delete_matching(raw: DataFrame, pattern: str) -> DataFrame:
-    """Raw rows whose whole record does not match the SQL LIKE ``pattern`` (case-sensitive)."""
-    return delete_where(raw, F.col("raw_log").like(pattern))
+    """Raw rows whose whole record does not match the SQL LIKE ``pattern`` (case-sensitive,
+    no escape character)."""
+    return delete_where(raw, F.col("raw_log").like(pattern.replace("\\", "\\\\")))
 
 
 # ---------------------------------------------------------------- merges

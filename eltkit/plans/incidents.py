@@ -43,8 +43,8 @@ NAMES = [r.name for r in INCIDENT_COLUMNS]
 # Declared file format: header line skipped, comma fields, optional double quotes, values trimmed,
 # the text NULL (or an empty field) is null, day-first timestamps.
 NULL_TEXT = "NULL"
-_FIELD = r'(?:^|,)(\s*"[^"]*"\s*|[^,]*)'
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_FIELD = r',(\s*"[^"]*"\s*|[^,]*)'
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def incident_files(lines: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def parse_rows(lines: DataFrame) -> DataFrame:
     """Data lines of the incident files split and checked: the 13 typed columns, the number of
     fields, the first field as text and ``reason`` (null for a valid row)."""
     data = incident_files(lines).where(F.col("line_no") > 1)
-    tokens = data.select("file_name", "line_no", F.regexp_extract_all("line", F.lit(_FIELD), 1).alias("_t"))
+    tokens = data.select("file_name", "line_no", F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD), 1).alias("_t"))
     # One lambda cleans every field (trim, unquote, null markers), which keeps the generated code small.
     cleaned = tokens.select("file_name", "line_no", F.size("_t").alias("_nf"),
                             F.transform("_t", lambda x: _unquote_null(F.trim(x))).alias("_s"))
@@ -96,11 +96,14 @@ def validate_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where("valid"), parsed.where(~F.col("valid"))
 
 
-def load_history(parsed: DataFrame) -> DataFrame:
-    """Per file: data lines parsed, bad rows, rows loaded and status."""
-    per_file = parsed.groupBy("file_name").agg(
+def load_history(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file of ``lines``: data lines parsed, bad rows, rows loaded and status. A file with just a
+    header has loaded no rows."""
+    results = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows_parsed"), F.count_if(F.col("reason").isNotNull()).alias("errors")
     )
+    files = incident_files(lines).select("file_name").distinct()
+    per_file = files.join(results, "file_name", "left").na.fill(0, ["rows_parsed", "errors"])
     return per_file.select(
         "file_name",
         "rows_parsed",
@@ -124,7 +127,7 @@ def load(lines: DataFrame, target: str, truncate: bool = False, history_target:
     try:
         rows = good_file_rows(parsed)
         (overwrite if truncate else append)(rows, target)
-        history = load_history(parsed)
+        history = load_history(parsed, lines)
         if history_target:
             append(history, history_target)
         spark = lines.sparkSession
@@ -138,7 +141,8 @@ def load(lines: DataFrame, target: str, truncate: bool = False, history_target:
 
 # ---------------------------------------------------------------- escaped extract dialect
 
-_ESCAPED_FIELD = r"((?:\\.|[^,\\])*),"
+# Possessive, so that a long field needs no deep recursion.
+_ESCAPED_FIELD = r"((?:[^,\\]++|\\.)*+),"
 ESCAPED_NULL = "\\N"
 
 
@@ -178,7 +182,8 @@ def csv_load_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_history_query(spark: SparkSession, root: str) -> DataFrame:
-    return load_history(parse_rows(_lines(spark, root)))
+    lines = _lines(spark, root)
+    return load_history(parse_rows(lines), lines)
 
 
 def row_validation_query(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from eltkit.functions.text import field, squeeze_blanks
 from eltkit.operators.joins import positional_join
 from eltkit.session import job_dir, read_table
-from eltkit.sinks.files import salted_by
 
 CONSOLIDATED_COLUMNS = [
     "row_id", "ts", "vehicle_id", "vehicle_type", "axles", "plaza_id", "plaza_code", "payment_code", "vehicle_code",
@@ -39,10 +38,10 @@ def consolidate(lines: DataFrame) -> DataFrame:
 
 
 def write_consolidated(consolidated: DataFrame, path: str) -> None:
-    """Comma-delimited lines, one folder per batch."""
+    """Comma-delimited lines in their order, one folder with one file per batch."""
     line = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in CONSOLIDATED_COLUMNS])
-    rows = consolidated.select(F.col("batch"), line.alias("value"))
-    salted_by(rows, ["batch"]).write.mode("overwrite").partitionBy("batch").text(path)
+    ordered = consolidated.repartition("batch").sortWithinPartitions("batch", "line_no")
+    ordered.select("batch", line.alias("value")).write.mode("overwrite").partitionBy("batch").text(path)
 
 
 def consolidate_query(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 A file-source stream with a checkpoint remembers which files it has read, so every file is loaded
 exactly once however often the job runs or restarts. Each micro-batch is written by ``foreachBatch``
-into its own folder ``<table>/load_batch=<id>`` in overwrite mode: a batch replayed after a failure
-replaces its own output instead of adding to it, and the batch id stamps every row so later steps
+into its own folder ``<table>/load_batch=<id>``: a batch replayed after a failure adds nothing to it, and the batch id stamps every row so later steps
 can tell old rows from new ones without consuming anything.
 """
 
@@ -15,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eltkit.sinks.tables import exists
 from eltkit.sources.files import qualified, relative_path
 
 BATCH_COL = "load_batch"
 # Upper bound on files per micro-batch, so one run over a large backlog is split into batches.
 MAX_FILES_PER_BATCH = 1000
+# File streams skip files much older than the newest one; this age makes sure that none is.
+MAX_FILE_AGE = "36500d"
 
 
 def batch_folder(table: str, batch_id: int) -> str:
@@ -27,7 +29,13 @@ def batch_folder(table: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing any earlier attempt of the same batch."""
+    """Write one micro-batch to its own folder, replacing an unfinished attempt of the same batch.
+
+    A finished one stays: its files may have been read since, and new files would count as new rows.
+    A table therefore belongs to one checkpoint; to load everything again, load into a new table.
+    """
+    if exists(df.sparkSession, f"{batch_folder(table, batch_id)}/_SUCCESS"):
+        return
     df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
 
@@ -43,7 +51,7 @@ def whole_file_stream(spark: SparkSession, stage: str, glob: str | None = None,
     base = qualified(spark, stage)
     reader = (
         spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxFilesPerTrigger", max_files).option("maxFileAge", MAX_FILE_AGE)
     )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -60,7 +68,7 @@ def line_stream(spark: SparkSession, stage: str, max_files: int = MAX_FILES_PER_
     base = qualified(spark, stage)
     return (
         spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files).load(stage)
+        .option("maxFilesPerTrigger", max_files).option("maxFileAge", MAX_FILE_AGE).load(stage)
         .select(
             relative_path(F.col("_metadata.file_path"), base).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("file_modified"),

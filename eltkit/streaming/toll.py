@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from eltkit.functions.times import parse_ctime
 from eltkit.session import build_session, job_dir
 from eltkit.sinks.jdbc import write_jdbc
-from eltkit.streaming.loads import read_batches, run_available, write_batch
+from eltkit.streaming.loads import MAX_FILE_AGE, read_batches, run_available, write_batch
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
@@ -28,7 +28,7 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 PASSAGE_COLUMNS = ["timestamp", "vehicle_id", "vehicle_type", "toll_plaza_id"]
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def message_files(spark: SparkSession, folder: str, glob: str | None = None, max_files: int = 1000) -> DataFrame:
     """Stream of landed message files (Parquet with the message schema) under ``folder``."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files).option("maxFileAge", MAX_FILE_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)

@@ -23,7 +23,7 @@ from eltkit.session import read_table
 # Items searched for in one pass over the corpus; more are taken in further passes.
 ITEMS_PER_PASS = 500
 MIN_WORDS = 6
-MIN_COSINE = 0.6
+MIN_COSINE = 0.5
 MIN_COMMON = 0.6
 MIN_ANSWER = 0.5
 # Letters, digits and bytes of longer characters stay, other signs part words.
@@ -75,7 +75,7 @@ def latent_space(items: DataFrame, terms: dict[bytes, int], weight: np.ndarray,
             yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["total"])
 
         parts = items.coalesce(8).mapInArrow(multiply, "total binary").collect()
-        total = sum(np.frombuffer(x.total, np.float32) for x in parts).reshape(basis.shape)
+        total = sum((np.frombuffer(x.total, np.float32) for x in parts), np.zeros(basis.size)).reshape(basis.shape)
         basis = np.linalg.qr(total.astype(np.float64))[0]
     return basis
 
@@ -100,7 +100,7 @@ class Items:
         self.words = [split_words(x) for x in texts]
         self.answers = [set(split_words(x)) for x in answers]
         vectors = weight[:, None] * space
-        latent = np.array([vectors[numbers(x, terms)].sum(0) for x in self.words]).reshape(len(texts), -1)
+        latent = np.array([vectors[numbers(x, terms)].sum(0) for x in self.words]).reshape(len(texts), space.shape[1])
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         # For each scale, its items and what every term adds to the product with them in the latent space.
         self.scales: dict[int, tuple[np.ndarray, np.ndarray]] = {}

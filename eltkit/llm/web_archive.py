@@ -147,6 +147,11 @@ def write_packages(records: DataFrame, folder: str) -> DataFrame:
     return records.sparkSession.read.parquet(listing)
 
 
+def reading_tasks(packages: DataFrame) -> int:
+    """Tasks for rows that are small but name much to read; with no number given, Spark would merge them."""
+    return int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def record_ranges(packages: DataFrame) -> DataFrame:
     """``path``, ``start`` and ``length`` of every indexed record of the packages (column ``path``). Only records
     that lie in members stored without compression can be read in place, and others raise an error."""
@@ -168,7 +173,7 @@ def record_ranges(packages: DataFrame) -> DataFrame:
                             pa.array([int(x["offset"]) + y.start for x, y in zip(entries, holders)], pa.int64()),
                             pa.array([int(x["length"]) for x in entries], pa.int64())], ["path", "start", "length"])
 
-    return packages.select("path").repartition("path").mapInArrow(read, "path string, start long, length long")
+    return packages.select("path").repartition(reading_tasks(packages), "path").mapInArrow(read, "path string, start long, length long")
 
 
 def read_records(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -199,7 +204,7 @@ def read_records(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
                 at = end
 
     stretch = F.floor(F.col("start") / range_bytes)
-    return record_ranges(packages).repartition("path", stretch).sortWithinPartitions("path", "start").mapInArrow(
+    return record_ranges(packages).repartition(reading_tasks(packages), "path", stretch).sortWithinPartitions("path", "start").mapInArrow(
         read, "name string, record_type string, url string, payload_digest string, payload_bytes long, payload binary, refers_to string")
 
 

@@ -1,17 +1,19 @@
 """Score texts by prediction by partial matching over bytes, beside a plain word-frequency score.
 
-The model is a trie of contexts. It first predicts the kind of the next byte (a letter in either case, white
-space, a digit, ...) from the kinds of the four before it. A kind not seen after the longest context escapes to
-a shorter one, with an escape estimate of distinct symbols over occurrences, and symbols that the longer
-context could have coded are excluded there. The byte itself then follows from its kind and the byte before.
-As the counts are fixed before scoring, every context's full distribution is worked out once. There are 32
-kinds, so the table stays under 140 MB however large the corpus. Word counts have no such bound and are joined
-instead.
+The model is a trie of contexts: which bytes followed each run of up to four bytes in the training texts, and
+how often. A byte is predicted from the four before it. If it never followed them, it escapes to the last three
+and so on, with an escape estimate of distinct bytes over occurrences, and bytes that the longer context could
+have coded are excluded there.
+
+The trie grows with the corpus and is never held whole. Texts are read in blocks, and each block asks only for
+the distinct runs and words that it holds. Contexts that end in the same three bytes form a branch, which one
+task can work out by itself with the counts of runs of three bytes, of which there can't be more than 2 to
+the 24th.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +22,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eltkit.llm.texts import held_out, text_or_empty
-from eltkit.session import job_dir, read_table
+from eltkit.session import cut_lineage, job_dir, read_table
 
 # Never a byte of UTF-8: stands before and after every text.
 EDGE = b"\xff"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 32 << 20
 FOLDS = 10
+ORDER = 4
+# Contexts up to this length are shared by all branches.
+SHARED_ORDER = 2
+BRANCH_RUNS = 500_000
 
 
 def blocks(batch: pa.RecordBatch, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``most`` bytes of text."""
+    """Cut a batch into stretches of rows with about ``most`` bytes of text."""
     ends = np.cumsum([len(x.as_buffer()) for x in batch["text"]])
     start = 0
     while start < len(batch):
@@ -39,102 +45,102 @@ def blocks(batch: pa.RecordBatch, most: int = BLOCK_BYTES) -> Iterator[pa.Record
         start = end
 
 
-def kind_of(byte: int) -> int:
-    char = chr(byte).lower()
-    if byte < 128:
-        return ord(char) - 97 if char.isalpha() else 26 if char.isspace() else 27 if char.isdigit() else 28
-    return 31 if byte == EDGE[0] else 29 if byte >= 0xC0 else 30
+def text_runs(text: bytes, chunk: int = 1 << 22) -> Iterator[np.ndarray]:
+    """For every byte of a text and its end, the byte and the four before it as one number."""
+    data = np.frombuffer(EDGE * ORDER + text + EDGE, np.uint8)
+    for start in range(0, len(data) - ORDER, chunk):
+        part = data[start:start + chunk + ORDER]
+        run = np.zeros(len(part) - ORDER, np.int64)
+        for i in range(ORDER + 1):
+            run <<= 8
+            run |= part[i:i + len(run)]
+        yield run
 
 
-KINDS = np.array([kind_of(x) for x in range(256)], np.int32)
-ORDER = 4
-PAIRS = 1 << 5 * (ORDER + 1)
-
-
-def contexts(data: np.ndarray) -> np.ndarray:
-    """For every byte from the fifth on, its kind and those of the four before it as one number."""
-    kinds = KINDS[data]
-    code = np.zeros(len(data) - ORDER, np.int32)
-    for i in range(ORDER + 1):
-        code = code << 5 | kinds[i:i + len(code)]
-    return code
-
-
-def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each run of five kinds occurs and, numbered from ``PAIRS`` on, each pair of bytes."""
-    for batch in batches:
-        for block in blocks(batch):
-            data = np.frombuffer(b"".join(EDGE * ORDER + x.as_buffer().to_pybytes() + EDGE for x in block["text"]), np.uint8)
-            last, before = data[ORDER:], data[ORDER - 1:-1]
-            inside = (last != EDGE[0]) | (before != EDGE[0])
-            for code in (contexts(data), before.astype(np.int32) << 8 | last | PAIRS):
-                code, counts = np.unique(code[inside], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(counts)], ["context", "count"])
-
-
-class ContextModel:
-    """log10 of the probability of each kind after each four kinds, and of each byte given its kind."""
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        runs = codes < PAIRS
-        context, symbol, count = codes[runs] >> 5, codes[runs] & 31, counts[runs]
-        shorter = []
-        for order in range(ORDER - 1, -1, -1):
-            table = np.zeros((32**order, 32))
-            np.add.at(table, (context & 32**order - 1, symbol), count)
-            shorter.append(table)
-        after = lambda own: [x[own & len(x) - 1] for x in shorter]
-        # Seen contexts come first, then a row for each context of three kinds, for those never seen.
-        seen = np.unique(context)
-        every = np.arange(32**(ORDER - 1))
-        self.row = (len(seen) + (np.arange(32**ORDER) & len(every) - 1)).astype(np.int32)
-        self.row[seen] = np.arange(len(seen))
-        self.kinds = np.empty((len(seen) + len(every), 32), np.float32)
-        self.kinds[len(seen):] = np.log10(self.blend(after(every)))
-        for start in range(0, len(seen), 65536):
-            own = seen[start:start + 65536]
-            lo, hi = np.searchsorted(context, own[0]), np.searchsorted(context, own[-1], "right")
-            longest = np.zeros((len(own), 32))
-            longest[np.searchsorted(own, context[lo:hi]), symbol[lo:hi]] = count[lo:hi]
-            self.kinds[start:start + len(own)] = np.log10(self.blend([longest, *after(own)]))
-        pairs = np.zeros(1 << 16)
-        pairs[codes[~runs] - PAIRS] = counts[~runs]
-        chance = self.blend([pairs.reshape(256, 256), np.broadcast_to(pairs.reshape(256, 256).sum(0), (256, 256))])
-        of_kind = np.stack([chance[:, KINDS == k].sum(1) for k in range(32)], axis=1)
-        self.bytes = np.log10(chance / of_kind[:, KINDS]).astype(np.float32)
+def summed(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs in order, with the sums of their counts."""
+    distinct, at = np.unique(runs, return_inverse=True)
+    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
+
+
+def count_runs(texts: Iterable[bytes], most: int = 1 << 22) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of the texts and their counts, taking about ``most`` runs at a time."""
+    found, held, size = [], [], 0
+    for run in (x for text in texts for x in text_runs(text)):
+        held.append(run)
+        size += len(run)
+        if size >= most:
+            found.append(np.unique(np.concatenate(held), return_counts=True))
+            held, size = [], 0
+    found.append(np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True))
+    return summed(*map(np.concatenate, zip(*found)))
+
+
+class Contexts:
+    """The contexts of one length, and through ``shorter`` those of every length below.
+
+    ``runs`` are contexts with the byte that followed, distinct and in order. Of each context are kept its
+    occurrences, its number of distinct bytes, and how often these follow the next shorter context.
+    """
+
+    def __init__(self, order: int, runs: np.ndarray, counts: np.ndarray, shared: Contexts | None = None):
+        self.order, self.runs, self.counts = order, runs, np.append(counts, 0)
+        tail = runs & 256**order - 1
+        if order and not (shared and shared.order == order - 1):
+            shared = Contexts(order - 1, *summed(tail, counts), shared)
+        self.shorter = shared
+        self.contexts, at = np.unique(runs >> 8, return_inverse=True)
+        below = shared.counts[self.find(shared.runs, tail)] if order else counts
+        # The last entry stands for contexts never seen.
+        self.total, self.symbols, self.below = (
+            np.bincount(at, x, len(self.contexts) + 1) for x in (counts, np.ones(len(runs)), below))
 
     @staticmethod
-    def blend(orders: list[np.ndarray]) -> np.ndarray:
-        """Probabilities from counts of the longest context to the shortest, then all symbols alike."""
-        shape = orders[0].shape
-        total, weight, excluded = np.zeros(shape), np.ones((shape[0], 1)), np.zeros(shape, bool)
-        for counts in orders:
-            counts = np.where(excluded, 0, counts)
-            n, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-            # With no symbol left to escape to, the seen ones share everything.
-            escape = np.where((excluded | (counts > 0)).all(1, keepdims=True), 0, kinds)
-            total += weight * counts / np.maximum(n + escape, 1)
-            weight = weight * np.where(n > 0, escape / np.maximum(n + escape, 1), 1)
-            excluded |= counts > 0
-        return total + weight * ~excluded / np.maximum((~excluded).sum(1, keepdims=True), 1)
-
-    def score(self, text: bytes, chunk: int = 1 << 22) -> float:
-        """log10 of the probability of a text and its end."""
-        data, total = np.frombuffer(EDGE * ORDER + text + EDGE, np.uint8), 0.0
-        for start in range(0, len(data) - ORDER, chunk):
-            part = data[start:start + chunk + ORDER]
-            code = contexts(part)
-            total += float(self.kinds[self.row[code >> 5], code & 31].sum(dtype=np.float64))
-            total += float(self.bytes[part[ORDER - 1:-1], part[ORDER:]].sum(dtype=np.float64))
-        return total
-
-
-def train(docs: DataFrame) -> ContextModel:
-    """Count contexts over all of ``docs``. At most 32 to the fifth rows reach the driver; text of a few languages
-    has some hundred thousand."""
-    counted = docs.select(text_or_empty().cast("binary").alias("text")).mapInArrow(count_contexts, "context int, count long")
-    rows = counted.groupBy("context").agg(F.sum("count").alias("count")).orderBy("context").toPandas()
-    return ContextModel(rows["context"].to_numpy(np.int64), rows["count"].to_numpy(np.float64))
+    def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Where each wanted number stands in ``known``, or -1."""
+        at = np.searchsorted(known, wanted)
+        return np.where(np.append(known, -1)[at] == wanted, at, -1)
+
+    def log_chances(self, runs: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each run's last byte after the bytes before it."""
+        found, weight = np.zeros(len(runs)), np.zeros(len(runs))
+        open_, gone, gone_symbols = np.ones(len(runs), bool), 0, 0
+        level = self
+        while level:
+            own = runs & 256**(level.order + 1) - 1
+            context = self.find(level.contexts, own >> 8)
+            count, symbols = level.counts[self.find(level.runs, own)], level.symbols[context]
+            # With no byte left to escape to, the seen ones share everything.
+            escape = np.where(symbols < 256, symbols - gone_symbols, 0)
+            total = level.total[context] - gone + escape
+            hit = open_ & (count > 0)
+            found[hit] = weight[hit] + np.log10(count[hit] / total[hit])
+            open_ &= ~hit
+            # A context without bytes of its own passes on everything.
+            on = open_ & (total > 0)
+            weight[on] += np.log10(escape[on] / total[on])
+            gone, gone_symbols, level = level.below[context], symbols, level.shorter
+        found[open_] = weight[open_] - np.log10(256 - gone_symbols[open_])
+        return found
+
+
+def run_chances(runs: DataFrame) -> DataFrame:
+    """``key`` and ``value``, the log10 probability of its last byte, for distinct runs (``key``) with their number
+    of occurrences in training (``trained``, 0 for those only asked for)."""
+    low = runs.where("trained > 0").groupBy(F.col("key").bitwiseAND(256**(SHARED_ORDER + 1) - 1).alias("key")).agg(
+        F.sum("trained").alias("trained")).orderBy("key").toPandas()
+    shared = Contexts(SHARED_ORDER, low["key"].to_numpy(np.int64), low["trained"].to_numpy(np.int64))
+
+    def score(branches: pa.Table) -> pa.Table:
+        key, trained = (branches[x].to_numpy() for x in ("key", "trained"))
+        seen = np.flatnonzero(trained)
+        seen = seen[np.argsort(key[seen])]
+        return pa.table({"key": key, "value": Contexts(ORDER, key[seen], trained[seen], shared).log_chances(key)})
+
+    # A group holds whole branches.
+    branch = F.shiftright("key", 8).bitwiseAND(256**(SHARED_ORDER + 1) - 1)
+    groups = 256 + runs.count() // BRANCH_RUNS
+    return runs.groupBy(F.pmod(F.xxhash64(branch), F.lit(groups))).applyInArrow(score, "key long, value double")
 
 
 class Numbers(dict):
@@ -144,44 +150,9 @@ class Numbers(dict):
         self[key] = len(self)
         return self[key]
 
-
-def word_rows(block: pa.RecordBatch) -> tuple[np.ndarray, list]:
-    """Tokens of each text of a block, and the columns ``word``, ``trained`` and ``uses`` of its distinct
-    words. ``uses`` holds pairs of row in the block and count; the end of a text is the empty word."""
-    numbers = Numbers()
-    tokens = [np.fromiter(map(numbers.__getitem__, [*x.as_buffer().to_pybytes().lower().split(), b""]), np.int64)
-              for x in block["text"]]
-    sizes = np.array([len(x) for x in tokens])
-    pair, count = np.unique(np.concatenate(tokens) << 32 | np.repeat(np.arange(len(tokens)), sizes), return_counts=True)
-    word, row = pair >> 32, pair & 0xFFFFFFFF
-    starts = np.searchsorted(word, np.arange(len(numbers)))
-    learnt = np.where(block["held_out"].to_numpy(zero_copy_only=False)[row], 0, count)
-    uses = np.stack([row, count], axis=1).astype(np.int32)
-    offsets = (np.append(starts, len(word)) * 8).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(uses.tobytes())])
-    return sizes, [pa.array(list(numbers), pa.binary()), pa.array(np.add.reduceat(learnt, starts)), packed]
-
-
-def sum_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the words' scores for every row of every block that this task holds."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        counts = batch["count"].to_numpy()
-        block = batch["block"].to_numpy()
-        for number in np.unique(block):
-            own = np.flatnonzero(block == number)
-            uses = [np.frombuffer(x.as_buffer(), np.int32) for x in batch["uses"].take(pa.array(own))]
-            row, n = np.concatenate(uses).reshape(-1, 2).T
-            c = np.repeat(counts[own], [len(x) // 2 for x in uses])
-            got = np.stack([np.bincount(row, n * np.log10(c + 0.1)), np.bincount(row, n * (c > 0))])
-            old = sums.get(number, got[:, :0])
-            sums[number] = np.zeros((2, max(old.shape[1], got.shape[1])))
-            for part in (old, got):
-                sums[number][:, :part.shape[1]] += part
-    for number, (score, known) in sums.items():
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(score), number)), pa.array(np.arange(len(score))), pa.array(score), pa.array(known.astype(np.int64))],
-            ["block", "row", "word_score", "n_known"])
+    def of(self, text: bytes) -> np.ndarray:
+        """Numbers of a text's words in lower case and of its end, the empty word."""
+        return np.array([*map(self.__getitem__, text.lower().split()), self[b""]], np.int64)
 
 
 def score_documents(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -191,48 +162,73 @@ def score_documents(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
     ``train_tokens``, ``base_score`` (log10 probability by smoothed word frequency) and ``score`` (by the
     byte model). A null text is empty: it has the end alone. Repeated rows count as often as they occur.
 
-    A block is a run of documents that one task read together. Each distinct word of a block is one row
-    that carries its uses, so common words cost a row per block rather than one per document.
+    A block is a stretch of documents that one task read together. Each of its distinct words and runs is
+    one row, so common ones cost a row per block rather than one per document.
     """
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    folder = job_dir(spark, "text-scores")
     texts = docs.select("doc_id", held_out("doc_id", folds).alias("held_out"), text_or_empty().cast("binary").alias("text"))
-    model = train(texts.where("not held_out"))
-    names = ["block", "row", "doc_id", "held_out", "n_tokens", "score", "word", "trained", "uses"]
+    schema = f"block long, row long, doc_id {kind}, held_out boolean, text binary, word binary, key long, trained long"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
+            kinds = {"block": pa.int64(), "row": pa.int64(), **{x.name: x.type for x in batch.schema},
+                     "word": pa.binary(), "key": pa.int64(), "trained": pa.int64()}
+
+            def rows(n: int, **columns) -> pa.RecordBatch:
+                columns["block"] = np.full(n, number)
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(columns[x], y) if x in columns else pa.nulls(n, y) for x, y in kinds.items()], [*kinds])
+
             for block in blocks(batch):
                 number += 1
-                sizes, own = word_rows(block)
-                scores = [model.score(x.as_buffer().to_pybytes()) for x in block["text"]]
-                empty = lambda n, kind: pa.nulls(n, kind)
-                n = len(block)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(n, number)), pa.array(np.arange(n)), block["doc_id"], block["held_out"], pa.array(sizes),
-                    pa.array(scores, pa.float64()), empty(n, pa.binary()), empty(n, pa.int64()), empty(n, pa.binary())], names)
-                n = len(own[0])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(n, number)), empty(n, pa.int64()), empty(n, block["doc_id"].type), empty(n, pa.bool_()),
-                    empty(n, pa.int64()), empty(n, pa.float64()), *own], names)
-
-    rows = texts.mapInArrow(read, f"block long, row long, doc_id {kind}, held_out boolean, n_tokens long, score double,"
-                                  " word binary, trained long, uses binary")
-    # Rows of documents have no word and are spread by their block.
-    same = Window.partitionBy("word", F.when(F.col("word").isNull(), F.col("block")))
-    path = job_dir(spark, "word-scores")
-    rows.withColumns({
-        "count": F.sum("trained").over(same),
-        "first": F.col("word").isNotNull() & (F.row_number().over(same.orderBy("block")) == 1),
-    }).drop("word").write.parquet(path)
-    counted = spark.read.parquet(path)
-    total = counted.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("first") & (F.col("count") > 0))).first()
-    sums = counted.where("uses is not null").select("block", "count", "uses").repartition("block").mapInArrow(
-        sum_uses, "block long, row long, word_score double, n_known long")
-    per_token = F.log10(F.lit(total[0] + 0.1 * (total[1] + 1)))
-    return counted.where("uses is null").select("block", "row", "doc_id", "held_out", "n_tokens", "score").join(sums, ["block", "row"]).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total[0]).cast("long").alias("train_tokens"),
-        (F.col("word_score") - F.col("n_tokens") * per_token).alias("base_score"), "score")
+                yield rows(len(block), row=np.arange(len(block)), **{x: block[x] for x in batch.schema.names})
+                own, learns = [x.as_py() for x in block["text"]], [not x.as_py() for x in block["held_out"]]
+                words = Numbers()
+                numbers = [words.of(x) for x in own]
+                learnt = np.concatenate([np.empty(0, np.int64), *[x for x, y in zip(numbers, learns) if y]])
+                yield rows(len(words), word=list(words), key=np.arange(len(words)), trained=np.bincount(learnt, minlength=len(words)))
+                run, count = count_runs(x for x, y in zip(own, learns) if y)
+                other = count_runs(x for x, y in zip(own, learns) if not y)[0]
+                run, count = summed(np.concatenate([run, other]), np.concatenate([count, np.zeros(len(other), np.int64)]))
+                yield rows(len(run), key=run, trained=count)
+
+    texts.mapInArrow(read, schema).write.parquet(f"{folder}/blocks")
+    stored = spark.read.schema(schema).parquet(f"{folder}/blocks")
+
+    same = Window.partitionBy("word")
+    stored.where("word is not null").select(
+        "block", "key", F.sum("trained").over(same).alias("count"), "trained",
+        (F.row_number().over(same.orderBy("block")) == 1).alias("first")).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    n, distinct = words.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("first") & (F.col("count") > 0))).first()
+
+    runs = stored.where("word is null and text is null").select("block", "key", "trained")
+    chances = run_chances(cut_lineage(runs.groupBy("key").agg(F.sum("trained").alias("trained"))))
+    asked = words.select("block", F.lit(True).alias("is_word"), "key", F.col("count").cast("double").alias("value")).unionByName(
+        runs.join(chances, "key").select("block", F.lit(False).alias("is_word"), "key", "value"))
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        texts = texts.sort_by("row")
+        is_word, key, value = (found[x].to_numpy() for x in ("is_word", "key", "value"))
+        count = value[is_word][np.argsort(key[is_word])]
+        order = np.argsort(key[~is_word])
+        run, chance, part = key[~is_word][order], value[~is_word][order], np.log10(count + 0.1)
+        words, scores = Numbers(), []
+        for text in texts["text"]:
+            own = words.of(text.as_py())
+            scores.append((len(own), int((count[own] > 0).sum()), float(part[own].sum()),
+                           sum(float(chance[np.searchsorted(run, x)].sum()) for x in text_runs(text.as_py()))))
+        return pa.table([texts["doc_id"], texts["held_out"], *map(pa.array, zip(*scores))],
+                        ["doc_id", "held_out", "n_tokens", "n_known", "word_score", "score"])
+
+    scored = stored.where("text is not null").select("block", "row", "doc_id", "held_out", "text").groupBy("block").cogroup(
+        asked.groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, word_score double, score double")
+    per_token = F.log10(F.lit(n + 0.1 * (distinct + 1)))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
+                         (F.col("word_score") - F.col("n_tokens") * per_token).alias("base_score"), "score")
 
 
 def text_probability_query(spark: SparkSession, root: str) -> DataFrame:

@@ -87,14 +87,44 @@ def test_languages_of_held_out_documents_and_mixtures(spark, sf001, odd_docs):
     assert {r.lang_pred for r in languages.detect(odd_docs, nothing).collect()} == {"und"}
 
 
-def test_byte_model_is_a_distribution_and_prefers_text_like_its_own(spark, odd_docs):
-    model = byte_model.train(spark.createDataFrame([(PROSE,)] * 5, "text string"))
-    assert np.allclose((10 ** model.kinds.astype(float)).sum(1), 1, atol=1e-4)
-    assert model.score(PROSE.encode()) > model.score(PROSE[::-1].encode())
-    whole = model.score(PROSE.encode() * 100)
-    assert np.isclose(model.score(PROSE.encode() * 100, chunk=7), whole)
+def chance_by_hand(text, context, symbol):
+    """Probability of ``symbol`` after ``context`` with escapes and exclusions, counted anew for each context."""
+    data, weight, excluded = b"\xff" * 4 + text + b"\xff", 1.0, set()
+    for order in range(4, -1, -1):
+        seen = Counter(data[i] for i in range(4, len(data)) if data[i - order:i] == context[4 - order:])
+        left = {x: n for x, n in seen.items() if x not in excluded}
+        if symbol in left:
+            return weight * left[symbol] / (sum(left.values()) + len(left))
+        if left:
+            weight *= len(left) / (sum(left.values()) + len(left))
+        excluded |= set(seen)
+    return weight / (256 - len(excluded))
+
+
+@pytest.mark.parametrize("context", [b"the ", b"ver ", b"zzze", b"\xff\xff\xff\xff", b"\x00\x00\x00\x00"])
+def test_byte_model_equals_a_count_by_hand_and_sums_to_one(context):
+    text = PROSE.encode() * 2
+    model = byte_model.Contexts(byte_model.ORDER, *byte_model.count_runs([text]))
+    runs = np.array([int.from_bytes(context + bytes([x])) for x in range(256)])
+    chances = 10 ** model.log_chances(runs)
+    assert np.allclose(chances, [chance_by_hand(text, context, x) for x in range(256)])
+    assert np.isclose(chances.sum(), 1)
+
+
+def test_byte_scores_of_documents_equal_one_trie_in_memory(spark, sf0001):
+    docs = read_table(spark, sf0001, "documents")
+    rows = {r.doc_id: r for r in byte_model.score_documents(docs).collect()}
+    texts = {r.doc_id: r.text.encode() for r in docs.collect()}
+    model = byte_model.Contexts(byte_model.ORDER, *byte_model.count_runs(x for i, x in texts.items() if not rows[i].held_out))
+    assert len(rows) == len(texts)
+    for i, text in texts.items():
+        assert np.isclose(rows[i].score, sum(model.log_chances(x).sum() for x in byte_model.text_runs(text, chunk=1000)))
+
+
+def test_byte_scores_of_odd_rows(spark, odd_docs):
     rows = byte_model.score_documents(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(r.n_tokens == 1 for r in rows if r.doc_id in (1, 2, 5))
+    assert all(np.isfinite(r.score) and r.score < 0 for r in rows)
     assert byte_model.score_documents(odd_docs.limit(0)).count() == 0
 
 

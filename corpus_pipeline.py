@@ -1,8 +1,8 @@
 """Turn raw documents into packed training sequences: the stages, in order, and a function that runs them.
 
 Each stage takes the documents that the one before kept and returns documents with the same columns; the last
-returns the place of every piece in the training sequences. Stages are written as Parquet and read again, so
-each starts from finished files and a lost executor never sends the run back to its beginning.
+returns the token ids of every piece and its place in the training sequences. Stages are written as Parquet and
+read again, so each starts from finished files and a lost executor never sends the run back to its beginning.
 """
 
 from __future__ import annotations

@@ -156,12 +156,12 @@ def pack(pieces: DataFrame, tasks: int = 1, capacity: int = SEQUENCE_TOKENS, ope
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Tokenise documents and place every piece; ids are kept as their CRC-32, which moves far less data."""
-    tasks = 1 + docs.count() // DOCUMENTS_PER_TASK
-    pieces = token_pieces(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, tasks)
+    """Tokenise documents and place every piece in a training sequence. The token ids stay with their piece, so
+    a sequence is its pieces' ``ids`` joined in the order of ``offset``."""
+    return pack(token_pieces(docs, tokenizer_file), 1 + docs.count() // DOCUMENTS_PER_TASK)
 
 
 def packed_sequences_query(spark: SparkSession, root: str) -> DataFrame:
-    """Place of every document's tokens in training sequences of 4096."""
-    return pack_documents(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Place of every document's tokens in training sequences of 4096, with the CRC-32 of their ids."""
+    packed = pack_documents(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -119,6 +119,20 @@ def test_pieces_fill_sequences_without_gaps_or_overlaps(spark, sf0001):
         (-3, 0, 0, 4096), (-3, 1, 4096, 4096), (-3, 2, 8192, 809), (-2, 0, 0, 1), (-1, 0, 0, 1)]
 
 
+def test_sequences_are_built_from_the_packed_rows_alone(spark):
+    texts = {1: "a first text", 2: "word " * 5000, 3: None, 4: "the last one, with signs!"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    sequences, places = {}, {}
+    for r in sorted(packing.pack_documents(docs, TOKENIZER).collect(), key=lambda r: (r.sequence_id, r.offset)):
+        sequences[r.sequence_id] = sequences.get(r.sequence_id, b"") + r.ids
+        places.setdefault(r.doc_id, []).append((r.start, r.sequence_id, 4 * r.offset, 4 * (r.offset + r.length)))
+    plain = Tokenizer.from_file(TOKENIZER)
+    for doc_id, text in texts.items():
+        ids = b"".join(sequences[sequence][start:end] for _, sequence, start, end in sorted(places[doc_id]))
+        expected = [*plain.encode(text or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
+        assert np.frombuffer(ids, "<u4").tolist() == expected
+
+
 def test_the_fullest_sequence_closes_first():
     bins = packing.OpenBins(10, 2)
     # Of the free spaces 4 and 5, the third piece closes 4; the last then goes to 3 only if it fits.

@@ -1,9 +1,8 @@
-"""Find benchmark items in documents, word for word or paraphrased, by latent semantic retrieval.
+"""Find benchmark items in documents, word for word or paraphrased.
 
-Term weights come from document frequencies over the whole corpus. A randomised singular value decomposition
-of the benchmark's TF-IDF passages, summed over Spark tasks, gives the latent space. Every passage of every
-document is a window of words; those that come near an item by cosine are checked by their longest common
-subsequence and by the words of the item's answer.
+A document holds an item if enough of the item's words stand in it in order, close together, and carry enough of
+the item's weight, which comes from document frequencies over the whole corpus. An index of each item's rarer
+words names the stretches of text to compare; it passes over no stretch that could hold the item.
 """
 
 from __future__ import annotations
@@ -20,13 +19,16 @@ from pyspark.sql import functions as F
 from eltkit.llm.texts import text_or_empty
 from eltkit.session import read_table
 
-# Items searched for in one pass over the corpus; more are taken in further passes.
-ITEMS_PER_PASS = 500
+# Items searched for in one pass over the corpus; more are taken in further passes, which changes no result.
+ITEMS_PER_PASS = 20_000
+# Shorter items match nothing.
 MIN_WORDS = 6
 MIN_COSINE = 0.5
 MIN_COMMON = 0.6
 MIN_ANSWER = 0.5
-# Letters, digits and bytes of longer characters stay, other signs part words.
+# An item's words may be spread over a stretch of this many times its length.
+SPREAD = 3
+# ASCII letters, digits and bytes of longer characters stay, other signs part words.
 SIGNS = bytes(x if chr(x).isalnum() or x > 127 else 32 for x in range(256))
 
 
@@ -45,10 +47,7 @@ def document_frequency(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.nda
         total = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                seen = np.zeros(len(total), bool)
-                seen[numbers(split_words(text.as_buffer().to_pybytes()), terms)] = True
-                seen[0] = True
-                total += seen
+                total[[0, *{*map(terms.get, split_words(text.as_buffer().to_pybytes()), repeat(0))} - {0}]] += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["term", "count"])
 
     rows = docs.mapInArrow(count, "term long, count long").groupBy("term").agg(F.sum("count").alias("count")).toPandas()
@@ -57,29 +56,6 @@ def document_frequency(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.nda
     return found, int(found[0])
 
 
-def latent_space(items: DataFrame, terms: dict[bytes, int], weight: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
-    """An orthonormal basis (terms by ``rank``) of the leading right singular vectors of the items' TF-IDF matrix.
-
-    Each round multiplies a random start by the matrix and its transpose: tasks do so for their rows, and
-    their sums are added up and made orthogonal.
-    """
-    basis = np.random.default_rng(0).standard_normal((len(weight), rank))
-    for _ in range(rounds):
-        def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
-            for batch in batches:
-                for text in batch["text"]:
-                    term, n = np.unique(numbers(split_words(text.as_buffer().to_pybytes()), terms), return_counts=True)
-                    row = n * weight[term]
-                    total[term] += np.outer(row, row @ basis[term]) / max(row @ row, 1e-9)
-            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["total"])
-
-        parts = items.coalesce(8).mapInArrow(multiply, "total binary").collect()
-        total = sum((np.frombuffer(x.total, np.float32) for x in parts), np.zeros(basis.size)).reshape(basis.shape)
-        basis = np.linalg.qr(total.astype(np.float64))[0]
-    return basis
-
-
 def common_words(a: list, b: list) -> int:
     """Length of the longest common subsequence, one row of the table at a time as the bits of a number."""
     places: dict = {}
@@ -93,59 +69,92 @@ def common_words(a: list, b: list) -> int:
 
 
 class Items:
-    """Benchmark items in the latent space, by scale: an item of 24 to 47 words is sought in windows of 24."""
-
-    def __init__(self, ids: list, texts: list[bytes], answers: list[bytes], terms: dict[bytes, int], weight: np.ndarray, space: np.ndarray):
-        self.ids, self.terms, self.energy = ids, terms, weight**2
-        self.words = [split_words(x) for x in texts]
-        self.answers = [set(split_words(x)) for x in answers]
-        vectors = weight[:, None] * space
-        latent = np.array([vectors[numbers(x, terms)].sum(0) for x in self.words]).reshape(len(texts), space.shape[1])
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        # For each scale, its items and what every term adds to the product with them in the latent space.
-        self.scales: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        sizes = np.array([len(x) for x in self.words])
-        scale = MIN_WORDS
-        while scale <= sizes.max(initial=0):
-            if len(own := np.flatnonzero((sizes >= scale) & (sizes < 2 * scale))):
-                self.scales[scale] = own, (vectors @ latent[own].T).astype(np.float32)
-            scale *= 2
-
-    def near(self, words: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Windows and items whose cosine is at least ``MIN_COSINE``: start, item, cosine.
-
-        The share of a window's squared weight that lies in benchmark words bounds its squared cosine to any
-        item, so only windows above that bound are taken to the latent space.
-        """
-        every = np.concatenate([[0.0], np.cumsum(self.energy[words])])
-        known = np.concatenate([[0.0], np.cumsum(np.where(words > 0, self.energy[words], 0))])
-        for scale, (own, products) in self.scales.items():
-            start = np.arange(0, max(1, len(words) - scale + 1), max(1, scale // 4))
-            end = np.minimum(start + scale, len(words))
-            whole = every[end] - every[start]
-            start = start[(known[end] - known[start] >= MIN_COSINE**2 * whole) & (whole > 0)]
-            for part in (start[i:i + 1000] for i in range(0, len(start), 1000)):
-                window = words[np.minimum(part[:, None] + np.arange(scale), len(words) - 1)]
-                cosine = products[window].sum(1) / np.sqrt(self.energy[window].sum(1))[:, None]
-                for i, j in zip(*np.nonzero(cosine >= MIN_COSINE)):
-                    yield int(part[i]), int(own[j]), float(cosine[i, j])
-
-    def leaks(self, text: bytes) -> Iterator[tuple[int, float, float]]:
+    """Benchmark items as numbers of their words, with an index of their rarer words.
+
+    A text that holds ``least`` of an item's words lacks at most the others, so of any larger group of them it
+    holds some. The index has such a group for each item, the rarest words, of which ``hits`` must be there.
+    """
+
+    def __init__(self, ids: list, words: list[np.ndarray], answers: list[np.ndarray | None], weight: np.ndarray):
+        self.ids, self.words, self.answers, self.weight = ids, words, answers, weight
+        size = np.array([len(x) for x in words], np.int64)
+        short = size < MIN_WORDS
+        self.least = np.where(short, size, np.ceil(MIN_COMMON * size - 1e-9)).astype(np.int64)
+        self.reach = np.where(short, size, SPREAD * size)
+        self.hits = np.zeros(len(words), np.int64)
+        pairs = [np.empty((2, 0), np.int64)]
+        for item in np.flatnonzero(~short):
+            term, n = np.unique(words[item], return_counts=True)
+            order = np.argsort(-weight[term], kind="stable")
+            held, spare = np.cumsum(n[order]), size[item] - self.least[item]
+            last = np.searchsorted(held, spare + 1 + size[item] // 5)
+            self.hits[item] = held[last] - spare
+            pairs.append(np.stack([term[order[:last + 1]], np.full(last + 1, item)]))
+        term, item = np.concatenate(pairs, axis=1)
+        self.listed = item[np.argsort(term, kind="stable")]
+        self.count = np.bincount(term, minlength=len(weight))
+        self.first = np.cumsum(self.count) - self.count
+
+    def near(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items and the stretches of a text that may hold them: item, start, end."""
+        at = np.flatnonzero(self.count[words])
+        n = self.count[words[at]]
+        item = self.listed[np.arange(n.sum()) + np.repeat(self.first[words[at]] - np.cumsum(n) + n, n)]
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], np.repeat(at, n)[order]
+        # The last of the words needed from each one on; it must be of the same item and within reach.
+        last = np.arange(len(item)) + self.hits[item] - 1
+        i = np.flatnonzero(last < len(item))
+        last = last[i]
+        i, last = (x[(item[i] == item[last]) & (at[last] - at[i] < self.reach[item[i]])] for x in (i, last))
+        held: tuple[int, int, int] | None = None
+        for own, start, end in zip(item[i].tolist(), (at[last] - self.reach[item[i]] + 1).tolist(), (at[i] + self.reach[item[i]]).tolist()):
+            if held and held[0] == own and start <= held[2]:
+                held = own, held[1], end
+                continue
+            if held:
+                yield held
+            held = own, max(0, start), end
+        if held:
+            yield held
+
+    def best_stretch(self, item: int, words: list[int]) -> tuple[int, int]:
+        """The most words of an item that stand in order within its reach, and where that stretch starts."""
+        own, reach = self.words[item].tolist(), int(self.reach[item])
+        most, best, known = common_words(own, words), (0, 0), set(own)
+        if most < self.least[item]:
+            return best
+        for start in (i for i, x in enumerate(words) if x in known):
+            found = common_words(own, words[start:start + reach])
+            if found > best[0]:
+                best = found, start
+            if found == most:
+                break
+        return best
+
+    def cosine(self, item: int, words: np.ndarray) -> float:
+        """Cosine of an item's word weights and those of its words that a stretch holds; other words count nothing."""
+        term, n = np.unique(self.words[item], return_counts=True)
+        own = n * self.weight[term]
+        held = np.minimum(n, (words[:, None] == term).sum(0)) * self.weight[term]
+        return float(own @ held / max(np.sqrt((own @ own) * (held @ held)), 1e-9))
+
+    def leaks(self, words: np.ndarray) -> Iterator[tuple[int, float, float]]:
         """Items that a text holds: item, cosine and share of the item's words found in order."""
-        words = split_words(text)
         best: dict[int, tuple[float, float]] = {}
-        checked: dict[int, int] = {}
-        for start, item, cosine in self.near(numbers(words, self.terms)):
-            own = self.words[item]
-            # The words around a window also cover what starts up to half an item later.
-            if item in checked and start <= checked[item] + len(own) // 2:
+        for item, start, end in self.near(words):
+            common, at = self.best_stretch(item, words[start:end].tolist())
+            if not common or common < self.least[item]:
                 continue
-            checked[item] = start
-            around = words[max(0, start - len(own)):start + 2 * len(own)]
-            share = common_words(own, around) / len(own)
-            answer = self.answers[item]
-            if share >= MIN_COMMON and len(answer.intersection(around)) >= MIN_ANSWER * len(answer):
-                best[item] = max(best.get(item, (0.0, 0.0)), (share, cosine))
+            start, size, answer = start + at, len(self.words[item]), self.answers[item]
+            cosine = self.cosine(item, words[start:start + self.reach[item]])
+            if answer is not None:
+                margin = size + len(answer)
+                around = words[max(0, start - margin):start + self.reach[item] + margin]
+                if np.isin(answer, around).sum() < MIN_ANSWER * len(answer):
+                    continue
+            if cosine >= MIN_COSINE:
+                best[item] = max(best.get(item, (0.0, 0.0)), (common / size, cosine))
         for item, (share, cosine) in best.items():
             yield item, cosine, share
 
@@ -154,9 +163,8 @@ def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that it holds: ``doc_id``, ``item_id``, ``cosine`` and
     ``common``, the share of the item's words that stand in the document in order.
 
-    An item's answer is its column ``answer`` or else its last sentence. Items of fewer than ``MIN_WORDS`` words
-    are too short to tell from chance and match nothing, as do null texts. Repeated documents and items give
-    repeated rows.
+    Half of the words of an item's ``answer``, or else of its last sentence, must stand nearby too. Items of fewer than
+    ``MIN_WORDS`` words and null texts match nothing. Repeated documents and items give repeated rows.
     """
     lowered = lambda text: F.lower(text).cast("binary")
     texts = docs.select("doc_id", lowered(text_or_empty()).alias("text"))
@@ -167,20 +175,20 @@ def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kinds = {**dict(benchmark.dtypes), **dict(docs.dtypes)}
 
     def search(part: DataFrame) -> DataFrame:
-        rows = part.toPandas()
+        rows = part.collect()
         terms: dict[bytes, int] = {}
-        for text in rows["text"]:
-            for word in split_words(bytes(text)):
-                terms.setdefault(word, len(terms) + 1)
+        number = lambda text: np.array([terms.setdefault(x, len(terms) + 1) for x in split_words(bytes(text))], np.int32)
+        words = [number(x.text) for x in rows]
+        answers = [None if x.answer is None else np.unique(number(x.answer)) for x in rows]
         found, total = document_frequency(texts.select("text"), terms)
-        weight = np.log((total + 1) / (np.append(0, found[1:]) + 1)) + 0.01
-        space = latent_space(part, terms, weight, min(len(rows), len(weight)) or 1)
-        known = Items(rows["item_id"].tolist(), [bytes(x) for x in rows["text"]], [bytes(x) for x in rows["answer"]], terms, weight, space)
+        # Words of every document keep some weight, so that a passage copied everywhere is still found.
+        weight = np.log((total + 1) / (np.append(0, found[1:]) + 1)) + 1
+        known = Items([x.item_id for x in rows], words, answers, weight)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 got = [(row, known.ids[item], *scores) for row, text in enumerate(batch["text"])
-                       for item, *scores in known.leaks(text.as_buffer().to_pybytes())]
+                       for item, *scores in known.leaks(numbers(split_words(text.as_buffer().to_pybytes()), terms))]
                 row, item, cosine, common = zip(*got) if got else ([], [], [], [])
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(row, pa.int64())), pa.array(item), pa.array(cosine, pa.float64()), pa.array(common, pa.float64())]

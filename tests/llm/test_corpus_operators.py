@@ -80,6 +80,16 @@ def test_leaks_word_for_word_and_with_changed_words(spark):
     assert benchmark_leaks.find(docs.limit(0), benchmark).count() == 0
 
 
+def test_leaks_with_two_words_in_five_replaced_in_a_corpus_of_common_words(spark):
+    draw = random.Random(5)
+    common = ["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(400)]
+    item = draw.sample(common, 40)
+    changed = [x if i % 5 not in (1, 3) else f"new{i}" for i, x in enumerate(item)]
+    docs = spark.createDataFrame([*enumerate([" ".join(changed), *(" ".join(draw.sample(common, 40)) for _ in range(400))])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.common) for r in benchmark_leaks.find(docs, benchmark).collect()] == [(0, 1, 0.6)]
+
+
 def test_common_words_equal_the_table_method():
     draw = random.Random(3)
     for _ in range(200):

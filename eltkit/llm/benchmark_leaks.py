@@ -163,13 +163,12 @@ def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that it holds: ``doc_id``, ``item_id``, ``cosine`` and
     ``common``, the share of the item's words that stand in the document in order.
 
-    Half of the words of an item's ``answer``, or else of its last sentence, must stand nearby too. Items of fewer than
+    Where an item has an ``answer``, half of the answer's words must stand nearby too. Items of fewer than
     ``MIN_WORDS`` words and null texts match nothing. Repeated documents and items give repeated rows.
     """
     lowered = lambda text: F.lower(text).cast("binary")
     texts = docs.select("doc_id", lowered(text_or_empty()).alias("text"))
-    last_sentence = F.regexp_extract("text", r"([^.!?]+)[.!?\s]*$", 1)
-    answer = F.coalesce("answer", last_sentence) if "answer" in benchmark.columns else last_sentence
+    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.where("text is not null").select("item_id", lowered(F.col("text")).alias("text"), lowered(answer).alias("answer"))
     passes = 1 + items.count() // ITEMS_PER_PASS
     kinds = {**dict(benchmark.dtypes), **dict(docs.dtypes)}

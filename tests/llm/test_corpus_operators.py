@@ -90,6 +90,15 @@ def test_leaks_with_two_words_in_five_replaced_in_a_corpus_of_common_words(spark
     assert [(r.doc_id, r.item_id, r.common) for r in benchmark_leaks.find(docs, benchmark).collect()] == [(0, 1, 0.6)]
 
 
+def test_only_items_with_an_answer_need_it_nearby(spark):
+    passage = "Seven grey herons stood beside the frozen mill pond while nobody in the village watched them."
+    docs = spark.createDataFrame([(1, passage + " They flew."), (2, passage + " Something else followed.")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, passage + " They flew.", None), (2, passage, "They flew")], "item_id long, text string, answer string")
+    pairs = lambda items: sorted((r.doc_id, r.item_id) for r in benchmark_leaks.find(docs, items).collect())
+    assert pairs(benchmark) == [(1, 1), (1, 2), (2, 1)]
+    assert pairs(benchmark.drop("answer")) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
 def test_common_words_equal_the_table_method():
     draw = random.Random(3)
     for _ in range(200):

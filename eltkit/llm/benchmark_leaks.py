@@ -7,6 +7,7 @@ words names the stretches of text to compare; it passes over no stretch that cou
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
@@ -21,7 +22,7 @@ from eltkit.session import read_table
 
 # Items searched for in one pass over the corpus; more are taken in further passes, which changes no result.
 ITEMS_PER_PASS = 20_000
-# Shorter items match nothing.
+# Shorter items must stand word for word.
 MIN_WORDS = 6
 MIN_COSINE = 0.5
 MIN_COMMON = 0.6
@@ -30,9 +31,22 @@ MIN_ANSWER = 0.5
 SPREAD = 3
 # ASCII letters, digits and bytes of longer characters stay, other signs part words.
 SIGNS = bytes(x if chr(x).isalnum() or x > 127 else 32 for x in range(256))
+# Longer signs in UTF-8: Latin and general punctuation, that of Chinese and Japanese, and full-width signs.
+LONG_SIGNS = re.compile(
+    rb"\xc2[\xa0-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf]|\xe2[\x80\x81][\x80-\xbf]|\xe3\x80[\x80-\x84\x88-\xbf]"
+    rb"|\xe3\x83\xbb|\xef\xbc[\x80-\x8f\x9a-\xa0\xbb-\xbf]|\xef\xbd[\x80\x9b-\xa5]")
+# Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile(
+    rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|\xe3[\x80-\x83\x90-\xbf]|[\xe4-\xe9][\x80-\xbf]|\xef[\xa4-\xab])[\x80-\xbf]"
+    rb"|\xf0[\xa0-\xb3][\x80-\xbf]{2}")
+# All bytes but the first ones of these signs and characters.
+OTHER_BYTES = bytes({*range(256)} - {0xC2, *range(0xE0, 0xEA), 0xEF, 0xF0})
 
 
 def split_words(text: bytes) -> list[bytes]:
+    """Words of a UTF-8 text; where a script has no spaces, every character is one."""
+    if not text.isascii() and text.translate(None, OTHER_BYTES):
+        text = UNSPACED.sub(rb" \g<0> ", LONG_SIGNS.sub(b" ", text))
     return text.translate(SIGNS).split()
 
 
@@ -83,7 +97,7 @@ class Items:
         self.reach = np.where(short, size, SPREAD * size)
         self.hits = np.zeros(len(words), np.int64)
         pairs = [np.empty((2, 0), np.int64)]
-        for item in np.flatnonzero(~short):
+        for item in np.flatnonzero(size):
             term, n = np.unique(words[item], return_counts=True)
             order = np.argsort(-weight[term], kind="stable")
             held, spare = np.cumsum(n[order]), size[item] - self.least[item]
@@ -164,7 +178,8 @@ def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``common``, the share of the item's words that stand in the document in order.
 
     Where an item has an ``answer``, half of the answer's words must stand nearby too. Items of fewer than
-    ``MIN_WORDS`` words and null texts match nothing. Repeated documents and items give repeated rows.
+    ``MIN_WORDS`` words are found word for word, so an item of one word is found wherever that word stands. Null
+    texts match nothing. Repeated documents and items give repeated rows.
     """
     lowered = lambda text: F.lower(text).cast("binary")
     texts = docs.select("doc_id", lowered(text_or_empty()).alias("text"))

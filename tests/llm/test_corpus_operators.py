@@ -99,6 +99,15 @@ def test_only_items_with_an_answer_need_it_nearby(spark):
     assert pairs(benchmark.drop("answer")) == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
 
+def test_leaks_of_short_items_and_of_scripts_without_spaces(spark):
+    items = {1: "Who wrote Zanzibar?", 2: "河边的老木匠每天早上给邻居修理三把椅子。", 3: "ช่างไม้ชราซ่อมเก้าอี้ทุกเช้า", 4: "..."}
+    texts = {1: "He asked: who wrote “Zanzibar”, and when?", 2: "Who really wrote Zanzibar", 3: "听说，河边的老木匠每天晚上给邻居修理三把椅子，真好",
+             4: "เขาบอกว่าช่างไม้ชราซ่อมเก้าอี้ทุกเช้าแล้ว", 5: "河边没有人，椅子也没有。"}
+    frame = lambda rows, key: spark.createDataFrame([*rows.items()], f"{key} long, text string")
+    found = benchmark_leaks.find(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (3, 2), (4, 3)]
+
+
 def test_common_words_equal_the_table_method():
     draw = random.Random(3)
     for _ in range(200):

@@ -14,6 +14,7 @@ from eltkit.llm.texts import held_out, text_or_empty
 from eltkit.session import read_table
 
 FOLDS = 5
+# About as many texts at most teach each language; of a rarer one, all do.
 TRAINING_ROWS = 20_000
 GRAM_BYTES = 4
 BUCKETS = 1 << 16
@@ -86,11 +87,12 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, most_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn n-gram chances from about ``most_rows`` rows with ``text`` and ``lang``, chosen by the hash of the
-    text, so that copies are chosen together. Rows with a null in either teach nothing."""
+    """Learn n-gram chances from rows with ``text`` and ``lang``: all rows of a language that has at most
+    ``most_rows``, and about ``most_rows`` of any other, chosen by the hash of the text, so that copies are chosen
+    together. Rows with a null in either teach nothing."""
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    step = 1 + labelled.count() // most_rows
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(step)) == 0) if step > 1 else labelled
+    steps = labelled.groupBy("lang").agg(F.ceil(F.count("*") / most_rows).alias("step"))
+    sample = labelled.join(F.broadcast(steps), "lang").where(F.pmod(F.xxhash64("text"), "step") == 0).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

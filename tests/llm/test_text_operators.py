@@ -87,6 +87,14 @@ def test_languages_of_held_out_documents_and_mixtures(spark, sf001, odd_docs):
     assert {r.lang_pred for r in languages.detect(odd_docs, nothing).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learnt_from_all_its_texts(spark):
+    rare = spark.createDataFrame([(f"hyvää päivää ystävä numero{'abcdefgh'[i] * 3}", "fi") for i in range(8)], "text string, lang string")
+    common = spark.range(4000).select(F.concat(F.lit("good day friend "), F.hex("id")).alias("text"), F.lit("en").alias("lang"))
+    model = languages.train(common.unionByName(rare), 100)
+    assert [*model.languages] == ["en", "fi"]
+    assert np.array_equal(model.chances[1], languages.train(rare).chances[0])
+
+
 def chance_by_hand(text, context, symbol):
     """Probability of ``symbol`` after ``context`` with escapes and exclusions, counted anew for each context."""
     data, weight, excluded = b"\xff" * 4 + text + b"\xff", 1.0, set()

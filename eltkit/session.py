@@ -52,6 +52,13 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/eltkit/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job wrote and no longer needs, such as an interim table; one that is
+    missing is left as it is."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used by local tools such as embedded Derby."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -11,6 +11,7 @@ the corpus. Phrases that share a slot cost needless counting, never a wrong coun
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -130,9 +131,10 @@ def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
     seen = np.zeros(1 << SLOT_BITS, np.uint8)
     state = None
     for scan in range(1, SHARDS * longest + 1):
-        def count(batches: Iterator[pa.RecordBatch], scan: int = scan) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], scan: int = scan, sent: bytes = zlib.compress(seen, 1)) -> Iterator[pa.RecordBatch]:
+            table = np.frombuffer(zlib.decompress(sent), np.uint8)
             for langs, texts in blocks(batches):
-                yield from count_phrases(langs, texts, seen, scan, longest)
+                yield from count_phrases(langs, texts, table, scan, longest)
 
         found = shards.where(F.col("shard") == scan % SHARDS).select("lang", "text").mapInArrow(count, COUNTED)
         found = found.withColumn("first", F.when(F.col("size") <= 1, 1).otherwise(scan)).withColumn("since", F.lit(None).cast("int"))

@@ -2,11 +2,11 @@
 
 The corpus is dealt into shards that are scanned in a cycle. A scan counts phrases of every length at once: words
 from the first shard on, and a longer phrase as soon as the phrases it has without its last and without its first
-word have both been seen ``least`` times. Each phrase is counted for one full cycle, so its count is exact whatever
-shard it starts with, and no list of rare phrases is ever built.
+word have both been seen ``least`` times. Each phrase is counted for one full cycle, whatever shard it starts with.
 
-Which phrases have been seen often enough is kept in a table of ``2 ** SLOT_BITS`` bytes, the same at every size of
-the corpus. Phrases that share a slot cost needless counting, never a wrong count.
+These counts are kept under 64-bit hashes, and which of them have reached ``least`` in a table of ``2 ** SLOT_BITS``
+bytes, the same at every size of the corpus. Phrases that share a hash or a slot can only be counted needlessly: a
+last cycle spells out the phrases found and counts each exactly.
 """
 
 from __future__ import annotations
@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 
 from eltkit.llm.texts import text_or_empty
 from eltkit.operators.sizing import broadcast_if_small
-from eltkit.session import job_dir, read_table, remove_folder
+from eltkit.session import cut_lineage, job_dir, read_table, remove_folder
 
-SHARDS = 3
+SHARDS = 2
 SLOT_BITS = 25
 # Text that a task counts at a time; more means fewer rows to shuffle and more memory.
-BLOCK_BYTES = 16 << 20
-COUNTED = "lang string, size int, phrase string, slot int, a long"
+BLOCK_BYTES = 8 << 20
+# The lowest bits of a hash tell the length of its phrase.
+SIZE_BITS = 3
 
+SPELLED = ["lang", "size", "phrase", "a"]
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 WORD, BLANK, BREAK = 0, 1, 2
@@ -75,13 +77,10 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Str
         yield tuple(pa.concat_arrays([x[c] for x in held]) for c in ("lang", "text"))
 
 
-def slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
-def count_phrases(langs: pa.Array, texts: pa.StringArray, seen: np.ndarray, scan: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of one block that are due in this ``scan`` (from 1). ``seen`` holds, for each slot, the scan
-    by whose end its phrase had been seen often enough, or 0."""
+def count_phrases(langs: pa.Array, texts: pa.StringArray, seen: np.ndarray, longest: int, scan: int | None) -> Iterator[pa.RecordBatch]:
+    """Count the phrases of one block that are due in a ``scan`` (from 1), by hash. ``seen`` holds, for each slot, the
+    scan by whose end its phrase had been seen often enough, or 0. Without a ``scan``, spell out and count the phrases
+    in ``seen``, and count all words under size 0."""
     words, text, goes_on = split_words(texts)
     if not len(words):
         return
@@ -89,37 +88,54 @@ def count_phrases(langs: pa.Array, texts: pa.StringArray, seen: np.ndarray, scan
     lang = named.indices.to_numpy()[text]
     ids, unique = pd.factorize(spelled.indices.to_numpy().astype(np.int64) * len(named.dictionary) + lang)
     word_of, lang_of = unique // len(named.dictionary), unique % len(named.dictionary)
-    plain = lambda x: pd.util.hash_array(np.array(x.to_pylist(), object), categorize=False)
-    word_hash = plain(spelled.dictionary)[word_of]
-    hashes = plain(named.dictionary)[lang_of] * MIX + word_hash
+    hashed = lambda x: pd.util.hash_array(np.array(x.to_pylist(), object), categorize=False)
+    word_hash = hashed(spelled.dictionary)[word_of]
+    hashes = hashed(named.dictionary)[lang_of] * MIX + word_hash
     at, spelling, last = np.arange(len(ids)), [word_of], np.arange(len(unique))
-    due = np.full(len(unique), scan <= SHARDS)
-    if scan <= SHARDS:
+    due = np.full(len(unique), scan is not None and scan <= SHARDS)
+    if scan is None:
         total = np.bincount(lang, minlength=len(named.dictionary))
         yield pa.RecordBatch.from_arrays(
-            [named.dictionary, pa.array(np.zeros(len(total), np.int32)), pa.array([""] * len(total)), pa.array(np.zeros(len(total), np.int32)),
-             pa.array(total)], ["lang", "size", "phrase", "slot", "a"])
+            [named.dictionary, pa.array(np.zeros(len(total), np.int32)), pa.array([""] * len(total)), pa.array(total)], SPELLED)
     for size in range(1, longest + 1):
+        keys = hashes >> np.uint64(SIZE_BITS) << np.uint64(SIZE_BITS) | np.uint64(size)
+        since = seen[keys >> np.uint64(64 - SLOT_BITS)]
+        if scan is None:
+            due = since > 0
         if due.any():
-            parts = [spelled.dictionary.take(pa.array(x[due])) for x in spelling]
-            yield pa.RecordBatch.from_arrays(
-                [named.dictionary.take(pa.array(lang_of[due])), pa.array(np.full(due.sum(), size, np.int32)),
-                 pc.binary_join_element_wise(*parts, " "), pa.array(slots(hashes[due]).astype(np.int32)),
-                 pa.array(np.bincount(ids, minlength=len(due))[due])], ["lang", "size", "phrase", "slot", "a"])
+            counts = pa.array(np.bincount(ids, minlength=len(due))[due])
+            if scan is None:
+                parts = [spelled.dictionary.take(pa.array(x[due])) for x in spelling]
+                yield pa.RecordBatch.from_arrays(
+                    [named.dictionary.take(pa.array(lang_of[due])), pa.array(np.full(len(counts), size, np.int32)),
+                     pc.binary_join_element_wise(*parts, " "), counts], SPELLED)
+            else:
+                yield pa.RecordBatch.from_arrays([pa.array(keys[due].view(np.int64)), counts], ["key", "a"])
         # Two phrases seen often enough that start one word apart make one that is a word longer.
-        since = seen[slots(hashes)]
         known = since[ids] > 0
         at, ids = at[known], ids[known]
         both = at[1:] == at[:-1] + 1
         joined = np.flatnonzero(both & goes_on[at[:-1]] if size == 1 else both)
         at, (ids, unique) = at[joined], pd.factorize(ids[joined] * len(since) + ids[joined + 1])
         left, right = unique // len(since), unique % len(since)
-        due = np.maximum(since[left], since[right]).astype(int) + SHARDS >= scan
+        due = np.maximum(since[left], since[right]).astype(int) + SHARDS >= (scan or 0)
         spelling = [x[left] for x in spelling] + [spelling[-1][right]]
         lang_of, last = lang_of[left], last[right]
         hashes = hashes[left] * MIX + word_hash[last]
 
 
+def counted(texts: DataFrame, seen: np.ndarray, longest: int, scan: int | None, schema: str) -> DataFrame:
+    """``count_phrases`` over all rows of ``texts`` (``lang``, ``text``)."""
+    sent = zlib.compress(seen, 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(zlib.decompress(sent), np.uint8)
+        for langs, held in blocks(batches):
+            yield from count_phrases(langs, held, table, longest, scan)
+
+    return texts.select("lang", "text").mapInArrow(count, schema)
+
+
 def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
     """How often every phrase of up to ``longest`` words that occurs at least ``least`` times does so in its language
     (``lang``, ``size``, ``phrase``, ``a``), and under size 0 the number of all words."""
@@ -129,27 +145,28 @@ def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
                 (F.monotonically_increasing_id() % SHARDS).alias("shard")).write.partitionBy("shard").parquet(f"{folder}/shards")
     shards = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
     seen = np.zeros(1 << SLOT_BITS, np.uint8)
-    state = None
+    size = F.col("key").bitwiseAND((1 << SIZE_BITS) - 1)
+    state, goes_on = None, 0
     for scan in range(1, SHARDS * longest + 1):
-        def count(batches: Iterator[pa.RecordBatch], scan: int = scan, sent: bytes = zlib.compress(seen, 1)) -> Iterator[pa.RecordBatch]:
-            table = np.frombuffer(zlib.decompress(sent), np.uint8)
-            for langs, texts in blocks(batches):
-                yield from count_phrases(langs, texts, table, scan, longest)
-
-        found = shards.where(F.col("shard") == scan % SHARDS).select("lang", "text").mapInArrow(count, COUNTED)
-        found = found.withColumn("first", F.when(F.col("size") <= 1, 1).otherwise(scan)).withColumn("since", F.lit(None).cast("int"))
-        merged = (found if state is None else state.unionByName(found)).groupBy("lang", "size", "phrase").agg(
-            F.max("slot").alias("slot"), F.sum("a").alias("a"), F.min("first").alias("first"), F.min("since").alias("since"))
+        found = counted(shards.where(F.col("shard") == scan % SHARDS), seen, longest, scan, "key long, a long").select(
+            "key", "a", F.when(size == 1, 1).otherwise(scan).alias("first"), F.lit(None).cast("int").alias("since"))
+        merged = (found if state is None else state.unionByName(found)).groupBy("key").agg(
+            F.sum("a").alias("a"), F.min("first").alias("first"), F.min("since").alias("since"))
         # A phrase that is still rare after a full cycle stays so.
         merged.withColumn("since", F.coalesce("since", F.when(F.col("a") >= least, scan))).where(
-            (F.col("a") >= least) | (F.col("size") == 0) | (F.col("first") + SHARDS - 1 > scan)).write.parquet(f"{folder}/{scan}")
+            (F.col("a") >= least) | (F.col("first") + SHARDS - 1 > scan)).write.parquet(f"{folder}/{scan}")
         state = spark.read.parquet(f"{folder}/{scan}")
         remove_folder(spark, f"{folder}/{scan - 1}")
-        new = state.where((F.col("since") == scan) & F.col("size").between(1, longest - 1)).select("slot").distinct().toArrow()["slot"].to_numpy()
-        seen[new[seen[new] == 0]] = scan
-        if scan >= SHARDS and seen.max() + SHARDS <= scan:
+        new = state.where(F.col("since") == scan).groupBy(F.shiftrightunsigned("key", 64 - SLOT_BITS).cast("int").alias("slot")).agg(
+            F.min(size).alias("size")).toArrow()
+        fresh = new.filter(pa.array(seen[new["slot"].to_numpy()] == 0))
+        seen[fresh["slot"].to_numpy()] = scan
+        if (pc.min(fresh["size"]).as_py() or longest) < longest:
+            goes_on = scan
+        if scan >= SHARDS and goes_on + SHARDS <= scan:
             break
-    return state.where((F.col("a") >= least) | (F.col("size") == 0)).select("lang", "size", "phrase", "a")
+    spelled = counted(shards, seen, longest, None, "lang string, size int, phrase string, a long").groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a"))
+    return cut_lineage(spelled.where((F.col("a") >= least) | (F.col("size") == 0)))
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int = 2000, covered: int = 80) -> DataFrame:

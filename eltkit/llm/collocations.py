@@ -26,9 +26,9 @@ from eltkit.operators.sizing import broadcast_if_small
 from eltkit.session import cut_lineage, job_dir, read_table, remove_folder
 
 SHARDS = 2
-SLOT_BITS = 25
+SLOT_BITS = 24
 # Text that a task counts at a time; more means fewer rows to shuffle and more memory.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # The lowest bits of a hash tell the length of its phrase.
 SIZE_BITS = 3
 

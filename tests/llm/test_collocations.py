@@ -51,7 +51,7 @@ def made_up(seed, count):
     return [(draw.choice(["en", "en", "en", "fr", None, "und", ""]), text(draw.choice([0, 1, 3, 30, 60]))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("bits", [4, 25])
+@pytest.mark.parametrize("bits", [4, 24])
 def test_counts_and_ranks_equal_a_plain_count(spark, monkeypatch, bits):
     monkeypatch.setattr(co, "SLOT_BITS", bits)
     monkeypatch.setattr(co, "BLOCK_BYTES", 2000)

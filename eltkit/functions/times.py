@@ -103,6 +103,12 @@ def minute_index(ts) -> Column:
     return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
+def cut_to_minutes(ts, minutes: int) -> Column:
+    """The start of the span of ``minutes`` (60 for hours) in which the wall-clock time ``ts`` lies."""
+    start = F.floor(minute_index(ts) / F.lit(minutes)) * F.lit(minutes)
+    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(mins=start.cast("int"))
+
+
 def run_folder_name(run_ts) -> Column:
     """yyyy-MM-dd-HH-mm-ss from the clock fields of ``run_ts`` (no zone shift for timestamp_ntz)."""
     return F.date_format(_col(run_ts), "yyyy-MM-dd-HH-mm-ss")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eltkit.functions.times import time_literal
+from eltkit.operators.ordered import with_next, with_previous
 
 
 def as_of(
@@ -55,6 +56,29 @@ def latest_versions(history: DataFrame, keys: list[str], changed_col: str, delet
     return out.where(~F.col(deleted_col)).drop(deleted_col)
 
 
+def validity_periods(
+    history: DataFrame,
+    keys: list[str],
+    attributes: list[str],
+    changed_col: str = "changed_at",
+    deleted_col: str = "is_deleted",
+    chunk_minutes: int = 1440,
+) -> DataFrame:
+    """A dimension table of the history: one row for each time during which a key's ``attributes`` stayed the same.
+
+    ``valid_from`` is when the values took effect and ``valid_to`` when they changed or the row was deleted, null for
+    the current ones (``is_current``). Versions that change nothing start no period, and null equals null. The rows
+    with ``valid_from <= t`` and ``valid_to`` after ``t`` or null are the table ``as_of`` t.
+    """
+    versions = history.select(*keys, *attributes, changed_col, deleted_col).distinct()
+    versions = versions.withColumn("_state", F.when(~F.col(deleted_col), F.struct(*attributes)))
+    versions = with_previous(versions, keys, changed_col, "_before", chunk_minutes, take="_state")
+    # A change of state ends a period, and starts one unless the key is deleted.
+    changes = versions.where(~F.col("_state").eqNullSafe(F.col("_before")))
+    periods = with_next(changes, keys, changed_col, "valid_to", chunk_minutes).where(~F.col(deleted_col))
+    return periods.select(*keys, *attributes, F.col(changed_col).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
 def restore_column(
     history: DataFrame,
     keys: list[str],

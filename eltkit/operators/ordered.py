@@ -42,22 +42,45 @@ def _non_null_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]
     return out, names
 
 
-def with_next(df: DataFrame, keys: list[str], order: str, out: str, chunk_minutes: int = 60) -> DataFrame:
-    """Add ``out``: the ``order`` value of the next row of the same group (null for the last row).
-
-    Equivalent to ``lead(order) over (partition by keys order by order)``; equal order values are
-    ordered arbitrarily, which cannot change the value taken.
-    """
+def _with_neighbour(df: DataFrame, keys: list[str], order: str, out: str, chunk_minutes: int, take: str, forward: bool) -> DataFrame:
+    """Add ``out``, the value of ``take`` in the next row of the same group, or in the previous one. Within a chunk it
+    comes from a window; across chunks from a summary of each chunk's edge."""
+    step, edge = (F.lead, F.min_by) if forward else (F.lag, F.max_by)
     d, gk = _non_null_keys(df, keys)
     d = d.withColumn("_chunk", _chunk(order, chunk_minutes))
     part = gk + ["_chunk"]
-    d = d.withColumn(out, F.lead(order).over(Window.partitionBy(*part).orderBy(order)))
-    firsts = d.groupBy(*part).agg(F.min(order).alias("_chunk_first"))
-    firsts = firsts.select(
-        *part, F.lead("_chunk_first").over(Window.partitionBy(*gk).orderBy("_chunk")).alias("_next_first")
-    )
-    d = d.join(firsts, part, "inner").withColumn(out, F.coalesce(F.col(out), F.col("_next_first")))
-    return d.drop(*part, "_next_first")
+    # Wrapped, so that a null value differs from a missing row.
+    d = d.withColumn("_near", step(F.struct(F.col(take).alias("x"))).over(Window.partitionBy(*part).orderBy(order)))
+    edges = d.groupBy(*part).agg(edge(F.struct(F.col(take).alias("x")), F.col(order)).alias("_edge"))
+    edges = edges.select(*part, step("_edge").over(Window.partitionBy(*gk).orderBy("_chunk")).alias("_far"))
+    d = d.join(edges, part, "inner").withColumn(out, F.coalesce("_near", "_far")["x"])
+    return d.drop(*part, "_near", "_far")
+
+
+def with_next(df: DataFrame, keys: list[str], order: str, out: str, chunk_minutes: int = 60, take: str | None = None) -> DataFrame:
+    """Add ``out``: the value of ``take`` (``order`` by default) in the next row of the same group, null for the last row.
+
+    Equivalent to ``lead(take) over (partition by keys order by order)``; equal order values are
+    ordered arbitrarily, which cannot change a value of ``order`` taken.
+    """
+    return _with_neighbour(df, keys, order, out, chunk_minutes, take or order, True)
+
+
+def with_previous(df: DataFrame, keys: list[str], order: str, out: str, chunk_minutes: int = 60, take: str | None = None) -> DataFrame:
+    """As ``with_next``, for the row before."""
+    return _with_neighbour(df, keys, order, out, chunk_minutes, take or order, False)
+
+
+def running_totals(df: DataFrame, order: str, values: list[str], chunk_minutes: int) -> DataFrame:
+    """Replace each of ``values`` by its total over all rows up to and including the row, by ``order``, whose values
+    differ. Only the chunks' totals, one row a chunk, are summed in one task."""
+    d = df.withColumn("_chunk", _chunk(order, chunk_minutes))
+    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = d.groupBy("_chunk").agg(*[F.sum(v).alias(v) for v in values]).select(
+        "_chunk", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_before_{v}") for v in values])
+    inside = Window.partitionBy("_chunk").orderBy(order)
+    d = d.withColumns({v: F.sum(v).over(inside) for v in values}).join(earlier, "_chunk")
+    return d.withColumns({v: F.col(v) + F.col(f"_before_{v}") for v in values}).drop("_chunk", *[f"_before_{v}" for v in values])
 
 
 def with_row_number(

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eltkit.operators.history import as_of, current, restore_column, update_where
+from eltkit.operators.history import as_of, current, restore_column, update_where, validity_periods
 from eltkit.session import job_dir, read_table
 from eltkit.sinks.tables import overwrite, snapshot
 
@@ -44,6 +44,13 @@ def update_stores(history: DataFrame, path: str, assignments: dict[str, Column],
     return history.sparkSession.read.parquet(path)
 
 
+def store_dimension(history: DataFrame, path: str) -> DataFrame:
+    """Write the dimension table of the stores, with the period in which each state was valid, to ``path``. Facts
+    join it on the store and on a time within the period."""
+    overwrite(validity_periods(history, KEYS, STORE_COLUMNS[1:-1]), path)
+    return history.sparkSession.read.parquet(path)
+
+
 def _history(spark, root):
     return read_table(spark, root, "store_history")
 
@@ -67,3 +74,7 @@ def store_manager_restore_query(spark: SparkSession, root: str) -> DataFrame:
 def store_update_where_query(spark: SparkSession, root: str) -> DataFrame:
     """The accidental bulk update: every current store's manager set to null."""
     return update_stores(_history(spark, root), job_dir(spark, "store_update_where"), {"s_manager": F.lit(None)})
+
+
+def store_dimension_query(spark: SparkSession, root: str) -> DataFrame:
+    return store_dimension(_history(spark, root), job_dir(spark, "store_dimension"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eltkit.functions.times import parse_ctime
+from eltkit.functions.times import cut_to_minutes, parse_ctime
 from eltkit.session import build_session, job_dir
 from eltkit.sinks.jdbc import write_jdbc
 from eltkit.streaming.loads import MAX_FILE_AGE, read_batches, run_available, write_batch
@@ -151,6 +151,47 @@ def passages_table(spark: SparkSession, passages: str) -> DataFrame:
     return read_batches(spark, passages, schema).drop("load_batch")
 
 
+TRAFFIC_KEYS = ["toll_plaza_id", "hour", "vehicle_type"]
+# Passages seen so far are state that grows with the traffic, so it is kept on disk and not in the executors' heap.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def count_traffic(messages: DataFrame, traffic: str, checkpoint: str) -> None:
+    """Count the passages of every new message by plaza, hour and vehicle type, in the table ``traffic``.
+
+    A passage that the queue delivers again is recognised however late it comes and whatever its offset, so the counts
+    depend neither on the order of messages nor on stops and restarts. Each micro-batch adds what it changes to its
+    own folder; ``traffic_table`` adds these up.
+    """
+    spark = messages.sparkSession
+    fresh = accepted(parse_messages(messages)).select(*PASSAGE_COLUMNS).dropDuplicates(PASSAGE_COLUMNS)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("toll_plaza_id", cut_to_minutes("timestamp", 60).alias("hour"), "vehicle_type")
+        write_batch(counts.agg(F.count(F.lit(1)).alias("passages")), traffic, batch_id)
+
+    before = spark.conf.get(STATE_STORE[0])
+    spark.conf.set(*STATE_STORE)
+    try:
+        run_available(fresh, checkpoint, add)
+    finally:
+        spark.conf.set(STATE_STORE[0], before)
+
+
+def traffic_table(spark: SparkSession, traffic: str) -> DataFrame:
+    """The passages counted so far."""
+    schema = "toll_plaza_id smallint, hour timestamp_ntz, vehicle_type string, passages bigint, load_batch bigint"
+    return read_batches(spark, traffic, T.StructType.fromDDL(schema)).groupBy(*TRAFFIC_KEYS).agg(F.sum("passages").alias("passages"))
+
+
+def plaza_traffic_query(spark: SparkSession, root: str) -> DataFrame:
+    """Read the landed toll messages as a stream and return the traffic of every plaza and hour."""
+    out = job_dir(spark, "toll_traffic")
+    count_traffic(message_files(spark, root, glob="toll_messages.parquet"), f"{out}/traffic", f"{out}/checkpoint")
+    return traffic_table(spark, f"{out}/traffic")
+
+
 def stream_parse_query(spark: SparkSession, root: str) -> DataFrame:
     """Consume the landed toll messages as a stream and return the accepted passages."""
     out = job_dir(spark, "toll_stream")

@@ -25,13 +25,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _normal(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder has a path of the given pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))
+
+
 def _normal(uri: str) -> str:
     """Spell local-file URIs one way ('file:/x'), as file listings report them."""
     return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
 
 
-def read_lines(spark: SparkSession, root: str, path_glob: str | None = None, now=None) -> DataFrame:
-    """Every line of every file under ``root`` with lineage.
+def read_lines(spark: SparkSession, root: str, path_glob: str | None = None, now=None, files: str | None = None) -> DataFrame:
+    """Every line of every file under ``root`` with lineage; ``path_glob`` selects files by name and ``files`` by path
+    below ``root``. Only those selected are read.
 
     Columns: ``value`` (the line; only a newline ends a line, so a trailing carriage return is kept),
     ``file_path`` (relative to ``root``), ``file_name`` (last segment), ``file_row_number`` (1-based
@@ -41,7 +48,12 @@ def read_lines(spark: SparkSession, root: str, path_glob: str | None = None, now
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    scan = reader.text(root).select(
+    if files:
+        # A pattern without a match is an error to the reader, but no lines here.
+        scan = reader.text(f"{root}/{files}") if matches(spark, f"{root}/{files}") else reader.text([])
+    else:
+        scan = reader.text(root)
+    scan = scan.select(
         "value",
         F.col("_metadata.file_path").alias("_uri"),
         decoded(F.col("_metadata.file_name")).alias("file_name"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,19 +21,32 @@ from eltkit.session import read_table
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|textarea|title|iframe|noscript|svg|math|select|object)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|template|textarea|title|iframe|noscript|svg|annotation(?:-xml)?|select|object)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?/][^>]*+>", re.IGNORECASE | re.DOTALL)
 # Elements that run on within a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small"
-    " span strike strong sub sup time tt u var wbr".split())
+    " span strike strong sub sup time tt u var wbr"
+    # Formulas
+    " math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup"
+    " msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE_TAGS = frozenset("head nav footer aside form menu dialog button fieldset".split())
+# A start tag ends these open elements, unless one of the others lies between.
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
+    "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"})}
+# An open paragraph ends at any other block, but for blocks inside these.
+HOLDS_BLOCKS = frozenset("button caption object table td th".split())
+# Names that elements beside the article have as a whole, alone or with a word that tells their place or form.
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|side-?bar|menu|nav\w*"
-    r"|bread-?crumbs?|foot(?:er)?|masthead|site-?header|comments?|commentlist|disqus|respond|repl(?:y|ies)|share|sharing|social"
-    r"|related|newsletter|subscri\w*|login|signup|search|pagination|pager|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|sticky|post|entry|article|user|cookie|social|mobile|google)[_-])?"
+    r"(?:ads?|adverts?|advertisements?|advertising|sponsor(?:s|ed)?|promos?|promotions?|banners?|cookies?|consent|notices?|alerts?|popup"
+    r"|modal|side-?bar|menu|nav|navbar|navigation|bread-?crumbs?|foot(?:er)?|masthead|site-?header|comments?|commentlist|disqus|respond"
+    r"|repl(?:y|ies)|shar(?:e|ing)|social|related|newsletter|subscri(?:be|ption)|login|signup|search|pagination|pager|toolbar|widgets?)"
+    r"(?:[_-](?:area|banner|bar|box|buttons?|container|form|icons?|inner|items?|links?|list|menu|message|notice|panel|posts|articles|stories"
+    r"|section|slot|thread|unit|widget|wrap|wrapper|[0-9]+))*", re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 STOP_WORDS = frozenset((
     # English
@@ -59,22 +73,43 @@ class Block:
 
     article: bool
     boilerplate: bool
+    paragraph: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
+@dataclass
+class Element:
+    """An open element, and the place of the paragraph that a block inside it would end."""
+
+    tag: str
+    article: bool = False
+    boilerplate: bool = False
+    paragraph: int | None = None
+
+
+def is_named_boilerplate(attributes: str) -> bool:
+    """Whether a class, id or role names a part of the page beside the article."""
+    return any(BOILERPLATE_NAMES.fullmatch(name) for x in NAMES.findall(attributes) for name in (x[0] or x[1] or x[2]).split())
+
+
 def blocks(page: str) -> list[Block]:
-    """The blocks of a page that hold text, in page order."""
-    found, stack, start, links = [Block(False, False)], [], 0, 0
+    """The blocks of a page that hold text, in page order. End tags that HTML lets authors omit are filled in."""
+    found, stack, held, start, links = [Block(False, False)], [Element("")], Counter(), 0, 0
 
     def add(text: str) -> None:
         found[-1].parts.append(text)
         found[-1].linked += len(text) if links else 0
 
-    def edge() -> None:
-        last = stack[-1] if stack else ("", False, False)
-        found.append(Block(last[1], last[2]))
+    def close(at: int) -> None:
+        held.subtract(x.tag for x in stack[at:])
+        del stack[at:]
+
+    def innermost(tags: set[str], limits: set[str] = frozenset()) -> int | None:
+        if any(held[x] > 0 for x in tags):
+            at = next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag in tags or stack[i].tag in limits or not i)
+            return at if stack[at].tag in tags else None
 
     for m in TOKEN.finditer(page):
         if m.start() > start:
@@ -87,18 +122,19 @@ def blocks(page: str) -> list[Block]:
             add(" ")
         if not tag or tag in INLINE or tag == "br":
             continue
-        if closing:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if at is not None:
-                del stack[at:]
-        elif tag not in VOID:
-            article, boilerplate = stack[-1][1:] if stack else (False, False)
-            named = tag not in ("html", "body", "article", "main") and m[4] and any(
-                BOILERPLATE_NAMES.search(x[0] or x[1] or x[2]) for x in NAMES.findall(m[4]))
-            stack.append((tag, article or tag in ("article", "main"),
-                          boilerplate or tag in BOILERPLATE_TAGS or tag == "header" and not article or bool(named)))
+        ended = innermost({tag}) if closing else innermost(*ENDS[tag]) if tag in ENDS else stack[-1].paragraph
+        if ended is not None:
+            close(ended)
+        if not closing and tag not in VOID:
+            outer = stack[-1]
+            named = tag not in ("html", "body", "article", "main") and m[4] and is_named_boilerplate(m[4])
+            stack.append(Element(
+                tag, outer.article or tag in ("article", "main"),
+                tag != "main" and (outer.boilerplate or tag in BOILERPLATE_TAGS or tag == "header" and not outer.article or bool(named)),
+                len(stack) if tag == "p" else None if tag in HOLDS_BLOCKS else outer.paragraph))
+            held[tag] += 1
         links = 0
-        edge()
+        found.append(Block(stack[-1].article, stack[-1].boilerplate, stack[-1].tag == "p"))
     if start < len(page):
         add(page[start:])
     for block in found:
@@ -108,7 +144,8 @@ def blocks(page: str) -> list[Block]:
 
 def decide(block: Block) -> bool | None:
     """Whether a block is main text; None if it is too short or too plain to tell."""
-    if block.boilerplate or block.linked > MOST_LINKS * sum(map(len, block.parts)):
+    # Links make a menu, but not of a paragraph in the article.
+    if block.boilerplate or block.linked > MOST_LINKS * sum(map(len, block.parts)) and not (block.article and block.paragraph):
         return False
     if len(block.text) < LONG_CHARS:
         return None

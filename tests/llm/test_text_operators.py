@@ -5,6 +5,7 @@ Addresses, numbers, keys and texts in this file are made up for the tests.
 
 import hashlib
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -161,6 +162,28 @@ def test_main_text_of_a_page(spark):
     assert web_text.extract(pages).count() == 3 and web_text.extract(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page, text", [
+    (f'<div class="has-sidebar"><p>{PROSE * 2}</div>', PROSE * 2),
+    (f'<div class="layout no-sidebar"><section id="related-work"><p>{PROSE * 2}</section></div>', PROSE * 2),
+    (f'<div id="sidebar"><main><p>{PROSE * 2}</main></div>', PROSE * 2),
+    (f'<article><p class="share">Share this<p>{PROSE * 2}</article>', PROSE * 2),
+    (f'<ul><li class="ad">Buy now<li>{PROSE * 2}</ul><table><tr><td class="ad">Buy<td>{PROSE * 2}</table>', PROSE * 2 + "\n\n" + PROSE * 2),
+    (f"<title-bar>The bar</title-bar><p>{PROSE * 2}", "The bar\n\n" + PROSE * 2),
+    (f"<article><p>{PROSE}As <math><mi>x</mi><mo>=</mo><mn>2</mn></math> shows.</article>", f"{PROSE}As x=2 shows."),
+    (f'<article><p>{PROSE * 2}</p><p><a href="/r">{PROSE}</a></p><ul><li><a href="/s">Other news</a></ul></article>', PROSE * 2 + "\n\n" + PROSE),
+    (f'<div class="site-footer">{PROSE * 2}</div><div class="comment-list">{PROSE * 2}</div><p>{PROSE * 2}', PROSE * 2),
+])
+def test_articles_survive_ordinary_markup(page, text):
+    assert web_text.main_text(page) == "\n\n".join(x.strip() for x in text.split("\n\n"))
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    start = time.monotonic()
+    for tag in ("<p>a</div>", "<div>a</section>", "<li>a<div></ul>", "<td><p><div>a</td2>"):
+        web_text.main_text(tag * 40_000)
+    assert time.monotonic() - start < 30
+
+
 def test_spans_digest(spark):
     docs = spark.createDataFrame([("write to a@b.com",)], "text string")
     joined = personal_data.find(docs).select(F.sha2(personal_data.joined(F.col("spans")), 256)).first()[0]

@@ -37,8 +37,9 @@ def bad_line(line: Column, chars_per_mark: int = 18, max_boilerplate_chars: int
 
 
 def line_rules(docs: DataFrame) -> DataFrame:
-    """Add ``clean_text``, the lines that pass, to documents packed with their text in ``text``."""
-    lines = F.filter(F.split("text", "\n", -1), lambda x: ~bad_line(x))
+    """Add ``clean_text``, the lines that pass, to documents packed with their text in ``text``. Blank lines stay, as
+    they part paragraphs."""
+    lines = F.filter(F.split("text", "\n", -1), lambda x: ~x.rlike(r"\S") | ~bad_line(x))
     return docs.withColumn("clean_text", F.array_join(lines, "\n"))
 
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import gzip
 import json
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
+from urllib.parse import quote
 from zipfile import ZIP_STORED, ZipFile, ZipInfo
 
 import pyarrow as pa
@@ -84,6 +86,11 @@ def content(file: BinaryIO, member: Member) -> bytes:
     return zlib.decompress(data, -15) if member.method == 8 else data
 
 
+def as_uri(url: str) -> str:
+    """The URL with white space, control characters and braces encoded, which URLs can't hold as they are."""
+    return re.sub(r"[\s{}\x00-\x1f\x7f-\x9f]", lambda x: quote(x[0]), url)
+
+
 def record(kind: str, name: str, url: str, digest: str, length: int, payload: bytes, refers_to: str | None) -> bytes:
     """A WARC response or revisit record as a gzip member. A revisit keeps the response's HTTP header, which
     tells the payload's length, and leaves the payload out."""
@@ -134,6 +141,7 @@ def write_packages(records: DataFrame, folder: str) -> DataFrame:
                 for batch in batches:
                     for row in range(len(batch)):
                         x = {k: batch[k][row].as_py() for k in ("name", "url", "payload", "digest", "refers_to")}
+                        x["url"] = as_uri(x["url"])
                         kind = "response" if x["refers_to"] is None else "revisit"
                         data = record(kind, x["name"], x["url"], x["digest"], len(x["payload"]), x["payload"], x["refers_to"])
                         warc.write(data)

@@ -169,7 +169,7 @@ def test_the_fullest_sequence_closes_first():
 
 def test_archives_give_back_their_pages(spark):
     page = "<p>" + "same é " * 30
-    rows = [(2, "http://a/2", page), (1, "http://a/1", page), (3, None, None), (4, "http://a/4", "short"), (5, "http://a/5", "short"),
+    rows = [(2, "http://a/{2}", page), (1, "http://a/1\r\nX: y\u2028z", page), (3, None, None), (4, 'http://a/{"4": 5}', "short"), (5, "http://a/é?q=5 6", "short"),
             (None, "http://a/0", page)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
     packages = web_archive.write_packages(web_archive.page_records(pages), job_dir(spark, "test_archive"))
@@ -179,6 +179,8 @@ def test_archives_give_back_their_pages(spark):
     assert found == {
         "urn:page:1": ("response", page, size, None), "urn:page:2": ("revisit", None, size, "urn:page:1"), "urn:page:3": ("response", "", 0, None),
         "urn:page:4": ("response", "short", 5, None), "urn:page:5": ("response", "short", 5, None), "urn:page:": ("response", page, size, None)}
+    assert {r.name[9:]: r.url for r in web_archive.read_records(packages).collect()} == {
+        "": "http://a/0", "1": "http://a/1%0D%0AX:%20y%E2%80%A8z", "2": "http://a/%7B2%7D", "3": "", "4": 'http://a/%7B"4":%205%7D', "5": "http://a/é?q=5%206"}
     empty = web_archive.write_packages(web_archive.page_records(pages.limit(0)), job_dir(spark, "test_archive"))
     assert web_archive.read_records(empty).count() == 0
 

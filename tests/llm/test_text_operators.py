@@ -46,6 +46,7 @@ def test_quality_rules_on_odd_rows_and_bad_lines(spark, odd_docs):
     assert quality_rules.assess(odd_docs).count() == odd_docs.count()
     assert quality_rules.clean(odd_docs.limit(0)).count() == 0
     lines = [" ".join(f"Word{i}x{j} saw thing{i}{j} go on{i}{j}." for j in range(5)) for i in range(5)]
+    lines[2:2] = ["", " ", ""]
     docs = spark.createDataFrame([(1, "\n".join([*lines, "Home | News | Sport | Login", "All rights reserved."])),
                                   (2, "\n".join(["a | b | c | d | e | f"] * 3 + lines[:1]) + " x" * 40)], "doc_id long, text string")
     assert [(r.doc_id, r.text) for r in quality_rules.clean(docs).collect()] == [(1, "\n".join(lines))]

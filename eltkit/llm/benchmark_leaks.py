@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eltkit.llm.texts import text_or_empty
+from eltkit.llm.texts import keyed, text_or_empty, unpacked
 from eltkit.session import read_table
 
 # Items searched for in one pass over the corpus; more are taken in further passes, which changes no result.
@@ -216,9 +216,11 @@ def find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, in the columns they came with; those without an id stay."""
-    leaked = find(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item, in the columns they came with. Rows that share an id, or have
+    none, are judged each by its own text."""
+    rows = keyed(docs)
+    leaked = find(rows.select(F.col("key").alias("doc_id"), F.col("doc.text").alias("text")), benchmark).select(F.col("doc_id").alias("key")).distinct()
+    return unpacked(rows.join(leaked, "key", "left_anti"), docs.columns)
 
 
 def benchmark_leak_query(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,6 @@ pass all pivots are compared. A bucket yields a spanning set of links, not all i
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eltkit.llm.components import connected_components
-from eltkit.llm.texts import text_or_empty
+from eltkit.llm.texts import keyed, text_or_empty, unpacked
 from eltkit.session import cut_lineage, read_table
 
 MAX_BITS = 3
@@ -162,16 +161,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id, in the columns it came
-    with. Of several rows with this id one stays; documents without an id are kept."""
-    groups = near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").count()
-    groups = cut_lineage(groups)
-    kept = docs.join(groups.select("doc_id"), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
-    repeated = groups.where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    return reduce(DataFrame.unionByName, [
-        kept.join(repeated, "doc_id", "left_anti"),
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])]).select(docs.columns)
+    with. Different texts may share an id or have none; each is judged by itself, and of equal rows one stays."""
+    rows = keyed(docs)
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), F.col("doc.text").alias("text")))
+    groups = cut_lineage(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("key")).count())
+    kept = rows.join(groups.select("key"), "key", "left_semi")
+    repeated = groups.where("count > 1").select("key")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "key", "left_anti").unionByName(kept.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return unpacked(kept, docs.columns)
 
 
 def near_duplicate_query(spark: SparkSession, root: str) -> DataFrame:

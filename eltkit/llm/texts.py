@@ -28,6 +28,14 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Packed documents with a ``key`` that only rows of equal id and text share. Keys sort by id, a missing one last."""
+    number = F.col("doc.doc_id")
+    return packed(docs).withColumn("key", F.struct(
+        number.isNull().alias("unnamed"), F.coalesce(number, F.lit("0").cast(docs.schema["doc_id"].dataType)).alias("id"),
+        F.xxhash64("doc.text").alias("text")))
+
+
 def unpacked(docs: DataFrame, columns: list[str], text: Column | None = None) -> DataFrame:
     """The columns that ``packed`` put away; with ``text``, the text is replaced and ``n_chars`` follows it."""
     new = {} if text is None else {"text": text, "n_chars": F.char_length(text).cast("long")}

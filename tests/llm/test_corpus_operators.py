@@ -62,6 +62,8 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 3, 8]
     assert simhash.one_of_each(docs.limit(0)).count() == 0
+    shared = spark.createDataFrame([(1, "a b c d"), (1, "x y z w"), (None, "a b c d"), (None, "k l m n")], "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in simhash.one_of_each(shared).collect()} == {(1, "a b c d"), (1, "x y z w"), (None, "k l m n")}
 
 
 def test_leaks_word_for_word_and_with_changed_words(spark):
@@ -76,6 +78,8 @@ def test_leaks_word_for_word_and_with_changed_words(spark):
     benchmark = spark.createDataFrame([*enumerate(items), (9, None), (10, "too short")], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks.find(docs, benchmark).collect()) == [(1, 0), (2, 1), (3, 2), (5, 3)]
     assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark).collect()) == [4, 6, 7, 8]
+    shared = spark.createDataFrame([(1, items[0]), (1, "clean"), (None, items[1]), (None, "also clean")], "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in benchmark_leaks.without_leaks(shared, benchmark).collect()} == {(1, "clean"), (None, "also clean")}
     assert benchmark_leaks.find(docs, benchmark.limit(0)).count() == 0
     assert benchmark_leaks.find(docs.limit(0), benchmark).count() == 0
 

@@ -10,6 +10,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def reject_constant(text: str) -> None:
+    """For Python's JSON decoder, which would take ``NaN`` and ``Infinity`` for numbers."""
+    raise ValueError(f"{text} is no JSON")
+
+
 def parse(text) -> Column:
     """JSON text to a variant; malformed text gives null."""
     return F.try_parse_json(_col(text))
@@ -43,12 +48,26 @@ def get_json_string(v, path: str) -> Column:
     return F.when(json_type(v, path) == "STRING", get_string(v, path))
 
 
-def get_number_text(v, path: str) -> Column:
-    """Exact decimal text of a JSON number at ``path`` (19-digit integers intact, nothing rounded); numbers
-    written with an exponent and other values give null."""
+# Whatever stands before a number, whole strings included, and the number.
+_BEFORE_NUMBER = r'((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def original_text(v, path: str, text) -> Column:
+    """Value at ``path`` as text, a number exactly as the JSON ``text`` that ``v`` was read from spells it; JSON null or
+    absent gives null. Variants keep the value of a number but not its spelling, so others than whole ones are looked
+    up in the text, with all its numbers made strings."""
+    quoted = F.regexp_replace(_col(text), f"(?s){_BEFORE_NUMBER}", '$1"$2"')
     t = json_type(v, path)
-    is_exact = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.startswith("DECIMAL")
-    return F.when(is_exact, F.try_variant_get(_col(v), path, "string"))
+    return F.when((t == "DOUBLE") | t.startswith("DECIMAL"), F.get_json_object(quoted, path)).otherwise(get_string(v, path))
+
+
+def get_number_text(v, path: str, text) -> Column:
+    """Exact decimal text, without an exponent, of a JSON number at ``path`` of the JSON ``text`` that ``v`` was read
+    from; other values give null."""
+    t, found = json_type(v, path), original_text(v, path, text)
+    plain = F.regexp_replace(found.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    is_number = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE") | t.startswith("DECIMAL")
+    return F.when(is_number, F.when(found.rlike("[eE]"), plain).otherwise(found))
 
 
 def get_decimal(v, path: str, precision: int = 38, scale: int = 0) -> Column:
@@ -62,6 +81,11 @@ def get_decimal(v, path: str, precision: int = 38, scale: int = 0) -> Column:
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+def plain_double(text) -> Column:
+    """Text that holds just a number as a double; other text, such as ``12d`` or ``NaN``, gives null."""
+    return F.when(_col(text).rlike(_NUMBER), _col(text).try_cast("double"))
+
+
 def get_double(v, path: str) -> Column:
     """JSON number at ``path`` as a double, also from a string that holds just a number; otherwise null."""
     t, value = json_type(v, path), F.try_variant_get(_col(v), path, "double")
@@ -84,7 +108,6 @@ def to_json_text(v) -> Column:
     return F.to_json(_col(v))
 
 
-
 def is_of_type(col, type_name: str) -> Column:
     """Whether the value, cast to a variant, has the variant type ``type_name`` ('TIMESTAMP_NTZ',
     'STRING', 'BIGINT', ...)."""

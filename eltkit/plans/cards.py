@@ -8,7 +8,11 @@ batch), the typed view over it, and the refined table appended from it batch by
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +20,7 @@ from pyspark.sql import types as T
 from eltkit.functions import json as J
 from eltkit.functions.times import parse_zulu_ntz
 from eltkit.operators.sizing import broadcast_if_small
+from eltkit.session import setting
 from eltkit.sinks.tables import exists
 from eltkit.streaming.loads import (
     BATCH_COL, MAX_FILE_AGE, read_batches, run_available, whole_file_stream, write_batch,
@@ -24,11 +29,17 @@ from eltkit.streaming.loads import (
 # Base names of card files that the landing load accepts.
 CARD_FILE_PATTERN = r"(^|/)cc_trans_[^/]*$"
 
-# The landing table keeps each element as a variant, parsed once when its file lands.
+# The landing table keeps each element as a variant, parsed once when its file lands, and its exact text.
 LANDING_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("element_index", T.LongType()),
     T.StructField("record", T.VariantType()),
+    T.StructField("text", T.StringType()),
+])
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("element_index", T.LongType()),
+    T.StructField("text", T.StringType()),
 ])
 AUDIT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -42,61 +53,93 @@ LANDING_BATCH_COL = "landing_batch"
 REFINED_COLUMNS = ["card_id", "merchant_id", "transaction_id", "amount", "currency", "approved", "type", "timestamp"]
 
 
-def parsed_arrays(files: DataFrame) -> DataFrame:
-    """(file_path, content) rows to (file_name, _arr): the file's JSON array as array<variant>, or
-    null when the content is not a JSON array."""
-    # Elements become variants one by one: a whole large file would exceed what one variant can hold.
-    is_array = F.ltrim(F.substring("content", 1, 1000)).startswith("[")
-    arr = F.when(is_array, F.from_json("content", "array<variant>"))
-    return files.select(F.col("file_path").alias("file_name"), arr.alias("_arr"))
+# Numbers stay text, so that none is too long or rounded.
+DECODER = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=J.reject_constant)
+BLANKS = re.compile(r"[ \t\r\n]*")
+LINE_BREAK = re.compile(r",?\r?\n")
+ARRAY_END = re.compile(r"[ \t\r\n]*(?:\][ \t\r\n]*)?\Z")
 
 
-def array_elements(files: DataFrame) -> DataFrame:
-    """(file_path, content) rows of JSON-array files to one row per element: file_name,
-    element_index (0-based) and record (the element's JSON text). A file that is not a JSON array
-    gives no rows (the load audit reports it as failed)."""
-    return as_json_text(_elements(parsed_arrays(files)))
-
+def split_array(text: str) -> Iterator[tuple[str, bool]]:
+    """The text of every element of a JSON array, and whether it is an object.
 
-def _elements(arrays: DataFrame) -> DataFrame:
-    return arrays.select("file_name", F.posexplode("_arr").alias("element_index", "record")).select(
-        "file_name", F.col("element_index").cast("bigint"), "record"
-    )
+    Each element is read by itself. One that can't be read ends with its line, or with the file if no line follows.
+    """
+    at = BLANKS.match(text, BLANKS.match(text).end() + 1).end()
+    while not ARRAY_END.match(text, at):
+        try:
+            value, end = DECODER.raw_decode(text, at)
+            after = BLANKS.match(text, end).end()
+            clean = text[after:after + 1] in (",", "]", "")
+            good = clean and isinstance(value, dict)
+        except (ValueError, RecursionError):
+            good = clean = False
+        if not clean:
+            broken = LINE_BREAK.search(text, at) or ARRAY_END.search(text, at)
+            end, after = broken.start(), broken.end() - 1
+        yield text[at:end], good
+        at = BLANKS.match(text, after + 1).end()
+
+
+def elements(files: DataFrame) -> DataFrame:
+    """(file_path, content) rows of JSON-array files to one row per element: ``file_name``, ``element_index`` (0-based),
+    its exact ``text`` and whether it is a good one, a JSON object. Each file has one row more, without an index,
+    whose ``good`` tells whether it holds an array at all."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist()):
+                is_array = BLANKS.sub("", text or "", count=1).startswith("[")
+                found = list(split_array(text)) if is_array else []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * (len(found) + 1)), pa.array([None, *range(len(found))], pa.int64()),
+                     pa.array([None, *(x[0] for x in found)], pa.string()), pa.array([is_array, *(x[1] for x in found)])],
+                    ["file_name", "element_index", "text", "good"])
+
+    return files.select("file_path", "content").mapInArrow(split, "file_name string, element_index long, text string, good boolean")
 
 
-def as_json_text(rows: DataFrame) -> DataFrame:
-    """The rows with ``record`` rendered as JSON text."""
-    return rows.withColumn("record", F.to_json("record"))
+def array_elements(files: DataFrame) -> DataFrame:
+    """(file_path, content) rows of JSON-array files to one row per element: file_name,
+    element_index (0-based) and record (the element's JSON text). Broken elements are left out, and a file that is not
+    a JSON array gives no rows (the load's audit and quarantine report them)."""
+    return elements(files).where("good and element_index is not null").select("file_name", "element_index", F.col("text").alias("record"))
 
 
-def land_batch(files: DataFrame, batch_id: int, landing: str, audit: str, pattern: str = CARD_FILE_PATTERN) -> None:
+def land_batch(files: DataFrame, batch_id: int, landing: str, audit: str, quarantine: str, pattern: str = CARD_FILE_PATTERN) -> None:
     """Land the matching files of one micro-batch and append one audit row per file of the batch.
 
-    A matching file whose content is not a JSON array lands nothing and is reported as
+    Elements that are no JSON objects go to the ``quarantine`` table with their place and text, and count as the
+    file's errors. A matching file whose content is not a JSON array lands nothing and is reported as
     'LOAD_FAILED' with one error, so no file disappears silently.
     """
-    arrays = parsed_arrays(files).cache()
+    found = elements(files).persist()
     try:
         match = F.col("file_name").rlike(pattern)
-        write_batch(_elements(arrays.where(match)), landing, batch_id)
-        parsed_ok = F.col("_arr").isNotNull()
-        n = F.coalesce(F.size("_arr"), F.lit(0)).cast("bigint")
-        report = arrays.select(
+        rows = found.where(match & F.col("element_index").isNotNull())
+        # Of a key that occurs twice in an object the last value counts.
+        with setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+            write_batch(rows.where("good").select("file_name", "element_index", J.parse("text").alias("record"), "text"), landing, batch_id)
+        write_batch(rows.where("not good").drop("good"), quarantine, batch_id)
+        per_file = found.groupBy("file_name").agg(
+            F.count("element_index").alias("rows_parsed"), F.count_if(F.col("element_index").isNotNull() & F.col("good")).alias("n_good"),
+            F.max(F.when(F.col("element_index").isNull(), F.col("good"))).alias("is_array"))
+        report = per_file.select(
             "file_name",
-            n.alias("rows_parsed"),
-            F.when(match & parsed_ok, n).otherwise(0).cast("bigint").alias("rows_loaded"),
-            F.when(match & ~parsed_ok, 1).otherwise(0).cast("bigint").alias("errors"),
-            F.when(~match, "SKIPPED").when(parsed_ok, "LOADED").otherwise("LOAD_FAILED").alias("status"),
+            "rows_parsed",
+            F.when(match, F.col("n_good")).otherwise(0).cast("bigint").alias("rows_loaded"),
+            F.when(match, F.when(F.col("is_array"), F.col("rows_parsed") - F.col("n_good")).otherwise(1)).otherwise(0).cast("bigint").alias("errors"),
+            F.when(~match, "SKIPPED").when(F.col("is_array"), "LOADED").otherwise("LOAD_FAILED").alias("status"),
         )
         write_batch(report, audit, batch_id)
     finally:
-        arrays.unpersist()
+        found.unpersist()
 
 
-def load_card_files(spark: SparkSession, stage: str, landing: str, audit: str, checkpoint: str) -> None:
-    """``COPY INTO``: land every staged file not loaded before; rerunning adds nothing."""
+def load_card_files(spark: SparkSession, stage: str, landing: str, audit: str, checkpoint: str, quarantine: str | None = None) -> None:
+    """``COPY INTO``: land every staged file not loaded before; rerunning adds nothing. Broken elements go to
+    ``quarantine``, by default beside the landing table."""
     stream = whole_file_stream(spark, stage)
-    run_available(stream, checkpoint, lambda df, batch_id: land_batch(df, batch_id, landing, audit))
+    run_available(stream, checkpoint, lambda df, batch_id: land_batch(df, batch_id, landing, audit, quarantine or f"{landing}_quarantine"))
 
 
 def with_batch(schema: T.StructType) -> T.StructType:
@@ -109,8 +152,13 @@ def landing_variants(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def landing_table(spark: SparkSession, landing: str) -> DataFrame:
-    """The landing table with each record as JSON text."""
-    return as_json_text(landing_variants(spark, landing))
+    """The landing table with each record as JSON text, just as it came."""
+    return landing_variants(spark, landing).withColumn("record", F.col("text")).drop("text")
+
+
+def quarantine_table(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The broken elements, with their file and their place in it."""
+    return read_batches(spark, quarantine, with_batch(QUARANTINE_SCHEMA)).drop(BATCH_COL)
 
 
 def audit_table(spark: SparkSession, audit: str) -> DataFrame:
@@ -123,11 +171,11 @@ def typed_view(landing: DataFrame) -> DataFrame:
     if isinstance(landing.schema["record"].dataType, T.VariantType):
         v = landing.withColumn("_v", F.col("record"))
     else:
-        v = J.with_parsed(landing, "record")
+        v = J.with_parsed(landing.withColumn("text", F.col("record")), "record")
     return v.select(
-        J.get_number_text("_v", "$.card.number").alias("card_id"),
-        J.get_number_text("_v", "$.merchant.id").alias("merchant_id"),
-        J.get_number_text("_v", "$.transaction.id").alias("transaction_id"),
+        J.get_number_text("_v", "$.card.number", "text").alias("card_id"),
+        J.get_number_text("_v", "$.merchant.id", "text").alias("merchant_id"),
+        J.get_number_text("_v", "$.transaction.id", "text").alias("transaction_id"),
         J.get_double("_v", "$.transaction.amount").alias("amount"),
         J.get_string("_v", "$.transaction.currency").alias("currency"),
         J.get_boolean("_v", "$.transaction.approved").alias("approved"),

@@ -29,8 +29,8 @@ def shred(docs: DataFrame) -> DataFrame:
     as JSON text."""
     ev = events(docs)
     cols = {
-        "device_type": J.get_string("_doc", "$.device_type"),
-        "version": J.get_string("_doc", "$.version"),
+        "device_type": J.original_text("_doc", "$.device_type", "src"),
+        "version": J.original_text("_doc", "$.version", "src"),
         "rv": J.get_json("_e", "$.rv"),
     }
     for n in EVENT_NUMBERS:

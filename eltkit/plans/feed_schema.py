@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eltkit.functions.json import reject_constant
 from eltkit.session import read_table
 
 # Landed JSON feeds: the table and its column of documents.
@@ -27,12 +28,8 @@ class Members(dict):
         self.pairs = pairs
 
 
-def no_number(text: str) -> None:
-    raise ValueError(f"{text} is no JSON")
-
-
 # Numbers only need to be told from other values, so none is converted.
-DECODER = json.JSONDecoder(object_pairs_hook=Members, parse_int=lambda _: 0.0, parse_float=lambda _: 0.0, parse_constant=no_number)
+DECODER = json.JSONDecoder(object_pairs_hook=Members, parse_int=lambda _: 0.0, parse_float=lambda _: 0.0, parse_constant=reject_constant)
 
 
 def values(text: str) -> Iterator[tuple[str, str]]:

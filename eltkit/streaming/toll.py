@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eltkit.functions.times import cut_to_minutes, parse_ctime
-from eltkit.session import build_session, job_dir
+from eltkit.session import build_session, job_dir, setting
 from eltkit.sinks.jdbc import write_jdbc
 from eltkit.streaming.loads import MAX_FILE_AGE, read_batches, run_available, write_batch
 
@@ -171,12 +171,8 @@ def count_traffic(messages: DataFrame, traffic: str, checkpoint: str) -> None:
         counts = batch.groupBy("toll_plaza_id", cut_to_minutes("timestamp", 60).alias("hour"), "vehicle_type")
         write_batch(counts.agg(F.count(F.lit(1)).alias("passages")), traffic, batch_id)
 
-    before = spark.conf.get(STATE_STORE[0])
-    spark.conf.set(*STATE_STORE)
-    try:
+    with setting(spark, *STATE_STORE):
         run_available(fresh, checkpoint, add)
-    finally:
-        spark.conf.set(STATE_STORE[0], before)
 
 
 def traffic_table(spark: SparkSession, traffic: str) -> DataFrame:

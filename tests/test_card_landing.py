@@ -13,7 +13,7 @@ def test_land_batch_reports_every_file(spark):
         ("cc/uploads/manual_1.json.gz", '[{"a":1},{"a":2},{"a":3}]'),
     ], "file_path string, content string")
     base = job_dir(spark, "test_card_landing")
-    cards.land_batch(files, 0, f"{base}/landing", f"{base}/audit")
+    cards.land_batch(files, 0, f"{base}/landing", f"{base}/audit", f"{base}/quarantine")
     audit = {r.file_name: (r.rows_parsed, r.rows_loaded, r.errors, r.status) for r in cards.audit_table(spark, f"{base}/audit").collect()}
     assert audit == {
         "cc/2024/03/01/cc_trans_1.json.gz": (2, 2, 0, "LOADED"),
@@ -25,3 +25,34 @@ def test_land_batch_reports_every_file(spark):
     assert cards.landing_table(spark, f"{base}/landing").schema["record"].dataType.simpleString() == "string"
     typed = cards.typed_view(landing).collect()
     assert sorted(((r.card_id, r.amount) for r in typed), key=repr) == sorted([(None, None), ("4468166026751995039", 12.5)], key=repr)
+
+
+def test_one_broken_element_loses_no_other(spark):
+    # File contents made up for the test.
+    name = "cc_trans_1.json"
+    contents = {
+        name: '\n\t[\n{"a":{"b":1}},\n{"a":{"b":2},\n {"a": 3, "a": 4} , {"a":"]},\\"{"},5,\n{"n": NaN},\n{"last":[1]\n]\n',
+        "cc_trans_2.json": '[{"n":12345678901234567890123456789012345678901234.5}, {"x":1,,}]',
+        "cc_trans_3.json": " [ ] ", "cc_trans_4.json": "", "cc_trans_5.json": '[{"a":1}', "cc_trans_6.json": "[" * 200_000}
+    files = spark.createDataFrame([*contents.items(), ("cc_trans_7.json", None)], "file_path string, content string")
+    base = job_dir(spark, "test_quarantine")
+    for _ in range(2):
+        cards.land_batch(files, 0, f"{base}/landing", f"{base}/audit", f"{base}/quarantine")
+    good = {(r.file_name[9], r.element_index): r.record for r in cards.landing_table(spark, f"{base}/landing").collect()}
+    assert good == {("1", 0): '{"a":{"b":1}}', ("1", 2): '{"a": 3, "a": 4}', ("1", 3): '{"a":"]},\\"{"}', ("5", 0): '{"a":1}',
+                    ("2", 0): '{"n":12345678901234567890123456789012345678901234.5}'}
+    bad = {(r.file_name[9], r.element_index): r.text for r in cards.quarantine_table(spark, f"{base}/quarantine").collect()}
+    assert bad.pop(("6", 0)).startswith("[[[")
+    assert bad == {("1", 1): '{"a":{"b":2}', ("1", 4): "5", ("1", 5): '{"n": NaN}', ("1", 6): '{"last":[1]', ("2", 1): '{"x":1,,}'}
+    audit = {r.file_name[9]: (r.rows_parsed, r.rows_loaded, r.errors, r.status) for r in cards.audit_table(spark, f"{base}/audit").collect()}
+    assert audit == {"1": (7, 3, 4, "LOADED"), "2": (2, 1, 1, "LOADED"), "3": (0, 0, 0, "LOADED"), "4": (0, 0, 1, "LOAD_FAILED"),
+                     "5": (1, 1, 0, "LOADED"), "6": (1, 0, 1, "LOADED"), "7": (0, 0, 1, "LOAD_FAILED")}
+    assert cards.landing_variants(spark, f"{base}/landing").where("try_variant_get(record, '$.a', 'int') = 4").count() == 1
+
+
+def test_numbers_keep_their_text(spark):
+    values = ["1e3", "2.0", "4468166026751995039", "12345678901234567890123456789012345678901234", '"7"', "null", "-1.50E-2", "true"]
+    texts = ['{"x": "\\"9.0", "card": {"number": %s}}' % v for v in values]
+    landing = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, record string")
+    typed = cards.typed_view(landing).select("card_id").collect()
+    assert [r.card_id for r in typed] == ["1000", "2.0", "4468166026751995039", values[3], None, None, "-0.015", None]

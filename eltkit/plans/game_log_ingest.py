@@ -4,12 +4,23 @@ raw rows and merges them into the enriched table.
 
 The enriched target is partitioned by event date, and each merge reads only the target partitions
 of the dates it is inserting, so a merge costs in proportion to its batch, not to the table.
+
+Every merge writes a folder of its own. Change consumers number theirs and, as these add up, write runs of them
+again as one folder with all their rows. Readers take the widest finished folders, so compaction never changes what
+they see, and the number of folders stays small however many merges there have been.
 """
 
 from __future__ import annotations
 
+import argparse
 import datetime as _dt
+import math
+import os
+import re
+import sys
+import time
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +30,10 @@ from pyspark.sql import types as T
 from eltkit.functions import json as J
 from eltkit.functions.times import load_time, parse_iso_ntz
 from eltkit.plans.game_logs import ENRICHED_COLUMNS, MERGE_KEYS, enrich, typed_view
+from eltkit.session import build_session, remove_folder
 from eltkit.sinks.files import salted_by
 from eltkit.sinks.tables import exists
-from eltkit.sources.files import number_lines
+from eltkit.sources.files import matching, number_lines
 from eltkit.streaming.loads import BATCH_COL, MAX_FILE_AGE, line_stream, read_batches, run_available, write_batch
 
 RAW_SCHEMA = T.StructType([
@@ -38,6 +50,8 @@ DATE_COL = "event_date"
 ARRIVAL_COL = "_arrival"
 # Partition of the target that one merge wrote, so that a repeated merge can replace it.
 MERGE_COL = "merge"
+# Merge folders of similar size from which one is made.
+MOST_MERGES = 20
 
 
 def raw_rows(lines: DataFrame, now=None) -> DataFrame:
@@ -89,21 +103,53 @@ def _target_schema() -> T.StructType:
         T.StructField(DATE_COL, T.DateType()), T.StructField(MERGE_COL, string)])
 
 
+def _span(merge: str) -> tuple[int, int] | None:
+    """First and last change batch that a merge folder holds; None for scheduled merges."""
+    found = re.fullmatch(r"changes-(\d+)(?:-(\d+))?", merge)
+    return found and (int(found[1]), int(found[2] or found[1]))
+
+
+def live_merges(spark: SparkSession, target: str) -> list[str]:
+    """The merge folders that make up the target: finished ones that no other holds, the oldest change batches first."""
+    finished = [x.rsplit("/", 2)[1].removeprefix(f"{MERGE_COL}=") for x in matching(spark, f"{target}/{MERGE_COL}=*/_SUCCESS")]
+    live, end = [x for x in finished if not _span(x)], -1
+    for merge in sorted(filter(_span, finished), key=lambda x: (_span(x)[0], -_span(x)[1])):
+        if _span(merge)[1] > end:
+            live.append(merge)
+            end = _span(merge)[1]
+    return live
+
+
+def _read_merges(spark: SparkSession, target: str, merges: list[str]) -> DataFrame:
+    if not merges:
+        return spark.createDataFrame([], _target_schema())
+    return spark.read.schema(_target_schema()).option("basePath", target).parquet(*[f"{target}/{MERGE_COL}={x}" for x in merges])
+
+
 def target_table(spark: SparkSession, target: str) -> DataFrame:
     """The enriched target's rows (its 11 columns)."""
-    if not exists(spark, target):
-        return spark.createDataFrame([], _target_schema()).select(*ENRICHED_COLUMNS)
-    return spark.read.schema(_target_schema()).parquet(target).select(*ENRICHED_COLUMNS)
+    return _read_merges(spark, target, live_merges(spark, target)).select(*ENRICHED_COLUMNS)
+
+
+def compact(spark: SparkSession, target: str, before: int, most: int = MOST_MERGES) -> list[str]:
+    """Write ``most`` or more folders of similar width again as one, of change batches below ``before``; later ones may
+    yet be replaced. Returns the folders that readers no longer take. Rows are rewritten once for each time that the
+    number of merges grows by the factor ``most``."""
+    width = lambda x: math.floor(math.log(_span(x)[1] - _span(x)[0] + 1, most) + 1e-9)
+    merges = [x for x in live_merges(spark, target) if _span(x) and _span(x)[1] < before]
+    for tier in sorted({width(x) for x in merges}):
+        held = [x for x in merges if width(x) == tier]
+        if len(held) >= most:
+            append_target(_read_merges(spark, target, held), target, f"changes-{_span(held[0])[0]}-{_span(held[-1])[1]}")
+            return held
+    return []
 
 
 def _target_for_dates(spark: SparkSession, target: str, rows: DataFrame, merge: str) -> DataFrame:
     """Target rows of only the event dates present in ``rows`` (partition pruning), without those that
     an unfinished attempt of the same merge left."""
-    if not exists(spark, target):
-        return spark.createDataFrame([], _target_schema())
     dates = [r[0] for r in rows.select(DATE_COL).distinct().collect()]
-    return spark.read.schema(_target_schema()).parquet(target).where(
-        F.col(DATE_COL).isin(dates) & (F.col(MERGE_COL) != merge))
+    return _read_merges(spark, target, [x for x in live_merges(spark, target) if x != merge]).where(F.col(DATE_COL).isin(dates))
 
 
 def typed_with_arrival(raw_rows_: DataFrame) -> DataFrame:
@@ -151,18 +197,89 @@ def merge_task(spark: SparkSession, raw: str, ranges: DataFrame, target: str) ->
     append_target(rows_to_insert(spark, candidates, target, merge, earlier_only=False), target, merge)
 
 
-def consume_changes(spark: SparkSession, raw: str, ranges: DataFrame, target: str, checkpoint: str) -> None:
+def consume_changes(spark: SparkSession, raw: str, ranges: DataFrame, target: str, checkpoint: str, account: str | None = None) -> None:
     """Change consumer: raw rows not consumed before (a stream over the raw table with its own
     checkpoint) are enriched and inserted unless an earlier-arriving file holds their key. Reading
-    the raw table elsewhere consumes nothing; a run with no new raw rows does no work."""
+    the raw table elsewhere consumes nothing; a run with no new raw rows does no work.
+
+    With ``account``, a table of that path gets the rows landed, enriched and inserted of every file.
+    """
     stream = spark.readStream.schema(RAW_SCHEMA).option("basePath", raw).option("maxFileAge", MAX_FILE_AGE).parquet(raw)
+    made, replaced = set(), []
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        nonlocal replaced
         merge = f"changes-{batch_id}"
         candidates = enrich(typed_with_arrival(batch), ranges, carry=(ARRIVAL_COL,)).cache()
         try:
             append_target(rows_to_insert(spark, candidates, target, merge, earlier_only=True), target, merge)
+            if account:
+                write_batch(_file_account(batch, candidates, _read_merges(spark, target, [merge])), account, batch_id)
         finally:
             candidates.unpersist()
+        made.add(merge)
+        # Readers may still hold what this compaction replaces, so that goes with the next one.
+        if found := compact(spark, target, batch_id):
+            for old in made.intersection(replaced):
+                remove_folder(spark, f"{target}/{MERGE_COL}={old}")
+            replaced = found
 
     run_available(stream, checkpoint, process)
+
+
+# ---------------------------------------------------------------- running service
+
+ACCOUNT_COUNTS = ["landed", "enriched", "inserted"]
+
+
+def _file_account(raw: DataFrame, enriched: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Rows of each file at every step."""
+    count = lambda rows, file, step: rows.groupBy(file.alias("log_file_name")).agg(F.count(F.lit(1)).alias("n")).select(
+        "log_file_name", *[(F.col("n") if x == step else F.lit(0).cast("long")).alias(x) for x in ACCOUNT_COUNTS])
+    file = F.col(f"{ARRIVAL_COL}.file")
+    return count(raw, F.col("log_file_name"), "landed").unionByName(count(enriched, file, "enriched")).unionByName(
+        count(inserted, file, "inserted")).groupBy("log_file_name").agg(*[F.sum(x).alias(x) for x in ACCOUNT_COUNTS])
+
+
+def account_table(spark: SparkSession, account: str) -> DataFrame:
+    """What became of every file: rows ``landed``, ``enriched``, already ``present`` from an earlier file, and ``inserted``."""
+    schema = "log_file_name string, landed long, enriched long, inserted long, load_batch long"
+    totals = read_batches(spark, account, T.StructType.fromDDL(schema)).groupBy("log_file_name").agg(*[F.sum(x).alias(x) for x in ACCOUNT_COUNTS])
+    return totals.select("log_file_name", "landed", "enriched", (F.col("enriched") - F.col("inserted")).alias("present"), "inserted")
+
+
+def serve(spark: SparkSession, stage: str, ranges: DataFrame, folder: str, stop: Callable[[], bool], interval: float = 10.0) -> None:
+    """Load, enrich and merge arriving files every ``interval`` seconds until ``stop()`` is true.
+
+    ``folder`` holds the tables ``raw``, ``target`` and ``account`` and the checkpoints. Started again on it, the
+    service goes on where it stopped, also in the middle of a batch.
+    """
+    while not stop():
+        started = time.monotonic()
+        load_raw(spark, stage, f"{folder}/raw", f"{folder}/checkpoints/load")
+        if exists(spark, f"{folder}/raw"):
+            consume_changes(spark, f"{folder}/raw", ranges, f"{folder}/target", f"{folder}/checkpoints/changes", f"{folder}/account")
+        while time.monotonic() < started + interval and not stop():
+            time.sleep(min(1.0, interval))
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Keep game logs ingested: ``--stage`` is the folder in which files arrive, ``--ranges`` the Parquet table of address
+    ranges and ``--folder`` where the tables are kept. Runs until interrupted or until the file ``--stop-file`` exists."""
+    p = argparse.ArgumentParser(prog="eltkit-game-logs", description=main.__doc__)
+    for name in ("stage", "ranges", "folder"):
+        p.add_argument(f"--{name}", required=True)
+    p.add_argument("--stop-file")
+    p.add_argument("--interval", type=float, default=10.0)
+    args = p.parse_args(argv)
+    spark = build_session(os.environ.get("ELTKIT_MASTER", "local[*]"), "eltkit-game-logs")
+    try:
+        serve(spark, args.stage, spark.read.parquet(args.ranges), args.folder,
+              lambda: bool(args.stop_file) and exists(spark, args.stop_file), args.interval)
+    except KeyboardInterrupt:
+        pass
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

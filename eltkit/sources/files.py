@@ -25,10 +25,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _normal(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
-def matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder has a path of the given pattern."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders whose path has the given pattern."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [x.getPath().toString() for x in found or []]
 
 
 def _normal(uri: str) -> str:
@@ -50,7 +51,7 @@ def read_lines(spark: SparkSession, root: str, path_glob: str | None = None, now
         reader = reader.option("pathGlobFilter", path_glob)
     if files:
         # A pattern without a match is an error to the reader, but no lines here.
-        scan = reader.text(f"{root}/{files}") if matches(spark, f"{root}/{files}") else reader.text([])
+        scan = reader.text(f"{root}/{files}") if matching(spark, f"{root}/{files}") else reader.text([])
     else:
         scan = reader.text(root)
     scan = scan.select(

@@ -39,3 +39,31 @@ def test_changes_merge_by_arrival_order(spark, tmp_path):
     lineage = {(r.log_file_name, r.log_file_row_id) for r in GI.raw_table(spark, raw).collect()}
     assert lineage == {("a_early.json", 1), ("a_early.json", 2), ("a_early.json", 3), ("b_late.json", 1),
                        ("b_late.json", 2), ("c_later.json", 1), ("c_later.json", 2)}
+
+
+def test_service_stops_resumes_and_keeps_its_target_compact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(GI.compact, "__defaults__", (3,))
+    stage, folder = tmp_path / "stage", job_dir(spark, "test_service")
+    stage.mkdir()
+    ranges = spark.createDataFrame([(0, 4294967295, 0, "C", "R", "US", "UTC")],
+                                   "start_ip_int bigint, end_ip_int bigint, join_key bigint, city string, region string, country string, timezone string")
+    open_reader, sizes = None, []
+    for run in range(2):
+        left = list(range(run * 6, run * 6 + 6))
+
+        def stop():
+            if not left:
+                return True
+            n = left.pop(0)
+            _write(stage / f"{n:02d}.json", [_row("ann", n), _row("ann", n), _row("bo", n // 2), _row(None, 5)], 1_900_000_000 + n)
+            return False
+
+        GI.serve(spark, str(stage), ranges, folder, stop, interval=0)
+        sizes.append(len(GI.live_merges(spark, f"{folder}/target")))
+        if open_reader is None:
+            open_reader = GI.target_table(spark, f"{folder}/target")
+            assert open_reader.count() == 6 * 3 + 3
+    assert max(sizes) <= 5
+    assert GI.target_table(spark, f"{folder}/target").count() == 12 * 3 + 6
+    account = {r.log_file_name: tuple(r)[1:] for r in GI.account_table(spark, f"{folder}/account").collect()}
+    assert account == {f"{n:02d}.json": (4, 4, n % 2, 4 - n % 2) for n in range(12)}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eltkit.functions import json as J
 from eltkit.functions.times import cut_to_minutes, parse_iso_ntz
 from eltkit.operators.ordered import running_totals, with_next
-from eltkit.session import job_dir, read_table
+from eltkit.session import cut_lineage, job_dir, read_table
 from eltkit.sinks.tables import overwrite
 
 LOGIN, LOGOUT = "login", "logout"
@@ -63,7 +63,8 @@ def online_peaks(closed: DataFrame, chunk_minutes: int = 1440) -> DataFrame:
     present = spans.select(F.inline(F.array(
         F.struct(F.col("first").alias("hour"), F.lit(1).alias("come")), F.struct(F.col("last").alias("hour"), (-shared).alias("come")),
         F.struct((F.col("last") + hour).alias("hour"), (shared - 1).alias("come"))))).groupBy("hour").agg(F.sum("come").alias("come"))
-    both = hours.join(present, "hour", "full").na.fill(0, ["step", "high", "come"])
+    # One row an hour, which the steps below read several times.
+    both = cut_lineage(hours.join(present, "hour", "full").na.fill(0, ["step", "high", "come"]))
     summed = running_totals(both.withColumns({"open": F.col("step"), "gamers": F.col("come")}), "hour", ["open", "gamers"], chunk_minutes * 30)
     summed = with_next(summed, [], "hour", "until", chunk_minutes * 30)
     # Hours in which nothing starts or ends have what the last one left open.

@@ -9,6 +9,7 @@ can tell old rows from new ones without consuming anything.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,29 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table}/{BATCH_COL}={batch_id}"
 
 
+# The checkpoint of the load that is running, set while it processes a batch.
+_checkpoint: ContextVar[str | None] = ContextVar("checkpoint", default=None)
+
+
+def _claim(spark: SparkSession, table: str) -> None:
+    """Note in ``table`` which stream loads it, and refuse any other: batches of the two would share their numbers."""
+    if _checkpoint.get() is None:
+        return
+    stream, owner = spark.read.text(f"{_checkpoint.get()}/metadata"), f"{table}/_loaded_by"
+    if not exists(spark, f"{owner}/_SUCCESS"):
+        stream.coalesce(1).write.mode("overwrite").text(owner)
+    elif spark.read.text(owner).first() != stream.first():
+        raise ValueError(f"{table} is loaded from another checkpoint than {_checkpoint.get()}; load into a new table")
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch to its own folder, replacing an unfinished attempt of the same batch.
 
     A finished one stays: its files may have been read since, and new files would count as new rows.
-    A table therefore belongs to one checkpoint; to load everything again, load into a new table.
+    A table therefore belongs to one checkpoint, and a load with another one is an error; to load everything again,
+    load into a new table.
     """
+    _claim(df.sparkSession, table)
     if exists(df.sparkSession, f"{batch_folder(table, batch_id)}/_SUCCESS"):
         return
     df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
@@ -86,10 +104,11 @@ def run_available(stream: DataFrame, checkpoint: str, process: Callable[[DataFra
     derives read the new files once.
     """
     def persisted(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch, before = batch.persist(), _checkpoint.set(checkpoint)
         try:
             process(batch, batch_id)
         finally:
+            _checkpoint.reset(before)
             batch.unpersist()
 
     query = (

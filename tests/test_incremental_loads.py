@@ -61,6 +61,16 @@ def test_file_much_older_than_the_newest_is_loaded(spark, run):
     assert cards.landing_variants(spark, at("landing")).count() == 5
 
 
+def test_a_second_checkpoint_on_a_table_is_an_error(spark, run):
+    stage, at = run
+    stage_cards(stage, "a", 2)
+    load_cards(spark, stage, at)
+    with pytest.raises(Exception, match="another checkpoint"):
+        cards.load_card_files(spark, str(stage), at("landing"), at("audit"), at("ck_other"))
+    load_cards(spark, stage, at)
+    assert cards.landing_variants(spark, at("landing")).count() == 2
+
+
 def test_refine_between_a_stopped_load_and_its_restart_neither_loses_nor_repeats(spark, run, monkeypatch):
     stage, at = run
     stage_cards(stage, "a", 5)

@@ -79,6 +79,32 @@ def validity_periods(
     return periods.select(*keys, *attributes, F.col(changed_col).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
+def change_log(
+    history: DataFrame,
+    keys: list[str],
+    attributes: list[str],
+    changed_col: str = "changed_at",
+    deleted_col: str = "is_deleted",
+    chunk_minutes: int = 1440,
+) -> DataFrame:
+    """An audit trail of the history: one row for each version and attribute whose value the version changed.
+
+    ``old_value`` and ``new_value`` are text. A deleted row, or one not there yet, has nulls in all attributes, and
+    null equals null. ``action`` is 'delete' for a delete marker, 'insert' for a key's first version and the one after
+    a delete marker, else 'update'. Repeated versions count once.
+    """
+    versions = history.select(*keys, *attributes, changed_col, deleted_col).distinct()
+    texts = F.struct(*[F.col(a).cast("string").alias(a) for a in attributes])
+    versions = versions.select(*keys, changed_col, deleted_col, F.when(~F.col(deleted_col), texts).alias("_state"))
+    versions = with_previous(versions, keys, changed_col, "_before", chunk_minutes, take="_state")
+    action = F.when(F.col(deleted_col), "delete").when(F.col("_before").isNull(), "insert").otherwise("update")
+    pairs = F.array(*[
+        F.struct(F.lit(a).alias("column_name"), F.col("_before")[a].alias("old_value"), F.col("_state")[a].alias("new_value"))
+        for a in attributes])
+    changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
+    return versions.select(*keys, changed_col, action.alias("action"), F.inline(changed))
+
+
 def restore_column(
     history: DataFrame,
     keys: list[str],

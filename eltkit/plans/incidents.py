@@ -170,6 +170,31 @@ def escaped_extract(lines: DataFrame) -> DataFrame:
     return unescaped.select("file_name", "line_no", *[F.when(ok, typed[n]).alias(n) for n in NAMES])
 
 
+# ---------------------------------------------------------------- monthly report
+
+REPORT_LEVELS = ["offense", "district", "month"]
+REPORT_GROUPS = ["month", "district", "offense_code_group"]
+
+
+def crime_report(incidents: DataFrame) -> DataFrame:
+    """Incidents by month, district and offense group, with subtotals for each district, each month and all.
+
+    ``reports`` counts rows and ``incidents`` distinct incident numbers, each once in every group it occurs in, so a
+    subtotal may be less than the sum of its parts. Rows are first summed up for each incident, which keeps the
+    levels' shuffles small. An empty table gives one row of zeros, for all.
+    """
+    rows = incidents.select(F.trunc("occurred_on_date", "month").alias("month"), *REPORT_GROUPS[1:], "incident_number")
+    once = rows.groupBy(*REPORT_GROUPS, "incident_number").agg(F.count(F.lit(1)).alias("n"))
+    counts = [F.coalesce(F.sum("n"), F.lit(0)).alias("reports"), F.count_distinct("incident_number").alias("incidents")]
+    # The grouping id has a bit for each column that a row does not group by.
+    level = F.element_at(F.array(*map(F.lit, REPORT_LEVELS)), (F.bit_count("_left_out") + 1).cast("int"))
+    parts = once.rollup(*REPORT_GROUPS).agg(F.grouping_id().alias("_left_out"), *counts).where(F.col("_left_out") < 7)
+    parts = parts.select(level.alias("level"), *REPORT_GROUPS, "reports", "incidents")
+    total = once.agg(*counts).select(
+        F.lit("all").alias("level"), *[F.lit(None).cast(parts.schema[c].dataType).alias(c) for c in REPORT_GROUPS], "reports", "incidents")
+    return parts.unionByName(total)
+
+
 # ---------------------------------------------------------------- queries and command line
 
 def _lines(spark, root):
@@ -195,6 +220,10 @@ def escaped_extract_query(spark: SparkSession, root: str) -> DataFrame:
     return escaped_extract(_lines(spark, root))
 
 
+def crime_report_query(spark: SparkSession, root: str) -> DataFrame:
+    return crime_report(csv_load_query(spark, root))
+
+
 def main(argv: list[str] | None = None) -> int:
     """Load staged incident files: ``--stage`` folder, ``--target`` table path, ``--history`` path
     and ``--truncate``; each falls back to ELTKIT_STAGE, ELTKIT_TARGET, ELTKIT_HISTORY and

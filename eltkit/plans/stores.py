@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eltkit.operators.history import as_of, current, restore_column, update_where, validity_periods
+from eltkit.operators.history import as_of, change_log, current, restore_column, update_where, validity_periods
 from eltkit.session import job_dir, read_table
 from eltkit.sinks.tables import overwrite, snapshot
 
@@ -78,3 +78,8 @@ def store_update_where_query(spark: SparkSession, root: str) -> DataFrame:
 
 def store_dimension_query(spark: SparkSession, root: str) -> DataFrame:
     return store_dimension(_history(spark, root), job_dir(spark, "store_dimension"))
+
+
+def store_change_log_query(spark: SparkSession, root: str) -> DataFrame:
+    """Who was changed when, from what to what: for finding an accidental update before restoring the table."""
+    return change_log(_history(spark, root), KEYS, STORE_COLUMNS[1:-1])

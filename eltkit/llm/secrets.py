@@ -24,25 +24,39 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 # Shorter runs are dropped, so a least length finds the same ones sooner.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# Tokens that the models judge: long, with letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{20,}")
+# Tokens that the models judge. Shorter ones have too few characters to tell a key from a name.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+# Names of variables and constants, such as ``user_name`` and ``USER_NAME``, for each word of the text: they join words
+# by one of these characters where texts have a blank.
+NAMES = 0.05
+JOINTS = "_-/"
 TRAINING_ROWS = 20_000
 SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
-def random_strings(n: int = 4000, seed: int = 7) -> list[str]:
-    """Labelled samples of the random class: keys as services issue them, in four alphabets."""
+LETTERS = string.ascii_letters + string.digits
+# Characters that services draw their keys from.
+ALPHABETS = [string.hexdigits[:16], string.ascii_uppercase + string.digits, LETTERS, LETTERS + "+/_-", string.ascii_letters, string.ascii_lowercase]
+
+
+def random_strings(n: int = 6000, seed: int = 7, shortest: int = 16, longest: int = 48) -> list[str]:
+    """Labelled samples of the random class: keys as services issue them, from each alphabet in turn."""
     draw = random.Random(seed)
-    letters = string.ascii_letters + string.digits
-    alphabets = [string.hexdigits[:16], string.ascii_uppercase + string.digits, letters, letters + "+/_-"]
-    return ["".join(draw.choices(alphabets[i % 4], k=draw.randint(20, 48))) for i in range(n)]
+    return ["".join(draw.choices(ALPHABETS[i % len(ALPHABETS)], k=draw.randint(shortest, longest))) for i in range(n)]
 
 
 class MarkovRatio:
-    """How much likelier a token's characters follow each other in random strings than in ordinary ones, as the
-    mean log ratio of a character."""
-
-    def __init__(self, ordinary: np.ndarray, threshold: float = 0.5):
+    """How much likelier a token's characters follow each other in random strings than in ordinary ones, as the log
+    ratio of the whole token. Two characters that follow each other again tell nothing new, so they count once; a line
+    of dashes is no key. A token is a secret above ``threshold``: e to the 10th, or 22,000, to one."""
+
+    def __init__(self, ordinary: np.ndarray, threshold: float = 10.0):
+        ordinary = ordinary.astype(float)
+        for joint in map(ord, JOINTS):
+            ordinary[joint] += NAMES * ordinary[ord(" ")]
+            ordinary[:, joint] += NAMES * ordinary[:, ord(" ")]
+        capital = np.array([ord(chr(x).upper()) for x in range(128)])
+        np.add.at(ordinary, (capital[:, None], capital), NAMES * ordinary)
         chances = lambda x: np.log((x + 0.1) / (x + 0.1).sum(1, keepdims=True))
         self.ratio, self.threshold = chances(self.count(random_strings())) - chances(ordinary), threshold
 
@@ -53,8 +67,8 @@ class MarkovRatio:
         return np.bincount(data[:-1].astype(np.int64) << 7 | data[1:], minlength=1 << 14).reshape(128, 128)
 
     def score(self, token: str) -> float:
-        data = np.frombuffer(token.encode(), np.uint8)
-        return float(self.ratio[data[:-1], data[1:]].mean())
+        data = np.frombuffer(token.encode(), np.uint8).astype(np.int64)
+        return float(self.ratio.ravel()[np.unique(data[:-1] << 7 | data[1:])].sum())
 
 
 def train(docs: DataFrame, most_rows: int = TRAINING_ROWS) -> MarkovRatio:

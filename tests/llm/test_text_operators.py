@@ -75,6 +75,20 @@ def test_secrets_by_pattern_and_by_character_models(spark, odd_docs):
     assert secrets.find(odd_docs, secrets.train(odd_docs.limit(0))).count() == odd_docs.count()
 
 
+def test_character_models_on_held_out_keys_and_words(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
+    model = secrets.train(docs.where("doc_id % 2 = 0"))
+    for length in (16, 20, 32):
+        keys = secrets.random_strings(1200, 99, length, length)
+        caught = [bool(secrets.spans(f"key {x} end", model)) for x in keys]
+        # Each alphabet by itself, small letters alone included.
+        assert min(np.mean(caught[i::len(secrets.ALPHABETS)]) for i in range(len(secrets.ALPHABETS))) > 0.95
+    ordinary = ["the_name_of_the_user_account", "THE_NAME_OF_THE_USER_ACCOUNT", "internationalization", "-" * 80, "=-" * 30, "x" * 5000]
+    assert not any(secrets.spans(x, model) for x in ordinary)
+    words = {y for x in docs.where("doc_id % 2 = 1").collect() for y in re.findall("[A-Za-z]{16,}", secrets.ASSIGN.sub(" ", x.text or ""))}
+    assert len(words) > 20 and sum(bool(secrets.spans(x, model)) for x in words) <= len(words) // 50
+
+
 def test_languages_of_held_out_documents_and_mixtures(spark, sf001, odd_docs):
     docs = read_table(spark, sf001, "documents")
     found = languages.document_language_query(spark, sf001).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")

@@ -77,6 +77,14 @@ def get_decimal(v, path: str, precision: int = 38, scale: int = 0) -> Column:
     return F.when(numeric, F.try_variant_get(_col(v), path, f"decimal({precision},{scale})"))
 
 
+def get_exact_decimal(v, path: str, text, precision: int = 38, scale: int = 0) -> Column:
+    """As ``get_decimal``, also from a string that holds just a number, and never through a double: ``text`` is the JSON
+    that ``v`` was read from."""
+    t, spelled = json_type(v, path), original_text(v, path, text)
+    from_text = F.when(spelled.rlike(_NUMBER), spelled.try_cast(f"decimal({precision},{scale})"))
+    return F.when(t.isin("STRING", "DOUBLE"), from_text).otherwise(get_decimal(v, path, precision, scale))
+
+
 # A number as text, with nothing around it.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # yyyy-MM-dd, a space or T, HH:mm:ss and an optional fraction of up to nine digits.
 _ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
@@ -103,6 +104,13 @@ def minute_index(ts) -> Column:
     return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
+def epoch_micros(ts: str, df: DataFrame) -> Column:
+    """Microseconds since 1970 of the column ``ts`` of ``df``; a time without a zone is UTC."""
+    if isinstance(df.schema[ts].dataType, T.TimestampType):
+        return F.unix_micros(ts)
+    return minute_index(ts) * 60_000_000 + (F.date_part(F.lit("SECOND"), F.col(ts)) * 1_000_000).cast("bigint")
+
+
 def cut_to_minutes(ts, minutes: int) -> Column:
     """The start of the span of ``minutes`` (60 for hours) in which the wall-clock time ``ts`` lies."""
     start = F.floor(minute_index(ts) / F.lit(minutes)) * F.lit(minutes)
@@ -129,8 +137,6 @@ def instant_literal(value: _dt.datetime) -> Column:
 
 def time_literal(value: _dt.datetime, dtype) -> Column:
     """``value`` as a literal of the timestamp type ``dtype`` (timestamp_ntz or timestamp)."""
-    from pyspark.sql import types as T
-
     return ntz_literal(value) if isinstance(dtype, T.TimestampNTZType) else instant_literal(value)
 
 

@@ -13,14 +13,14 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eltkit.functions import json as J
 from eltkit.functions.times import parse_zulu_ntz
 from eltkit.operators.sizing import broadcast_if_small
-from eltkit.session import setting
+from eltkit.session import read_table, setting
 from eltkit.sinks.tables import exists
 from eltkit.streaming.loads import (
     BATCH_COL, MAX_FILE_AGE, read_batches, run_available, whole_file_stream, write_batch,
@@ -165,9 +165,10 @@ def audit_table(spark: SparkSession, audit: str) -> DataFrame:
     return read_batches(spark, audit, with_batch(AUDIT_SCHEMA)).drop(BATCH_COL)
 
 
-def typed_view(landing: DataFrame) -> DataFrame:
+def typed_view(landing: DataFrame, more: tuple[Column, ...] = ()) -> DataFrame:
     """The eight typed columns of each landing row; unreadable values are null. Records stored as
-    variants are read directly; JSON text is parsed once per row."""
+    variants are read directly; JSON text is parsed once per row. Columns in ``more`` are added; they may read the
+    record, ``_v``, and its ``text``."""
     if isinstance(landing.schema["record"].dataType, T.VariantType):
         v = landing.withColumn("_v", F.col("record"))
     else:
@@ -182,9 +183,35 @@ def typed_view(landing: DataFrame) -> DataFrame:
         J.get_string("_v", "$.transaction.type").alias("type"),
         parse_zulu_ntz(J.get_string("_v", "$.transaction.timestamp")).alias("timestamp"),
         *[c for c in landing.columns if c == BATCH_COL],
+        *more,
     )
 
 
+MONEY = "decimal(38,2)"
+
+
+def merchant_settlement(landing: DataFrame) -> DataFrame:
+    """What each merchant is due for each UTC day and currency: approved purchases less approved refunds, exact to the
+    cent, with the number of declined transactions. Groups with none of these have no row; a null merchant, day or
+    currency is a group of its own."""
+    cents = J.get_exact_decimal("_v", "$.transaction.amount", "text", 38, 2).alias("cents")
+    rows = typed_view(landing, (cents,)).withColumn("kind", F.upper("type"))
+    counts, sums = [], []
+    for name, kind in (("purchase", "PURCHASE"), ("refund", "REFUND")):
+        settled = F.col("approved") & (F.col("kind") == kind)
+        counts.append(F.count_if(settled).alias(f"{name}s"))
+        sums.append(F.coalesce(F.sum(F.when(settled, F.col("cents"))), F.lit(0)).cast(MONEY).alias(f"{name}_amount"))
+    groups = rows.groupBy("merchant_id", F.to_date("timestamp").alias("day"), "currency").agg(
+        *counts, F.count_if(~F.col("approved")).alias("declined"), *sums)
+    return groups.where("purchases + refunds + declined > 0").withColumn(
+        "net_amount", (F.col("purchase_amount") - F.col("refund_amount")).cast(MONEY))
+
+
+def merchant_settlement_query(spark: SparkSession, root: str) -> DataFrame:
+    feed = read_table(spark, root, "card_feed").where(F.col("file_name").rlike(CARD_FILE_PATTERN))
+    return merchant_settlement(feed.dropDuplicates(["file_name", "file_row"]).select(F.col("doc").alias("record")))
+
+
 def register_view(spark: SparkSession, landing: str, name: str = "card_transactions") -> DataFrame:
     """Register the typed view over the landing table as the temporary view ``name``."""
     typed_view(landing_variants(spark, landing)).createOrReplaceTempView(name)

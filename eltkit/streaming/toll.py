@@ -31,14 +31,15 @@ PASSAGE_COLUMNS = ["timestamp", "vehicle_id", "vehicle_type", "toll_plaza_id"]
 _INTEGER = r"^-?[0-9]+\z"
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its parsed fields and ``ok`` (exactly four readable fields)."""
+def parse_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every message with its parsed fields and ``ok`` (exactly four readable fields); columns named in ``carry`` pass
+    through."""
     text = F.col("value").cast("string")
-    decoded = messages.select("msg_offset", "value", F.when(F.is_valid_utf8(text), text).alias("_text"))
+    decoded = messages.select("msg_offset", "value", F.when(F.is_valid_utf8(text), text).alias("_text"), *carry)
     parts = decoded.withColumn("_p", F.split("_text", ",", -1))
     f = [F.get(F.col("_p"), i) for i in range(4)]
     parsed = parts.select(
-        "msg_offset", "value", F.size("_p").alias("_n"),
+        "msg_offset", "value", *carry, F.size("_p").alias("_n"),
         parse_ctime(f[0]).alias("timestamp"),
         F.when(f[1].rlike(_INTEGER), f[1].try_cast("int")).alias("vehicle_id"),
         f[2].alias("vehicle_type"),

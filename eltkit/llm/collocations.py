@@ -93,6 +93,7 @@ def count_phrases(langs: pa.Array, texts: pa.StringArray, seen: np.ndarray, long
     hashes = hashed(named.dictionary)[lang_of] * MIX + word_hash
     at, spelling, last = np.arange(len(ids)), [word_of], np.arange(len(unique))
     due = np.full(len(unique), scan is not None and scan <= SHARDS)
+    parts_since = np.zeros(len(unique), np.uint8)
     if scan is None:
         total = np.bincount(lang, minlength=len(named.dictionary))
         yield pa.RecordBatch.from_arrays(
@@ -100,6 +101,8 @@ def count_phrases(langs: pa.Array, texts: pa.StringArray, seen: np.ndarray, long
     for size in range(1, longest + 1):
         keys = hashes >> np.uint64(SIZE_BITS) << np.uint64(SIZE_BITS) | np.uint64(size)
         since = seen[keys >> np.uint64(64 - SLOT_BITS)]
+        # A shared slot may be older than the phrase's parts, and before them the phrase can't be met.
+        since = np.maximum(since, parts_since) * (since > 0)
         if scan is None:
             due = since > 0
         if due.any():
@@ -118,7 +121,8 @@ def count_phrases(langs: pa.Array, texts: pa.StringArray, seen: np.ndarray, long
         joined = np.flatnonzero(both & goes_on[at[:-1]] if size == 1 else both)
         at, (ids, unique) = at[joined], pd.factorize(ids[joined] * len(since) + ids[joined + 1])
         left, right = unique // len(since), unique % len(since)
-        due = np.maximum(since[left], since[right]).astype(int) + SHARDS >= (scan or 0)
+        parts_since = np.maximum(since[left], since[right])
+        due = parts_since.astype(int) + SHARDS >= (scan or 0)
         spelling = [x[left] for x in spelling] + [spelling[-1][right]]
         lang_of, last = lang_of[left], last[right]
         hashes = hashes[left] * MIX + word_hash[last]
@@ -161,7 +165,8 @@ def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
             F.min(size).alias("size")).toArrow()
         fresh = new.filter(pa.array(seen[new["slot"].to_numpy()] == 0))
         seen[fresh["slot"].to_numpy()] = scan
-        if (pc.min(fresh["size"]).as_py() or longest) < longest:
+        # Also a phrase whose slot was taken before may have longer ones that are still to be counted.
+        if (pc.min(new["size"]).as_py() or longest) < longest:
             goes_on = scan
         if scan >= SHARDS and goes_on + SHARDS <= scan:
             break

@@ -60,6 +60,17 @@ def test_counts_and_ranks_equal_a_plain_count(spark, monkeypatch, bits):
     assert len(found) > 50 and found == expected(rows, 6, 40)
 
 
+@pytest.mark.parametrize("bits", [8, 10, 12])
+def test_phrases_that_share_slots_are_all_found(spark, monkeypatch, bits):
+    monkeypatch.setattr(co, "SLOT_BITS", bits)
+    draw = random.Random(bits)
+    # Made-up lines, each met a few times, some with one word over and over.
+    lines = [" ".join([f"w{draw.randrange(900)}"] * 5 if i % 3 == 0 else [f"w{draw.randrange(900)}" for _ in range(6)]) for i in range(300)]
+    rows = [("en", line) for line in lines for _ in range(draw.choice([1, 2, 3, 4]))]
+    draw.shuffle(rows)
+    assert result(spark, rows, least=3, top=10_000) == expected(rows, 3, 10_000)
+
+
 def test_phrases_that_only_the_last_shards_hold(spark):
     rows = [("en", "alpha beta gamma delta epsilon")] * 9 + [("en", "beta beta beta beta")] * 2 + [("en", " ".join(["long"] * 50_000))]
     for least in (1, 2, 9, 10):

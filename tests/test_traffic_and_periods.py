@@ -47,6 +47,14 @@ def test_redelivered_messages_count_once_in_any_order_and_after_restarts(spark,
     assert sum(r[3] for r in results[0].elements()) == len({m[3] for m in messages}) - 3
 
 
+def test_message_table_may_be_a_file_or_a_folder(spark, tmp_path, sf001):
+    messages = spark.read.parquet(f"{sf001}/toll_messages.parquet")
+    messages.repartition(3).write.parquet(f"{tmp_path}/toll_messages.parquet")
+    for query in (toll.stream_parse_query,):
+        found = rows(query(spark, str(tmp_path)))
+        assert found and found == rows(query(spark, sf001))
+
+
 def log(i, gamer, event, minutes):
     at = None if minutes is None else (BASE + dt.timedelta(minutes=minutes)).isoformat(timespec="milliseconds")
     return ("f", i, json.dumps({"user_login": gamer, "user_event": event, "datetime_iso8601": at}))

@@ -50,7 +50,7 @@ def test_redelivered_messages_count_once_in_any_order_and_after_restarts(spark,
 def test_message_table_may_be_a_file_or_a_folder(spark, tmp_path, sf001):
     messages = spark.read.parquet(f"{sf001}/toll_messages.parquet")
     messages.repartition(3).write.parquet(f"{tmp_path}/toll_messages.parquet")
-    for query in (toll.stream_parse_query,):
+    for query in (toll.stream_parse_query, toll.plaza_traffic_query):
         found = rows(query(spark, str(tmp_path)))
         assert found and found == rows(query(spark, sf001))
 

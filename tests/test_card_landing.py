@@ -1,5 +1,7 @@
 """Card landing and audit over file contents the test builds."""
 
+import pyarrow as pa
+
 from eltkit.plans import cards
 from eltkit.session import job_dir
 
@@ -50,6 +52,15 @@ def test_one_broken_element_loses_no_other(spark):
     assert cards.landing_variants(spark, f"{base}/landing").where("try_variant_get(record, '$.a', 'int') = 4").count() == 1
 
 
+def test_large_files_leave_a_task_in_parts():
+    text = "[" + ",".join(f'{{"a":{i}}}' for i in range(25_000)) + "]"
+    parts = list(cards.split_files(iter([pa.record_batch({"file_path": ["cc_trans_1.json"], "content": [text]})])))
+    assert max(p.num_rows for p in parts) <= cards.ELEMENTS_PER_BATCH
+    found = pa.Table.from_batches(parts)
+    assert found["element_index"].to_pylist() == [None, *range(25_000)]
+    assert found["text"].to_pylist()[1:] == [f'{{"a":{i}}}' for i in range(25_000)]
+
+
 def test_numbers_keep_their_text(spark):
     values = ["1e3", "2.0", "4468166026751995039", "12345678901234567890123456789012345678901234", '"7"', "null", "-1.50E-2", "true"]
     texts = ['{"x": "\\"9.0", "card": {"number": %s}}' % v for v in values]

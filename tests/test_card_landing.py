@@ -1,5 +1,7 @@
 """Card landing and audit over file contents the test builds."""
 
+import re
+
 import pyarrow as pa
 
 from eltkit.plans import cards
@@ -67,3 +69,13 @@ def test_numbers_keep_their_text(spark):
     landing = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, record string")
     typed = cards.typed_view(landing).select("card_id").collect()
     assert [r.card_id for r in typed] == ["1000", "2.0", "4468166026751995039", values[3], None, None, "-0.015", None]
+
+
+def test_typed_columns_fit_a_method_that_the_jvm_compiles(spark, capsys):
+    base = job_dir(spark, "test_typed_method")
+    # File contents made up for the test.
+    files = spark.createDataFrame([("cc_trans_1.json", '[{"card":{"number":1}}]')], "file_path string, content string")
+    cards.land_batch(files, 0, f"{base}/landing", f"{base}/audit", f"{base}/quarantine")
+    cards.typed_view(cards.landing_variants(spark, f"{base}/landing")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

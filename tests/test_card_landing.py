@@ -1,11 +1,13 @@
 """Card landing and audit over file contents the test builds."""
 
 import re
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from eltkit.plans import cards
-from eltkit.session import job_dir
+from eltkit.session import job_dir, local_path
 
 
 def test_land_batch_reports_every_file(spark):
@@ -79,3 +81,13 @@ def test_typed_columns_fit_a_method_that_the_jvm_compiles(spark, capsys):
     cards.typed_view(cards.landing_variants(spark, f"{base}/landing")).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_landed_variants_are_stored_whole(spark):
+    base = job_dir(spark, "test_whole_variants")
+    # File contents made up for the test.
+    text = "[" + ",".join(f'{{"a":{i}}}' for i in range(100)) + "]"
+    files = spark.createDataFrame([("cc_trans_1.json", text)], "file_path string, content string")
+    cards.land_batch(files, 0, f"{base}/landing", f"{base}/audit", f"{base}/quarantine")
+    parts = list(Path(local_path(f"{base}/landing")).rglob("*.parquet"))
+    assert parts and not any("typed_value" in str(pq.read_metadata(part).schema) for part in parts)

@@ -77,6 +77,20 @@ def test_phrases_that_only_the_last_shards_hold(spark):
         assert result(spark, rows, least=least, top=99) == expected(rows, least, 99)
 
 
+def test_rare_phrases_are_not_carried_from_scan_to_scan(spark, monkeypatch):
+    carried, remove = [], co.remove_folder
+
+    def count_and_remove(session, folder):
+        if not folder.endswith("/0"):
+            carried.append(session.read.parquet(folder).count())
+        remove(session, folder)
+
+    monkeypatch.setattr(co, "remove_folder", count_and_remove)
+    rows = [("en", f"new york city w{i} w{i}b") for i in range(60)] + [("en", f"x{i} y{i}") for i in range(2000)]
+    assert result(spark, rows, least=30, top=99) == expected(rows, 30, 99)
+    assert carried and max(carried) < 20
+
+
 def test_an_empty_table_has_no_phrases(spark):
     assert result(spark, []) == set()
     assert result(spark, [("en", "a b"), (None, None)]) == set()

@@ -1,6 +1,10 @@
 """Card landing and audit over file contents the test builds."""
 
+import bz2
+import gzip
+import io
 import re
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -91,3 +95,38 @@ def test_landed_variants_are_stored_whole(spark):
     cards.land_batch(files, 0, f"{base}/landing", f"{base}/audit", f"{base}/quarantine")
     parts = list(Path(local_path(f"{base}/landing")).rglob("*.parquet"))
     assert parts and not any("typed_value" in str(pq.read_metadata(part).schema) for part in parts)
+
+
+def test_files_are_split_the_same_in_parts_of_any_size(monkeypatch):
+    # File contents made up for the test.
+    contents = ['\n\t[\n{"a":{"b":1}},\n{"a":{"b":2},\n {"a": 3, "é€😀": 4} , {"a":"]},\\"{"},5,\n{"n": NaN},\n{"last":[1]\n]\n',
+                '[12345 , 1.5e10,-7,{"x":1,,}]', " [ ] ", "", "   ", '[{"a":1}', '[{"a":1}] [', '{"a":1}', '[{"a":1},{"b":\r\n2}]\r\n', "[tru,\ntrue]"]
+    whole = [list(cards.split_array(io.StringIO(text))) for text in contents]
+    assert whole[1] == [(None, True), ("12345", False), ("1.5e10", False), ("-7", False), ('{"x":1,,}', False)]
+    for size in (1, 2, 3, 7, 20):
+        monkeypatch.setattr(cards, "PART", size)
+        assert [list(cards.split_array(io.StringIO(text))) for text in contents] == whole
+
+
+def test_compressed_files_reach_the_load_as_stored(spark, monkeypatch):
+    base = job_dir(spark, "test_stored_files")
+    stage = Path(local_path(base)) / "stage"
+    stage.mkdir(parents=True)
+    # File contents made up for the test.
+    text = "[" + ",".join(f'{{"a":{i},"note":"{"ö" * 100}"}}' for i in range(5000)) + "]"
+    data = text.encode()
+    packed = {"cc_trans_1.json.gz": gzip.compress(data[:1000]) + gzip.compress(data[1000:]), "cc_trans_2.json.bz2": bz2.compress(data),
+              "cc_trans_3.json.deflate": zlib.compress(data), "cc_trans_4.json.zst": pa.compress(data, "zstd", asbytes=True), "cc_trans_5.json": data}
+    for name, content in packed.items():
+        (stage / name).write_bytes(content)
+    sizes, land = [], cards.land_batch
+
+    def watched(files, *rest):
+        sizes.extend(map(tuple, files.selectExpr("file_path", "length(content)").collect()))
+        land(files, *rest)
+
+    monkeypatch.setattr(cards, "land_batch", watched)
+    cards.load_card_files(spark, str(stage), f"{base}/landing", f"{base}/audit", f"{base}/checkpoint")
+    assert dict(sizes) == {name: len(content) for name, content in packed.items()}
+    landed = cards.landing_table(spark, f"{base}/landing").groupBy("file_name").agg({"element_index": "max", "record": "count"}).collect()
+    assert {tuple(row) for row in landed} == {(name, 4999, 5000) for name in packed}
